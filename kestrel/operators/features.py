@@ -28,6 +28,9 @@ from kestrel.functions.labels import (
 from kestrel.functions.numeric import ratio_text, safe_ratio
 from kestrel.functions.time import format_iso_micros
 
+FEATURES_COLUMNS = ["entity_type", "entity_id", "feature_name", "feature_value",
+                    "window_start", "window_end"]
+
 USER_WINDOW = "1 hour"
 CONTENT_WINDOW = "15 minutes"
 CONTENT_SLIDE = "5 minutes"

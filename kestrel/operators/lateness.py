@@ -86,12 +86,12 @@ def _partition_scanner():
 
 
 def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                       seed_max=None, partitions: int | None = None) -> DataFrame:
+                       seed_max_us: int | None = None, partitions: int | None = None) -> DataFrame:
     """Typed events with ``watermark``: the watermark in force before each event.
 
-    ``seed_max`` (a timestamp) is the greatest event time seen before these
-    events, for continuing a stream; ``watermark`` is null for an event with
-    nothing before it.
+    ``seed_max_us`` (epoch microseconds) is the greatest event time seen
+    before these events, for continuing a stream; ``watermark`` is null for an
+    event with nothing before it.
     """
     spark = events.sparkSession
     checkpoint_root(spark)
@@ -109,7 +109,7 @@ def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
     part_max = scanned.groupBy("part").agg(F.max("upto_us").alias("part_max_us"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = part_max.select("part", F.max("part_max_us").over(earlier).alias("before_us"))
-    seed = F.lit(None).cast("bigint") if seed_max is None else F.unix_micros(F.lit(seed_max).cast("timestamp"))
+    seed = F.lit(seed_max_us).cast("bigint")
     prior = F.greatest(F.col("prior_us"), F.col("before_us"), seed)
     delay = int(delay_seconds) * 1_000_000
     return scanned.join(F.broadcast(before), "part", "left").select(

@@ -159,12 +159,19 @@ def serve_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def freshness_ms(computed_at: Column, now: Column) -> Column:
+    """``now`` minus the emission time in ms, two decimals, not clamped."""
+    computed = parse_emission_time(computed_at)
+    micros = F.unix_micros(now.cast("timestamp")) - F.unix_micros(computed)
+    return F.round(micros.cast(T.DecimalType(38, 0)) / F.lit(1000), 2).cast(T.DoubleType())
+
+
 def freshness(records: DataFrame, now: Column) -> DataFrame:
     """Age of each record's value at ``now``, in ms with two decimals."""
-    computed = parse_emission_time(F.col("computed_at"))
-    micros = F.unix_micros(now.cast("timestamp")) - F.unix_micros(computed)
-    ms = F.round(micros.cast(T.DecimalType(38, 0)) / F.lit(1000), 2).cast(T.DoubleType())
-    return records.select("record_offset", "entity_id", "feature_name", ms.alias("freshness_ms"))
+    return records.select(
+        "record_offset", "entity_id", "feature_name",
+        freshness_ms(F.col("computed_at"), now).alias("freshness_ms"),
+    )
 
 
 def delivery_delays(records: DataFrame) -> DataFrame:
