@@ -207,7 +207,7 @@ BATCH_CLICK_RATE_REPORT_SQL = f"""WITH {CLASSIFIED_MESSAGES_SQL}, ok AS (
          count(*) FILTER (WHERE event_type = 'click') AS clicks
   FROM ok GROUP BY 1, 2)
 SELECT user_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
-       strftime(window_start, '%H:%M:%S') || ' - ' ||
-       strftime(window_start + INTERVAL 1 HOUR, '%H:%M:%S') AS window_label,
+       strftime(window_start AT TIME ZONE 'UTC', '%H:%M:%S') || ' - ' ||
+       strftime((window_start + INTERVAL 1 HOUR) AT TIME ZONE 'UTC', '%H:%M:%S') AS window_label,
        total_events, clicks, {ratio_text_sql('clicks', 'total_events')} AS click_rate
 FROM hours ORDER BY user_id, window_start"""

@@ -151,6 +151,11 @@ def land_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_landed(spark, f"{out}/landed")
 
 
+LAND_EVENT_STREAM_SQL = """
+SELECT log_offset, log_partition, arrival_ts, payload, (arrival_ts AT TIME ZONE 'UTC')::DATE AS arrival_date
+FROM event_messages"""
+
+
 def stream_validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed events written by the streaming validator (the quarantine is beside it)."""
     use_utc(spark)
@@ -181,3 +186,40 @@ def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> Da
         "entity_id", "feature_name", "record_offset", "feature_value", "computed_at",
         freshness_ms(F.col("computed_at"), clock(now)).alias("freshness_ms"),
     )
+
+
+def batch_stream_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed window features against the batch baseline over the same events.
+
+    The stream side comes from running the feature job's window branches; the
+    batch side from the batch feature definitions, where late events count.
+    A full outer join on (entity type, entity, feature, window) shows every
+    value late data changed or removed.
+    """
+    from kestrel.operators import features as feat
+    from kestrel.plans.common import valid_events
+    from kestrel.plans.features import content_features, user_features
+
+    out = _feature_job(spark, tables_dir, "batch_stream_skew", affinity=False)
+    streamed = feat.union_features(
+        feat.user_feature_rows(_read(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)),
+        feat.content_feature_rows(
+            _read(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)),
+    )
+    events = valid_events(spark, tables_dir)
+    batch = feat.union_features(
+        feat.user_feature_rows(user_features(events)),
+        feat.content_feature_rows(content_features(events)),
+    )
+    keys = ["entity_type", "entity_id", "feature_name", "window_start"]
+    s = streamed.select(*keys, F.col("feature_value").alias("stream_value"))
+    b = batch.select(*keys, F.col("feature_value").alias("batch_value"))
+    joined = s.join(b, keys, "full_outer")
+    diff = F.col("batch_value").cast("double") - F.col("stream_value").cast("double")
+    status = (
+        F.when(F.col("stream_value").isNull(), F.lit("batch_only"))
+        .when(F.col("batch_value").isNull(), F.lit("stream_only"))
+        .when(F.col("stream_value") == F.col("batch_value"), F.lit("match"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return joined.select(*keys, "stream_value", "batch_value", diff.alias("diff"), status.alias("status"))

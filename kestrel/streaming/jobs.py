@@ -249,17 +249,20 @@ class FeatureStreamJob:
     user_windows: bool = True
     content_windows: bool = True
     affinity: bool = True
+    max_files_per_trigger: int | None = None
 
     def start(self, spark: SparkSession, events_source: str, updates_source: str | None,
               checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
         use_utc(spark)
         cols = EVENT_MESSAGES.fieldNames()
-        events = event_message_stream(spark, events_source).select(
-            F.lit("event").alias("kind"), *cols
-        )
+        events = event_message_stream(
+            spark, events_source, max_files_per_trigger=self.max_files_per_trigger
+        ).select(F.lit("event").alias("kind"), *cols)
         source = events
         if self.affinity and updates_source:
-            updates = content_update_stream(spark, updates_source).select(
+            updates = content_update_stream(
+                spark, updates_source, max_files_per_trigger=self.max_files_per_trigger
+            ).select(
                 F.lit("meta").alias("kind"),
                 *[F.col(c).alias("m_" + c) if c == "arrival_ts" else F.col(c)
                   for c in CONTENT_UPDATES.fieldNames()],
