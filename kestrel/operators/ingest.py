@@ -51,9 +51,15 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     null or not a JSON object, else ``missing_field`` when an id or the type is
     absent or JSON null, else ``bad_timestamp``.
     """
-    parsed = parse_json_fields(F.col("payload"), EVENT_FIELDS)
-    obj = is_json_object(F.col("payload"), parsed)
-    fields = messages.withColumn("_j", parsed).withColumn("_obj", obj)
+    # The parse is the output of a one-row generator: filters on the parsed
+    # fields then stay above it, so each payload is parsed exactly once and
+    # never inside the scan of a filter pushed down to the source.
+    parsed = F.inline(F.array(F.struct(
+        parse_json_fields(F.col("payload"), EVENT_FIELDS).alias("_j")
+    )))
+    fields = messages.select(*messages.columns, parsed).withColumn(
+        "_obj", is_json_object(F.col("payload"), F.col("_j"))
+    )
     j = F.col("_j")
     typed = fields.select(
         *messages.columns,

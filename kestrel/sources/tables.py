@@ -23,8 +23,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than there are cores.
+
+    A log stored as one unsplittable file (a single row group) would otherwise
+    be parsed by one task. Large logs come in many splits and are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "event_messages")
+    """The raw event log, spread over all cores when stored in too few splits."""
+    return spread(read_table(spark, tables_dir, "event_messages"), "log_offset")
 
 
 def content_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

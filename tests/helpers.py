@@ -37,6 +37,8 @@ def normalize(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, dt.date)).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(_cell)
     cols = list(out.columns)
