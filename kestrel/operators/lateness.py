@@ -9,28 +9,24 @@ This is a prefix maximum over a total order, which a global
 ``Window.orderBy`` would compute in a single task. Here it is distributed:
 
 1. range-partition the events by (arrival_ts, log_offset) -- unique keys, so
-   partitions are balanced even when many events share one arrival time;
-2. sort within each partition and scan it once in Arrow batches
-   (``mapInPandas``), keeping only a running maximum, to get each event's
-   maximum *within* its partition and the partition's overall maximum;
-3. checkpoint that result, so partition ids are fixed, then take a prefix
-   maximum over the small table of partition maxima (one row per partition)
-   and broadcast it back.
+   partitions are balanced even when many events share one arrival time --
+   and tag each row with its range partition;
+2. a running maximum over each range partition (a window partitioned by that
+   tag, ordered by arrival), giving each event the maximum before it within
+   its partition;
+3. checkpoint that result, so the tags are fixed, then take a prefix maximum
+   over the small table of partition maxima (one row per partition) and
+   broadcast it back.
 
 The watermark of an event is the greater of its in-partition maximum and the
-maxima of all earlier partitions, minus the delay.
+maxima of all earlier partitions, minus the delay. Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.time import bucket_start
 from kestrel.session import checkpoint_root
@@ -40,50 +36,6 @@ USER_WINDOW_SECONDS = 3600
 CONTENT_WINDOW_SECONDS = 900
 CONTENT_SLIDE_SECONDS = 300
 
-_SCANNED = T.StructType([
-    T.StructField("log_offset", T.LongType()),
-    T.StructField("arrival_us", T.LongType()),
-    T.StructField("event_us", T.LongType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("content_id", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("dwell_time_ms", T.LongType()),
-    T.StructField("part", T.IntegerType()),
-    T.StructField("prior_us", T.LongType()),
-    T.StructField("upto_us", T.LongType()),
-])
-
-
-def _partition_scanner():
-    """Build the per-partition scan.
-
-    Built inside a function so it is shipped to executors by value: the tasks
-    need numpy and pandas, not this package.
-    """
-    none = int(np.iinfo(np.int64).min)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Running maximum of event time over one sorted partition.
-
-        ``prior_us`` is the maximum before the row (null for the partition's
-        first row), ``upto_us`` the maximum including it.
-        """
-        part = TaskContext.get().partitionId()
-        running = none
-        for pdf in batches:
-            times = pdf["event_us"].to_numpy(dtype=np.int64)
-            upto = np.maximum.accumulate(np.concatenate(([running], times)))
-            prior = upto[:-1]
-            running = int(upto[-1])
-            out = pdf.assign(part=np.int32(part))
-            prior_col = pd.array(prior, dtype="Int64")
-            prior_col[prior == none] = pd.NA
-            out["prior_us"] = prior_col
-            out["upto_us"] = upto[1:]
-            yield out
-
-    return scan
-
 
 def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                        seed_max_us: int | None = None, partitions: int | None = None) -> DataFrame:
@@ -102,10 +54,21 @@ def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
         F.unix_micros("event_time").alias("event_us"),
         "user_id", "content_id", "event_type", "dwell_time_ms",
     )
-    ordered = keyed.repartitionByRange(n, "arrival_us", "log_offset").sortWithinPartitions(
-        "arrival_us", "log_offset"
+    # Range partitioning samples its input in a separate pass; keeping the
+    # narrow projection spares parsing the raw messages twice.
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = keyed.repartitionByRange(n, "arrival_us", "log_offset").withColumn(
+        "part", F.spark_partition_id()
+    )
+    within = Window.partitionBy("part").orderBy("arrival_us", "log_offset").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    scanned = ordered.mapInPandas(_partition_scanner(), _SCANNED).checkpoint(eager=True)
+    prior_in_part = F.max("event_us").over(within)
+    scanned = ranged.select(
+        *keyed.columns, "part", prior_in_part.alias("prior_us"),
+        F.greatest(prior_in_part, F.col("event_us")).alias("upto_us"),
+    ).checkpoint(eager=True)
+    keyed.unpersist()
     part_max = scanned.groupBy("part").agg(F.max("upto_us").alias("part_max_us"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = part_max.select("part", F.max("part_max_us").over(earlier).alias("before_us"))

@@ -26,6 +26,7 @@ from kestrel.operators import ingest, lateness
 from kestrel.operators.enrich import with_affinity_labels
 from kestrel.operators.store import LATEST_COLUMNS
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
+from kestrel.sources.tables import spread
 from kestrel.session import use_utc
 from kestrel.streaming.batches import BatchTables, path_exists
 from kestrel.streaming.sources import content_update_stream, event_message_stream, read_stream
@@ -77,7 +78,7 @@ def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
-        classified = ingest.classify_messages(batch).persist()
+        classified = ingest.classify_messages(spread(batch, "log_offset")).persist()
         tables.write("events", ingest.valid_events(classified), batch_id)
         tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
         classified.unpersist()
@@ -283,7 +284,9 @@ class FeatureStreamJob:
         carried = tables.carried_max(prev)
 
         batch = batch.persist()
-        messages = batch.filter(F.col("kind") == "event").select(*EVENT_MESSAGES.fieldNames())
+        messages = spread(
+            batch.filter(F.col("kind") == "event").select(*EVENT_MESSAGES.fieldNames()), "log_offset"
+        )
         classified = ingest.classify_messages(messages).persist()
         tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
         valid = ingest.valid_events(classified)
