@@ -51,7 +51,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "kestrel") -> SparkSession:
+                  app_name: str = "kestrel", driver_memory: str = "4g") -> SparkSession:
     """A session with the settings the library is tuned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
@@ -64,6 +64,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -283,11 +284,10 @@ class FeatureStreamJob:
         prev = tables.last_committed(batch_id)
         carried = tables.carried_max(prev)
 
-        batch = batch.persist()
         messages = spread(
             batch.filter(F.col("kind") == "event").select(*EVENT_MESSAGES.fieldNames()), "log_offset"
         )
-        classified = ingest.classify_messages(messages).persist()
+        classified = ingest.classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
         tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
         valid = ingest.valid_events(classified)
 
@@ -298,8 +298,11 @@ class FeatureStreamJob:
                    else F.timestamp_micros(F.lit(new_max - self.delay_seconds * 1_000_000)))
 
         parts: list[DataFrame] = []
+        marked = None
         if self.user_windows or self.content_windows:
-            marked = lateness.arrival_watermarks(valid, self.delay_seconds, seed_max_us=carried)
+            marked = lateness.arrival_watermarks(
+                valid, self.delay_seconds, seed_max_us=carried
+            ).persist(StorageLevel.MEMORY_AND_DISK)
             tables.write("late_events", lateness.late_drops(marked), batch_id)
             if self.user_windows:
                 parts.append(self._user_branch(tables, marked, prev, batch_id, closing))
@@ -324,7 +327,8 @@ class FeatureStreamJob:
             tables.write("features", log, batch_id)
         tables.commit(batch_id, new_max)
         classified.unpersist()
-        batch.unpersist()
+        if marked is not None:
+            marked.unpersist()
 
     def _user_branch(self, tables, marked, prev, batch_id, closing) -> DataFrame:
         kept = lateness.kept_user_events(marked)
