@@ -132,28 +132,54 @@ def shared_entity_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day(ts: Column) -> Column:
+    micros = F.unix_micros(ts)
+    day = 86_400_000_000
+    return ((micros - F.pmod(micros, F.lit(day))) / F.lit(day)).cast(T.LongType())
+
+
 def serve_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Feature values known at each request time, per request and feature.
 
     Repeated request rows are answered once; ids are trimmed, case kept.
-    Requests are the small side and are broadcast after a size check, so the
-    log is scanned once without a shuffle of its own; the answers per
-    (request, feature) are reduced with a partial ``max_by``.
+    An as-of join bucketed by UTC day, so no request is paired with an
+    entity's whole history:
+
+    * records of the request's own day are joined on (entity, day) and kept
+      when they arrived at or before the request;
+    * earlier days are first reduced to their last record per
+      (entity, feature, day), and only those rows meet the request.
+
+    The newest candidate in log order wins per (request, feature), through a
+    partial ``max_by``. Requests are the small side and are broadcast after a
+    size check.
     """
     asks = (
         requests.dropDuplicates(["request_id"])
         .select("request_id", "request_ts", trimmed(F.col("entity_id")).alias("entity_id"))
         .filter(F.col("entity_id").isNotNull() & (F.col("entity_id") != ""))
+        .withColumn("day", _utc_day(F.col("request_ts")))
     )
-    known = records.join(broadcast_if_small(asks), "entity_id", "inner").filter(
-        F.col("arrival_ts") <= F.col("request_ts")
+    asks = broadcast_if_small(asks)
+    value = F.struct("arrival_ts", "record_offset", "feature_value", "computed_at")
+    order = F.struct(*LOG_ORDER)
+    dated = records.select(
+        "entity_id", "feature_name", _utc_day(F.col("arrival_ts")).alias("day"), value.alias("v"),
+        order.alias("o"),
     )
-    picked = F.max_by(
-        F.struct("record_offset", "feature_value", "computed_at"), F.struct(*LOG_ORDER)
+    same_day = dated.join(asks, ["entity_id", "day"], "inner").filter(
+        F.col("v.arrival_ts") <= F.col("request_ts")
+    ).select("request_id", "entity_id", "feature_name", "v", "o")
+    last_of_day = dated.groupBy("entity_id", "feature_name", "day").agg(
+        F.max_by("v", "o").alias("v"), F.max("o").alias("o")
     )
+    earlier = last_of_day.join(
+        asks.withColumnRenamed("day", "ask_day"), "entity_id", "inner"
+    ).filter(F.col("day") < F.col("ask_day")).select("request_id", "entity_id", "feature_name", "v", "o")
     return (
-        known.groupBy("request_id", "entity_id", "feature_name")
-        .agg(picked.alias("r"))
+        same_day.unionByName(earlier)
+        .groupBy("request_id", "entity_id", "feature_name")
+        .agg(F.max_by("v", "o").alias("r"))
         .select("request_id", "entity_id", "feature_name", "r.record_offset",
                 "r.feature_value", "r.computed_at")
     )
