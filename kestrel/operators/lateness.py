@@ -24,12 +24,11 @@ maxima of all earlier partitions, minus the delay. Everything runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.time import bucket_start
-from kestrel.session import checkpoint_root
+from kestrel.operators.ordered import range_tagged
 
 WATERMARK_DELAY_SECONDS = 30
 USER_WINDOW_SECONDS = 3600
@@ -45,21 +44,13 @@ def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
     before these events, for continuing a stream; ``watermark`` is null for an
     event with nothing before it.
     """
-    spark = events.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = events.select(
         "log_offset",
         F.unix_micros("arrival_ts").alias("arrival_us"),
         F.unix_micros("event_time").alias("event_us"),
         "user_id", "content_id", "event_type", "dwell_time_ms",
     )
-    # Range partitioning samples its input in a separate pass; keeping the
-    # narrow projection spares parsing the raw messages twice.
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = keyed.repartitionByRange(n, "arrival_us", "log_offset").withColumn(
-        "part", F.spark_partition_id()
-    )
+    ranged = range_tagged(keyed, ["arrival_us", "log_offset"], partitions)
     within = Window.partitionBy("part").orderBy("arrival_us", "log_offset").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -8,7 +8,7 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,13 +110,14 @@ def feature_vectors(latest: DataFrame) -> DataFrame:
 
 def entity_history(records: DataFrame, entity_id: str) -> DataFrame:
     """Every record of one entity, decoded, numbered per feature in log order."""
+    from kestrel.operators.ordered import number_in_order
+
     wanted = (entity_id or "").strip()
     mine = records.filter(F.col("entity_id") == F.lit(wanted)) if wanted else records.limit(0)
-    order = Window.partitionBy("feature_name").orderBy(*LOG_ORDER)
-    return decode_feature_log(mine).select(
-        "record_offset", "arrival_ts", "feature_name", "feature_value", "value",
-        "computed_at_ts", F.row_number().over(order).cast("bigint").alias("seq"),
+    decoded = decode_feature_log(mine).select(
+        "record_offset", "arrival_ts", "feature_name", "feature_value", "value", "computed_at_ts",
     )
+    return number_in_order(decoded, ["feature_name"], list(LOG_ORDER))
 
 
 def shared_entity_ids(records: DataFrame) -> DataFrame:

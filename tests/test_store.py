@@ -85,3 +85,30 @@ def test_feature_vector_holds_current_values(spark):
             record(2, 0, "u", "affinity_news", "4"), record(3, 0, "u", None, "9")]
     row = store.feature_vectors(store.latest_features(spark.createDataFrame(rows, FEATURE_RECORDS))).first()
     assert row["features"] == {"click_rate": "0.2", "affinity_news": "4"} and row["n_features"] == 2
+
+
+def test_history_numbers_records_per_feature_in_log_order(spark):
+    rnd = random.Random(11)
+    rows = [record(i, rnd.randint(0, 50), rnd.choice(["u", "v"]), rnd.choice(["click_rate", None, "affinity_x"]))
+            for i in range(500)]
+    got = {r["record_offset"]: r["seq"] for r in
+           store.entity_history(spark.createDataFrame(rows, FEATURE_RECORDS), " u ").collect()}
+    want, seen = {}, {}
+    for r in sorted((r for r in rows if r[2] == "u"), key=lambda r: (r[1], r[0])):
+        seen[r[3]] = seen.get(r[3], 0) + 1
+        want[r[0]] = seen[r[3]]
+    assert got == want
+
+
+def test_numbering_spans_many_ranges(spark):
+    from kestrel.operators.ordered import number_in_order
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randint(0, 40), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, t int, k int")
+    got = {r["k"]: r["seq"] for r in number_in_order(df, ["g"], ["t", "k"], partitions=7).collect()}
+    want, seen = {}, {}
+    for g, t, k in sorted(rows, key=lambda r: (r[1], r[2])):
+        seen[g] = seen.get(g, 0) + 1
+        want[k] = seen[g]
+    assert got == want
