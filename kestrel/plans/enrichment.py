@@ -116,6 +116,16 @@ CATEGORY_AFFINITY_SQL = _affinity_sql(
 )
 
 
+def category_affinity_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category affinity written as Spark SQL over the two registered views."""
+    from kestrel.operators.sql_views import affinity_by_sql
+
+    return affinity_by_sql(spark, valid_events(spark, tables_dir), updates(spark, tables_dir))
+
+
+CATEGORY_AFFINITY_SQL_SQL = CATEGORY_AFFINITY_SQL
+
+
 def category_affinity_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Affinity counting each event once, under its content's newest category."""
     return enrich.category_affinity_latest(

@@ -78,6 +78,24 @@ def stream_content_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)
 
 
+def stream_user_tumbling_native(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly user features with Spark's built-in watermark and append output."""
+    use_utc(spark)
+    out = run_folder(spark, "stream_user_tumbling_native")
+    jobs.native_window_stream(spark, table_path(tables_dir, "event_messages"), f"{out}/windows",
+                              f"{out}/_checkpoint", branch="user")
+    return spark.read.schema(_USER_DDL).parquet(f"{out}/windows").select(*USER_WINDOW_COLUMNS)
+
+
+def stream_content_sliding_native(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding content engagement with Spark's built-in watermark and append output."""
+    use_utc(spark)
+    out = run_folder(spark, "stream_content_sliding_native")
+    jobs.native_window_stream(spark, table_path(tables_dir, "event_messages"), f"{out}/windows",
+                              f"{out}/_checkpoint", branch="content")
+    return spark.read.schema(_CONTENT_DDL).parquet(f"{out}/windows").select(*CONTENT_WINDOW_COLUMNS)
+
+
 def stream_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category affinity kept up to date from the event and metadata streams."""
     out = _feature_job(spark, tables_dir, "stream_affinity", user=False, content=False)

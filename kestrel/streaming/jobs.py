@@ -436,3 +436,38 @@ def final_affinity(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 def read_feature_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return BatchTables(spark, out_dir).read_all("features")
+
+
+# --------------------------------------------------------------------------
+# Windows with Spark's own event-time watermark
+
+
+def native_window_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                         branch: str = "user", delay: str = "30 seconds",
+                         max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Window features with ``withWatermark`` and append output, straight from the
+    batch definitions.
+
+    The same ``user_window_counters`` / ``content_window_counters`` run on the
+    stream; Spark keeps the open windows in its state store, drops windows once
+    the watermark passes their end and appends each closed window once to a
+    Parquet folder through the exactly-once file sink. Spark advances its
+    watermark between micro-batches (the maximum event time of earlier batches
+    minus ``delay``), so which late events count depends on batch boundaries;
+    :class:`FeatureStreamJob` applies the watermark per event instead.
+    """
+    use_utc(spark)
+    messages = event_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    events = ingest.parse_events(messages).withWatermark("event_time", delay)
+    if branch == "user":
+        windows = feat.with_user_feature_text(feat.user_window_counters(events))
+    elif branch == "content":
+        windows = feat.with_engagement_text(feat.content_window_counters(events))
+    else:
+        raise ValueError(f"unknown branch {branch!r}")
+    writer = (
+        windows.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).option("path", out_dir)
+    )
+    return _run(writer, processing_time)

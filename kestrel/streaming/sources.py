@@ -13,6 +13,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES, FEATURE_RECORDS
 from kestrel.sources.tables import table_path
@@ -69,6 +70,33 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "l
     }
 
 
+def kafka_metadata_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                          starting_offsets: str = "earliest") -> DataFrame:
+    """The metadata topic as content update rows (JSON values, fixed schema).
+
+    Reads from the earliest offset so every record of the compacted topic is
+    seen; unknown JSON fields are ignored.
+    """
+    fields = T.StructType([
+        T.StructField("content_id", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("creator_id", T.StringType()),
+        T.StructField("publish_timestamp", T.StringType()),
+    ])
+    raw = spark.readStream.format("kafka").options(
+        **kafka_options(bootstrap_servers, topic, starting_offsets)
+    ).load()
+    record = F.from_json(F.col("value").cast("string"), fields)
+    return raw.select(
+        F.col("offset").alias("update_offset"),
+        record["content_id"].alias("content_id"),
+        record["category"].alias("category"),
+        record["creator_id"].alias("creator_id"),
+        record["publish_timestamp"].try_cast(T.TimestampType()).alias("publish_ts"),
+        F.col("timestamp").alias("arrival_ts"),
+    )
+
+
 def kafka_event_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        starting_offsets: str = "latest") -> DataFrame:
     """The event topic as event messages (needs the Kafka connector on the classpath)."""

@@ -117,3 +117,32 @@ def test_landing_is_exactly_once_across_restarts(spark, scratch, data_dir):
     landed = jobs.read_landed(spark, out)
     assert landed.count() == events.count() == landed.select("log_offset").distinct().count()
     assert landed.filter(F.col("arrival_date") != F.to_date("arrival_ts")).count() == 0
+
+
+def test_native_watermark_keeps_a_late_event_of_the_next_batch(spark, scratch):
+    src = os.path.join(scratch, "events")
+    land_files(spark, src, [
+        [payload("user_123", "view", "2023-10-27T10:05:00Z"),
+         payload("user_123", "click", "2023-10-27T10:15:00Z"),
+         payload("user_123", "view", "2023-10-27T10:25:00Z")],
+        [payload("user_123", "view", "2023-10-27T11:10:00Z")],
+        [payload("user_123", "click", "2023-10-27T10:45:00Z")],
+        [payload("user_123", "view", "2023-10-27T13:00:00Z")],
+    ])
+    out = os.path.join(scratch, "out")
+    jobs.native_window_stream(spark, src, out, os.path.join(scratch, "ck"), "user",
+                              max_files_per_trigger=1)
+    rows = {r["window_start"]: (r["events"], r["clicks"], r["click_rate"])
+            for r in spark.read.parquet(out).collect()}
+    # Spark's watermark moves between micro-batches, so the click one batch
+    # behind 11:10 still counts; the per-event rule of the feature job drops it.
+    assert rows[dt.datetime(2023, 10, 27, 10)] == (4, 2, "0.50")
+
+
+def test_sql_views_give_the_dataframe_affinity(spark, data_dir):
+    from kestrel.plans import enrichment
+
+    tables_dir = os.path.join(data_dir, "odd")
+    by_sql = enrichment.category_affinity_sql(spark, tables_dir)
+    by_df = enrichment.category_affinity(spark, tables_dir)
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_df.collect()), key=repr)
