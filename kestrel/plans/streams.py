@@ -33,8 +33,8 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-def _read(spark: SparkSession, out_dir: str, table: str, columns: list[str], ddl: str) -> DataFrame:
-    df = BatchTables(spark, out_dir).read_all(table)
+def _emitted(spark: SparkSession, out_dir: str, table: str, columns: list[str], ddl: str) -> DataFrame:
+    df = jobs.emitted(spark, out_dir, table, "closed")
     return _empty(spark, ddl) if df is None else df.select(*columns)
 
 
@@ -69,13 +69,13 @@ def _feature_job(spark: SparkSession, tables_dir: str, name: str, **branches) ->
 def stream_user_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly user features from the event stream, each window emitted once when it closes."""
     out = _feature_job(spark, tables_dir, "stream_user_tumbling", content=False, affinity=False)
-    return _read(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)
+    return _emitted(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)
 
 
 def stream_content_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content engagement over sliding windows from the event stream."""
     out = _feature_job(spark, tables_dir, "stream_content_sliding", user=False, affinity=False)
-    return _read(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)
+    return _emitted(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)
 
 
 def stream_user_tumbling_native(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +106,8 @@ def stream_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def affinity_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every affinity update as emitted: the new count per key and micro-batch."""
     out = _feature_job(spark, tables_dir, "affinity_changelog", user=False, content=False)
-    return _read(spark, out, "affinity_updates", [*AFFINITY_COLUMNS, "batch_id"],
-                 _AFFINITY_DDL + ", batch_id int")
+    updates = jobs.affinity_updates(spark, out)
+    return _empty(spark, _AFFINITY_DDL + ", batch_id int") if updates is None else updates
 
 
 def job_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -220,9 +220,9 @@ def batch_stream_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = _feature_job(spark, tables_dir, "batch_stream_skew", affinity=False)
     streamed = feat.union_features(
-        feat.user_feature_rows(_read(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)),
+        feat.user_feature_rows(_emitted(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)),
         feat.content_feature_rows(
-            _read(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)),
+            _emitted(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)),
     )
     events = valid_events(spark, tables_dir)
     batch = feat.union_features(

@@ -47,6 +47,28 @@ class BatchTables:
                 return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
+    def write_split(self, table: str, df: DataFrame, flag: str, batch_id: int) -> None:
+        """Write one batch's rows once, in two folders by the boolean ``flag``."""
+        df.write.mode("overwrite").partitionBy(flag).parquet(self.folder(table, batch_id))
+
+    def read_part(self, table: str, batch_id: int | None, flag: str, value: bool,
+                  schema: T.StructType) -> DataFrame:
+        """The rows of one batch whose ``flag`` equals ``value``; empty if none."""
+        if batch_id is not None:
+            path = f"{self.folder(table, batch_id)}/{flag}={str(value).lower()}"
+            if path_exists(self.spark, path):
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
+    def read_all_parts(self, table: str, batch_id: int | None, schema: T.StructType) -> DataFrame:
+        """Every row of one batch of a split table, without the flag."""
+        if batch_id is not None:
+            path = self.folder(table, batch_id)
+            if path_exists(self.spark, path):
+                return self.spark.read.option("basePath", path).parquet(path).select(
+                    *schema.fieldNames())
+        return self.spark.createDataFrame([], schema)
+
     def read_all(self, table: str) -> DataFrame | None:
         """Rows of every batch, with the ``batch_id`` column."""
         path = self.folder(table)

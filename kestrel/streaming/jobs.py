@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW
+from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW, affinity_feature_name
 from kestrel.functions.numeric import ratio_text
 from kestrel.functions.time import format_iso_micros
 from kestrel.operators import features as feat
@@ -210,6 +210,13 @@ _PAIR_RECORDS = T.StructType([
     T.StructField("category", T.StringType()),
     T.StructField("n_records", T.LongType()),
 ])
+USER_WINDOW_SCHEMA = T.StructType(_USER_OPEN.fields + [
+    T.StructField("click_rate", T.StringType()),
+    T.StructField("avg_dwell_time", T.StringType()),
+])
+CONTENT_WINDOW_SCHEMA = T.StructType(_CONTENT_OPEN.fields + [
+    T.StructField("engagement_rate", T.StringType()),
+])
 _AFFINITY = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("category", T.StringType()),
@@ -241,9 +248,12 @@ class FeatureStreamJob:
        earlier events, so metadata arriving late still matches. Every count
        that changed is appended to the feature log (no retractions).
 
-    Outputs live under ``out_dir``: ``features`` (the keyed feature log),
-    ``user_windows``, ``content_windows``, ``affinity_updates``, ``late_events``,
-    ``quarantine`` and the state tables, each in per-batch folders.
+    Outputs live under ``out_dir`` in per-batch folders: ``features`` (the
+    keyed feature log), ``late_events``, ``quarantine``, and three tables that
+    are output and state at once: ``user_windows`` and ``content_windows``
+    (split by ``closed``: emitted windows, or open counters carried to the
+    next batch) and ``affinity`` (split by ``changed``: emitted counts, or
+    unchanged ones), plus the pair counts ``pair_events`` and ``pair_records``.
     """
 
     out_dir: str
@@ -330,6 +340,16 @@ class FeatureStreamJob:
         if marked is not None:
             marked.unpersist()
 
+    def _windows(self, tables, table, merged: DataFrame, closing, batch_id, schema):
+        """Write merged window counters once, split by ``closed``; return the closed ones.
+
+        Closed windows are emitted; open ones are the state the next batch
+        starts from.
+        """
+        is_closed = F.lit(False) if closing is None else F.col("window_end") <= closing
+        tables.write_split(table, merged.withColumn("closed", is_closed), "closed", batch_id)
+        return tables.read_part(table, batch_id, "closed", True, schema)
+
     def _user_branch(self, tables, marked, prev, batch_id, closing) -> DataFrame:
         kept = lateness.kept_user_events(marked)
         counts = kept.groupBy("user_id", "window_start", "window_end").agg(
@@ -338,19 +358,15 @@ class FeatureStreamJob:
             F.sum("dwell_time_ms").alias("dwell_sum"),
         )
         merged = (
-            tables.read("user_open", prev, _USER_OPEN).unionByName(counts)
+            tables.read_part("user_windows", prev, "closed", False, _USER_OPEN).unionByName(counts)
             .groupBy("user_id", "window_start", "window_end")
             .agg(F.sum("events").cast("bigint").alias("events"),
                  F.sum("clicks").cast("bigint").alias("clicks"),
                  F.sum("dwell_sum").cast("bigint").alias("dwell_sum"))
-        ).persist()
-        is_closed = F.lit(False) if closing is None else F.col("window_end") <= closing
-        closed = feat.with_user_feature_text(merged.filter(is_closed))
-        tables.write("user_windows", closed, batch_id)
-        tables.write("user_open", merged.filter(~is_closed), batch_id)
-        merged.unpersist()
-        emitted = tables.read("user_windows", batch_id, closed.schema)
-        return feat.user_feature_rows(emitted)
+        )
+        closed = self._windows(tables, "user_windows", feat.with_user_feature_text(merged),
+                               closing, batch_id, USER_WINDOW_SCHEMA)
+        return feat.user_feature_rows(closed)
 
     def _content_branch(self, tables, marked, prev, batch_id, closing) -> DataFrame:
         kept = lateness.kept_content_events(marked)
@@ -359,18 +375,15 @@ class FeatureStreamJob:
             F.count_if(F.col("event_type").isin(*ENGAGEMENT_TYPES)).alias("engagements"),
         )
         merged = (
-            tables.read("content_open", prev, _CONTENT_OPEN).unionByName(counts)
+            tables.read_part("content_windows", prev, "closed", False, _CONTENT_OPEN)
+            .unionByName(counts)
             .groupBy("content_id", "window_start", "window_end")
             .agg(F.sum("views").cast("bigint").alias("views"),
                  F.sum("engagements").cast("bigint").alias("engagements"))
-        ).persist()
-        is_closed = F.lit(False) if closing is None else F.col("window_end") <= closing
-        closed = feat.with_engagement_text(merged.filter(is_closed))
-        tables.write("content_windows", closed, batch_id)
-        tables.write("content_open", merged.filter(~is_closed), batch_id)
-        merged.unpersist()
-        emitted = tables.read("content_windows", batch_id, closed.schema)
-        return feat.content_feature_rows(emitted)
+        )
+        closed = self._windows(tables, "content_windows", feat.with_engagement_text(merged),
+                               closing, batch_id, CONTENT_WINDOW_SCHEMA)
+        return feat.content_feature_rows(closed)
 
     def _affinity_branch(self, tables, valid, meta, prev, batch_id) -> DataFrame:
         new_events = valid.groupBy("user_id", "content_id").agg(
@@ -385,7 +398,7 @@ class FeatureStreamJob:
             new_records = valid.sparkSession.createDataFrame([], _PAIR_RECORDS)
         old_events = tables.read("pair_events", prev, _PAIR_EVENTS)
         old_records = tables.read("pair_records", prev, _PAIR_RECORDS)
-        old_affinity = tables.read("affinity_state", prev, _AFFINITY)
+        old_affinity = tables.read_all_parts("affinity", prev, _AFFINITY)
 
         def meet(events: DataFrame, records: DataFrame) -> DataFrame:
             return events.join(records, "content_id", "inner").select(
@@ -401,29 +414,49 @@ class FeatureStreamJob:
         d, a = delta.alias("d"), old_affinity.alias("a")
         same_key = (F.col("d.user_id") == F.col("a.user_id")) & F.col("d.category").eqNullSafe(
             F.col("a.category"))
-        changed = d.join(a, same_key, "left").select(
-            F.col("d.user_id").alias("user_id"), F.col("d.category").alias("category"),
-            (F.coalesce(F.col("a.affinity"), F.lit(0)) + F.col("d.delta")).cast("bigint").alias("affinity"),
-        ).persist()
-        unchanged = a.join(d, same_key, "left_anti").select("user_id", "category", "affinity")
-        tables.write("affinity_updates", with_affinity_labels(changed), batch_id)
-        tables.write("affinity_state", unchanged.unionByName(changed), batch_id)
+        # Full outer join: keys without delta keep their count, changed keys add it.
+        state = d.join(a, same_key, "full_outer").select(
+            F.coalesce(F.col("d.user_id"), F.col("a.user_id")).alias("user_id"),
+            F.when(F.col("d.user_id").isNotNull(), F.col("d.category"))
+            .otherwise(F.col("a.category")).alias("category"),
+            (F.coalesce(F.col("a.affinity"), F.lit(0)) + F.coalesce(F.col("d.delta"), F.lit(0)))
+            .cast("bigint").alias("affinity"),
+            F.col("d.user_id").isNotNull().alias("changed"),
+        )
+        tables.write_split("affinity", state, "changed", batch_id)
         tables.write("pair_events", old_events.unionByName(new_events).groupBy("user_id", "content_id")
                      .agg(F.sum("n_events").cast("bigint").alias("n_events")), batch_id)
         tables.write("pair_records", old_records.unionByName(new_records).groupBy("content_id", "category")
                      .agg(F.sum("n_records").cast("bigint").alias("n_records")), batch_id)
-        changed.unpersist()
-        emitted = tables.read("affinity_updates", batch_id, T.StructType([
-            T.StructField("user_id", T.StringType()), T.StructField("category", T.StringType()),
-            T.StructField("feature_name", T.StringType()), T.StructField("affinity", T.LongType()),
-            T.StructField("feature_value", T.StringType()),
-        ]))
+        emitted = with_affinity_labels(tables.read_part("affinity", batch_id, "changed", True, _AFFINITY))
         return feat.affinity_feature_rows(emitted)
 
 
+def emitted(spark: SparkSession, out_dir: str, table: str, flag: str) -> DataFrame | None:
+    """Rows a job emitted from a split table (closed windows, changed counts)."""
+    rows = BatchTables(spark, out_dir).read_all(table)
+    if rows is None:
+        return None
+    return rows.filter(F.col(flag).cast("string") == "true").drop(flag)
+
+
+def affinity_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Every affinity count the job emitted, with the batch that emitted it."""
+    rows = emitted(spark, out_dir, "affinity", "changed")
+    if rows is None:
+        return None
+    return rows.select(
+        "user_id", "category",
+        affinity_feature_name(F.col("category")).alias("feature_name"),
+        "affinity",
+        F.col("affinity").cast("string").alias("feature_value"),
+        "batch_id",
+    )
+
+
 def final_affinity(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Last written count per (user, category) from the job's affinity updates."""
-    updates = BatchTables(spark, out_dir).read_all("affinity_updates")
+    updates = affinity_updates(spark, out_dir)
     if updates is None:
         return None
     keep = F.struct("category", "feature_name", "affinity", "feature_value")

@@ -48,7 +48,7 @@ def test_reference_late_example_drops_the_late_click(spark, scratch):
     out = os.path.join(scratch, "out")
     job = jobs.FeatureStreamJob(out, affinity=False, max_files_per_trigger=1)
     job.start(spark, src, None, checkpoint=os.path.join(out, "_checkpoint"))
-    rows = BatchTables(spark, out).read_all("user_windows").collect()
+    rows = jobs.emitted(spark, out, "user_windows", "closed").collect()
     by_hour = {r["window_start"]: (r["events"], r["clicks"], r["click_rate"]) for r in rows}
     assert by_hour[dt.datetime(2023, 10, 27, 10)] == (3, 1, "0.33")
     assert by_hour[dt.datetime(2023, 10, 27, 11)] == (1, 0, "0.00")
@@ -95,7 +95,7 @@ def test_stream_windows_equal_the_arrival_order_rule(spark, scratch, data_dir):
     jobs.FeatureStreamJob(out, affinity=False).start(
         spark, os.path.join(tables_dir, "event_messages.parquet"), None,
         checkpoint=os.path.join(out, "_checkpoint"))
-    streamed = BatchTables(spark, out).read_all("user_windows").drop("batch_id")
+    streamed = jobs.emitted(spark, out, "user_windows", "closed").drop("batch_id")
     marked = late_plans.marked_events(spark, tables_dir)
     final = marked.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=30)
     expected = late_plans.closed_user_windows(marked, final)
