@@ -18,7 +18,7 @@ from kestrel.functions.json_fields import is_json_object, iso_utc_instant, parse
 from kestrel.functions.numeric import ratio_text
 from kestrel.plans.common import clock, updates, valid_events, valid_events_with
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL, bucket_sql, ratio_text_sql
-from kestrel.session import use_utc
+from kestrel.session import checkpoint_root, use_utc
 from kestrel.sources import tables
 
 
@@ -115,8 +115,15 @@ FROM hours"""
 
 
 def all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All four features over the whole history, one long table."""
-    events = valid_events(spark, tables_dir)
+    """All four features over the whole history, one long table.
+
+    The three branches read the same typed events, so the raw log is parsed
+    once and its typed events are checkpointed (narrow columns only) for them.
+    """
+    checkpoint_root(spark)
+    events = valid_events(spark, tables_dir).select(
+        "user_id", "content_id", "event_type", "dwell_time_ms", "event_time"
+    ).checkpoint(eager=True)
     return feat.union_features(
         feat.user_feature_rows(user_features(events)),
         feat.content_feature_rows(content_features(events)),
