@@ -25,6 +25,8 @@ from kestrel.functions.labels import affinity_feature_name
 BROADCAST_MAX_ROWS = 2_000_000
 
 LOG_ORDER = ("arrival_ts", "update_offset")
+METADATA_COLUMNS = ["content_id", "update_offset", "category", "creator_id", "publish_ts",
+                    "arrival_ts"]
 ENRICHED_COLUMNS = [
     "log_offset", "user_id", "content_id", "event_type", "event_time",
     "update_offset", "category",
@@ -64,7 +66,7 @@ def last_in_log_order(df: DataFrame, keys: list[str], order: tuple[str, ...]) ->
 def latest_metadata(updates: DataFrame) -> DataFrame:
     """The last record per content id in log order (a compacted topic's view)."""
     return last_in_log_order(keyed_updates(updates), ["content_id"], LOG_ORDER).select(
-        *updates.columns
+        *METADATA_COLUMNS
     )
 
 

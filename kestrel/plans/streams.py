@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.enrich import METADATA_COLUMNS
 from kestrel.operators.store import freshness_ms
 from kestrel.plans.common import clock
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES, EVENTS
@@ -190,7 +191,7 @@ def stream_latest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_latest_metadata")
     jobs.latest_metadata_stream(spark, table_path(tables_dir, "content_updates"), out,
                                 f"{out}/_checkpoint")
-    return jobs.read_snapshot(spark, out, CONTENT_UPDATES)
+    return jobs.read_snapshot(spark, out, CONTENT_UPDATES).select(*METADATA_COLUMNS)
 
 
 def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:

@@ -30,8 +30,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     be parsed by one task. Large logs come in many splits and are left as
     they are, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 
