@@ -132,6 +132,6 @@ def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch):
     sjobs.latest_metadata_stream(spark, src, out, ck)
     updates.filter(F.col("update_offset") % 2 == 1).write.parquet(src, mode="append")
     sjobs.latest_metadata_stream(spark, src, out, ck)
-    got = sjobs.read_snapshot(spark, out, CONTENT_UPDATES)
+    got = sjobs.read_snapshot(spark, out, CONTENT_UPDATES).select(*latest_metadata(spark, tables_dir).columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, latest_metadata(spark, tables_dir).collect()), key=repr)
