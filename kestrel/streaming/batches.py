@@ -47,6 +47,29 @@ class BatchTables:
                 return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
+    def write_partitioned(self, table: str, df: DataFrame, column: str, batch_id: int) -> None:
+        """Write one batch's rows once, in folders by ``column`` (for pruned reads)."""
+        df.write.mode("overwrite").partitionBy(column).parquet(self.folder(table, batch_id))
+
+    def publish(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Make one batch's rows visible to a downstream stream in one step.
+
+        Rows are written under a hidden ``_pending`` folder, which file stream
+        sources skip, then the finished folder is renamed into place. A replay
+        of a batch that was already published leaves it as it is (its rows are
+        the same), so a reader never sees a batch twice or half-written.
+        """
+        final = self.folder(table, batch_id)
+        if path_exists(self.spark, final):
+            return
+        pending = f"{self.root}/{table}/_pending/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(pending)
+        jvm = self.spark.sparkContext._jvm
+        src, dst = jvm.org.apache.hadoop.fs.Path(pending), jvm.org.apache.hadoop.fs.Path(final)
+        fs = src.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.rename(src, dst):
+            raise IOError(f"could not publish {pending} as {final}")
+
     def write_split(self, table: str, df: DataFrame, flag: str, batch_id: int) -> None:
         """Write one batch's rows once, in two folders by the boolean ``flag``."""
         df.write.mode("overwrite").partitionBy(flag).parquet(self.folder(table, batch_id))

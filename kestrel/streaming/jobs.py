@@ -24,7 +24,7 @@ from kestrel.functions.numeric import ratio_text
 from kestrel.functions.time import format_iso_micros
 from kestrel.operators import features as feat
 from kestrel.operators import ingest, lateness
-from kestrel.operators.enrich import with_affinity_labels
+from kestrel.operators.enrich import broadcast_if_small, with_affinity_labels
 from kestrel.operators.store import LATEST_COLUMNS
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
 from kestrel.sources.tables import spread
@@ -217,6 +217,11 @@ USER_WINDOW_SCHEMA = T.StructType(_USER_OPEN.fields + [
 CONTENT_WINDOW_SCHEMA = T.StructType(_CONTENT_OPEN.fields + [
     T.StructField("engagement_rate", T.StringType()),
 ])
+_AFFINITY_DELTA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("delta", T.LongType()),
+])
 _AFFINITY = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("category", T.StringType()),
@@ -262,6 +267,8 @@ class FeatureStreamJob:
     content_windows: bool = True
     affinity: bool = True
     max_files_per_trigger: int | None = None
+    pair_buckets: int = 64
+    affinity_query: StreamingQuery | None = None
 
     def start(self, spark: SparkSession, events_source: str, updates_source: str | None,
               checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
@@ -283,6 +290,35 @@ class FeatureStreamJob:
         writer = source.writeStream.foreachBatch(self.process).option(
             "checkpointLocation", checkpoint
         )
+        query = _run(writer, processing_time)
+        if self.affinity:
+            self.affinity_query = self.start_affinity_totals(spark, f"{checkpoint}-affinity",
+                                                             processing_time)
+        return query
+
+    def start_affinity_totals(self, spark: SparkSession, checkpoint: str,
+                              processing_time: str | None = None) -> StreamingQuery:
+        """Running affinity totals in Spark's state store, from the published deltas.
+
+        A streaming ``groupBy(user, category).sum(delta)`` in update mode: each
+        micro-batch carries exactly the keys whose count changed, with their new
+        totals, which are appended to the feature log. No retractions are
+        emitted and the totals live in the checkpointed state store.
+        """
+        tables = BatchTables(spark, self.out_dir)
+        deltas = spark.readStream.schema(_AFFINITY_DELTA).parquet(tables.folder("affinity_deltas"))
+        totals = deltas.groupBy("user_id", "category").agg(
+            F.sum("delta").cast("bigint").alias("affinity"))
+
+        def emit(batch: DataFrame, batch_id: int) -> None:
+            use_utc(batch.sparkSession)
+            tables.write("affinity", batch, batch_id)
+            rows = feat.affinity_feature_rows(with_affinity_labels(
+                tables.read("affinity", batch_id, _AFFINITY)))
+            tables.write("affinity_features", _feature_log_rows(rows), batch_id)
+
+        writer = totals.writeStream.outputMode("update").foreachBatch(emit).option(
+            "checkpointLocation", checkpoint)
         return _run(writer, processing_time)
 
     # -- one micro-batch ----------------------------------------------------
@@ -320,21 +356,10 @@ class FeatureStreamJob:
                 parts.append(self._content_branch(tables, marked, prev, batch_id, closing))
         if self.affinity:
             meta = batch.filter(F.col("kind") == "meta") if "m_arrival_ts" in batch.columns else None
-            parts.append(self._affinity_branch(tables, valid, meta, prev, batch_id))
+            self._affinity_deltas(tables, valid, meta, prev, batch_id)
 
         if parts:
-            now = F.current_timestamp()
-            rows = feat.union_features(*parts)
-            record = F.struct(
-                "entity_id", "feature_name", "feature_value",
-                format_iso_micros(now).alias("computed_at"),
-            )
-            log = rows.select(
-                *feat.FEATURES_COLUMNS, now.alias("computed_at"),
-                feat.feature_key(F.col("entity_type"), F.col("entity_id"), F.col("feature_name")).alias("key"),
-                F.to_json(record, {"ignoreNullFields": "false"}).alias("value"),
-            )
-            tables.write("features", log, batch_id)
+            tables.write("features", _feature_log_rows(feat.union_features(*parts)), batch_id)
         tables.commit(batch_id, new_max)
         classified.unpersist()
         if marked is not None:
@@ -385,20 +410,31 @@ class FeatureStreamJob:
                                closing, batch_id, CONTENT_WINDOW_SCHEMA)
         return feat.content_feature_rows(closed)
 
-    def _affinity_branch(self, tables, valid, meta, prev, batch_id) -> DataFrame:
+    def _affinity_deltas(self, tables, valid, meta, prev, batch_id) -> None:
+        """Publish this batch's change of every affected (user, category) count.
+
+        The change is new events x all earlier records + earlier events x new
+        records + new events x new records, from pre-aggregated pair counts.
+        Event counts per (user, content) are appended per batch, bucketed by
+        content, so earlier events are read only for the buckets of contents
+        that got new records; record counts per (content, category) are small
+        and kept whole.
+        """
+        spark = valid.sparkSession
+        bucket = F.pmod(F.xxhash64("content_id"), F.lit(self.pair_buckets)).cast("int")
         new_events = valid.groupBy("user_id", "content_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_events"))
+            F.count(F.lit(1)).cast("bigint").alias("n_events")).withColumn("bucket", bucket)
         if meta is not None:
             new_records = (
                 meta.filter(F.col("content_id").isNotNull())
                 .groupBy("content_id", "category")
                 .agg(F.count(F.lit(1)).cast("bigint").alias("n_records"))
-            )
+            ).persist(StorageLevel.MEMORY_AND_DISK)
         else:
-            new_records = valid.sparkSession.createDataFrame([], _PAIR_RECORDS)
-        old_events = tables.read("pair_events", prev, _PAIR_EVENTS)
+            new_records = spark.createDataFrame([], _PAIR_RECORDS)
         old_records = tables.read("pair_records", prev, _PAIR_RECORDS)
-        old_affinity = tables.read_all_parts("affinity", prev, _AFFINITY)
+        touched = sorted(r[0] for r in new_records.select(bucket.alias("b")).distinct().collect())
+        old_events = self._earlier_events(tables, batch_id, touched, new_records)
 
         def meet(events: DataFrame, records: DataFrame) -> DataFrame:
             return events.join(records, "content_id", "inner").select(
@@ -406,30 +442,44 @@ class FeatureStreamJob:
             )
 
         delta = (
-            meet(new_events, old_records)
+            meet(new_events.drop("bucket"), old_records)
             .unionByName(meet(old_events, new_records))
-            .unionByName(meet(new_events, new_records))
-            .groupBy("user_id", "category").agg(F.sum("n").alias("delta"))
-        )
-        d, a = delta.alias("d"), old_affinity.alias("a")
-        same_key = (F.col("d.user_id") == F.col("a.user_id")) & F.col("d.category").eqNullSafe(
-            F.col("a.category"))
-        # Full outer join: keys without delta keep their count, changed keys add it.
-        state = d.join(a, same_key, "full_outer").select(
-            F.coalesce(F.col("d.user_id"), F.col("a.user_id")).alias("user_id"),
-            F.when(F.col("d.user_id").isNotNull(), F.col("d.category"))
-            .otherwise(F.col("a.category")).alias("category"),
-            (F.coalesce(F.col("a.affinity"), F.lit(0)) + F.coalesce(F.col("d.delta"), F.lit(0)))
-            .cast("bigint").alias("affinity"),
-            F.col("d.user_id").isNotNull().alias("changed"),
+            .unionByName(meet(new_events.drop("bucket"), new_records))
+            .groupBy("user_id", "category").agg(F.sum("n").cast("bigint").alias("delta"))
         )
-        tables.write_split("affinity", state, "changed", batch_id)
-        tables.write("pair_events", old_events.unionByName(new_events).groupBy("user_id", "content_id")
-                     .agg(F.sum("n_events").cast("bigint").alias("n_events")), batch_id)
+        tables.write_partitioned("pair_events", new_events, "bucket", batch_id)
         tables.write("pair_records", old_records.unionByName(new_records).groupBy("content_id", "category")
                      .agg(F.sum("n_records").cast("bigint").alias("n_records")), batch_id)
-        emitted = with_affinity_labels(tables.read_part("affinity", batch_id, "changed", True, _AFFINITY))
-        return feat.affinity_feature_rows(emitted)
+        tables.publish("affinity_deltas", delta, batch_id)
+        new_records.unpersist()
+
+    def _earlier_events(self, tables, batch_id, buckets, new_records) -> DataFrame:
+        """Event counts per (user, content) of earlier batches, for the given buckets."""
+        spark = new_records.sparkSession
+        if not buckets:
+            return spark.createDataFrame([], _PAIR_EVENTS)
+        log = tables.read_all("pair_events")
+        if log is None:
+            return spark.createDataFrame([], _PAIR_EVENTS)
+        contents = broadcast_if_small(new_records.select("content_id").distinct())
+        return (
+            log.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(*buckets))
+            .join(contents, "content_id", "left_semi")
+            .groupBy("user_id", "content_id").agg(F.sum("n_events").cast("bigint").alias("n_events"))
+        )
+
+
+def _feature_log_rows(rows: DataFrame) -> DataFrame:
+    """Long feature rows as keyed wire records, stamped with the emission time."""
+    now = F.current_timestamp()
+    record = F.struct(
+        "entity_id", "feature_name", "feature_value", format_iso_micros(now).alias("computed_at"),
+    )
+    return rows.select(
+        *feat.FEATURES_COLUMNS, now.alias("computed_at"),
+        feat.feature_key(F.col("entity_type"), F.col("entity_id"), F.col("feature_name")).alias("key"),
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("value"),
+    )
 
 
 def emitted(spark: SparkSession, out_dir: str, table: str, flag: str) -> DataFrame | None:
@@ -442,7 +492,7 @@ def emitted(spark: SparkSession, out_dir: str, table: str, flag: str) -> DataFra
 
 def affinity_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Every affinity count the job emitted, with the batch that emitted it."""
-    rows = emitted(spark, out_dir, "affinity", "changed")
+    rows = BatchTables(spark, out_dir).read_all("affinity")
     if rows is None:
         return None
     return rows.select(
@@ -468,7 +518,16 @@ def final_affinity(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 
 def read_feature_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return BatchTables(spark, out_dir).read_all("features")
+    """Every record the job appended to the feature log (windows and affinity)."""
+    tables = BatchTables(spark, out_dir)
+    parts = [df for df in (tables.read_all("features"), tables.read_all("affinity_features"))
+             if df is not None]
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # --------------------------------------------------------------------------
