@@ -242,3 +242,56 @@ def batch_stream_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("mismatch"))
     )
     return joined.select(*keys, "stream_value", "batch_value", diff.alias("diff"), status.alias("status"))
+
+
+def feature_job_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch health of the feature job, from its own outputs.
+
+    Runs the job over the stored logs and reports, for each batch: input rows
+    and trigger time (from the query's progress reports), messages
+    quarantined, late (event, window) drops per branch, windows emitted per
+    branch, and the watermark after the batch. These are the exact figures a
+    health view would otherwise sample from operator metrics.
+    """
+    use_utc(spark)
+    out = run_folder(spark, "feature_job_batch_metrics")
+    job = jobs.FeatureStreamJob(out, affinity=False)
+    query = job.start(spark, table_path(tables_dir, "event_messages"), None,
+                      checkpoint=f"{out}/_checkpoint")
+    progress = [
+        (int(p["batchId"]), int(p["numInputRows"]), int(p["durationMs"].get("triggerExecution", 0)))
+        for p in query.recentProgress
+    ]
+    runs = spark.createDataFrame(progress, "batch_id int, input_rows bigint, trigger_ms bigint")
+    bt = BatchTables(spark, out)
+
+    def per_batch(table: str, name: str, where=None) -> DataFrame:
+        rows = bt.read_all(table)
+        if rows is None:
+            return spark.createDataFrame([], f"batch_id int, {name} bigint")
+        if where is not None:
+            rows = rows.filter(where)
+        return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+
+    closed = F.col("closed").cast("string") == "true"
+    parts = [
+        per_batch("quarantine", "rejected"),
+        per_batch("late_events", "late_user_drops", F.col("branch") == "user_hour"),
+        per_batch("late_events", "late_content_drops", F.col("branch") == "content_15m"),
+        per_batch("user_windows", "user_windows_emitted", closed),
+        per_batch("content_windows", "content_windows_emitted", closed),
+    ]
+    meta = bt.read_all("meta")
+    watermark = (spark.createDataFrame([], "batch_id int, watermark timestamp") if meta is None
+                 else meta.select("batch_id", F.timestamp_micros(
+                     F.col("max_event_us") - F.lit(job.delay_seconds * 1_000_000)).alias("watermark")))
+    result = runs
+    for part in parts:
+        result = result.join(part, "batch_id", "left")
+    counts = ["rejected", "late_user_drops", "late_content_drops", "user_windows_emitted",
+              "content_windows_emitted"]
+    return result.join(watermark, "batch_id", "left").select(
+        "batch_id", "input_rows",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        "watermark", "trigger_ms",
+    ).filter(F.col("input_rows") > 0)

@@ -146,3 +146,19 @@ def test_sql_views_give_the_dataframe_affinity(spark, data_dir):
     by_sql = enrichment.category_affinity_sql(spark, tables_dir)
     by_df = enrichment.category_affinity(spark, tables_dir)
     assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_df.collect()), key=repr)
+
+
+def test_batch_metrics_add_up_to_the_job_output(spark, data_dir):
+    from kestrel.plans import streams
+
+    tables_dir = os.path.join(data_dir, "odd")
+    metrics = streams.feature_job_batch_metrics(spark, tables_dir).collect()
+    assert metrics and all(r["input_rows"] > 0 for r in metrics)
+    total = {k: sum(r[k] for r in metrics) for k in ("input_rows", "rejected", "late_user_drops",
+                                                     "user_windows_emitted")}
+    events = spark.read.schema(EVENT_MESSAGES).parquet(os.path.join(tables_dir, "event_messages.parquet"))
+    assert total["input_rows"] == events.count()
+    assert total["rejected"] == ingest.rejected_messages(ingest.classify_messages(events)).count()
+    assert total["user_windows_emitted"] == streams.stream_user_tumbling(spark, tables_dir).count()
+    assert total["late_user_drops"] == late_plans.stream_late_drop(spark, tables_dir).filter(
+        "branch = 'user_hour'").count()
