@@ -24,3 +24,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def kafka_write_options(bootstrap_servers: str, topic: str) -> dict:
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+
+
+def write_records_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send key/value records to a Kafka topic (connector needed on the classpath).
+
+    Keys are set on every record, so a compacted topic keeps the newest value
+    per key.
+    """
+    records.select("key", "value").write.format("kafka").options(
+        **kafka_write_options(bootstrap_servers, topic)
+    ).save()
