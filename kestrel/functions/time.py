@@ -27,13 +27,6 @@ def bucket_start(ts: Column, width_seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
-def epoch_bucket(ts: Column, width_seconds: int) -> Column:
-    """Index of the epoch-aligned bucket holding ``ts`` (floor division)."""
-    micros = F.unix_micros(ts)
-    width = int(width_seconds) * 1_000_000
-    return ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast(T.LongType())
-
-
 def format_iso_micros(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffffZ`` in UTC."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

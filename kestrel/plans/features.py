@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.time import format_time_of_day
 from kestrel.operators import features as feat
 from kestrel.operators.enrich import category_affinity as affinity_counts
-from kestrel.operators.ingest import BAD_TIMESTAMP, EVENT_FIELDS
+from kestrel.operators.ingest import EVENT_FIELDS
 from kestrel.functions.json_fields import is_json_object, iso_utc_instant, parse_json_fields
 from kestrel.functions.numeric import ratio_text
 from kestrel.plans.common import clock, updates, valid_events, valid_events_with

@@ -83,15 +83,6 @@ class BatchTables:
                 return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def read_all_parts(self, table: str, batch_id: int | None, schema: T.StructType) -> DataFrame:
-        """Every row of one batch of a split table, without the flag."""
-        if batch_id is not None:
-            path = self.folder(table, batch_id)
-            if path_exists(self.spark, path):
-                return self.spark.read.option("basePath", path).parquet(path).select(
-                    *schema.fieldNames())
-        return self.spark.createDataFrame([], schema)
-
     def read_all(self, table: str) -> DataFrame | None:
         """Rows of every batch, with the ``batch_id`` column."""
         path = self.folder(table)

@@ -8,7 +8,6 @@ import os
 
 import duckdb
 import pandas as pd
-from pyspark.sql import types as T
 
 from kestrel.schemas import TABLE_SCHEMAS
 
