@@ -135,3 +135,21 @@ def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch):
     got = sjobs.read_snapshot(spark, out, CONTENT_UPDATES).select(*latest_metadata(spark, tables_dir).columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, latest_metadata(spark, tables_dir).collect()), key=repr)
+
+
+def test_feature_vectors_hold_every_named_latest_value(spark, odd):
+    latest = feature_log.latest_features(spark, odd).collect()
+    want = {}
+    for r in latest:
+        if r["feature_name"] is not None:
+            want.setdefault(r["entity_id"], {})[r["feature_name"]] = r["feature_value"]
+    got = {r["entity_id"]: (dict(r["features"]), r["n_features"])
+           for r in feature_log.entity_feature_vector(spark, odd).collect()}
+    assert got == {e: (m, len(m)) for e, m in want.items()}
+
+
+def test_history_defaults_to_the_busiest_entity(spark, odd):
+    records = tables.feature_records(spark, odd)
+    busiest = feature_log.busiest_entity(records)
+    history = feature_log.entity_feature_history(spark, odd)
+    assert history.count() == records.filter(F.col("entity_id") == busiest).count() > 0
