@@ -276,8 +276,7 @@ class FeatureStreamJob:
                 spark, updates_source, max_files_per_trigger=self.max_files_per_trigger
             ).select(
                 F.lit("meta").alias("kind"),
-                *[F.col(c).alias("m_" + c) if c == "arrival_ts" else F.col(c)
-                  for c in CONTENT_UPDATES.fieldNames()],
+                *[F.col(c).alias("m_" + c) for c in CONTENT_UPDATES.fieldNames()],
             )
             source = events.unionByName(updates, allowMissingColumns=True)
         writer = source.writeStream.foreachBatch(self.process).option(
@@ -323,12 +322,14 @@ class FeatureStreamJob:
         prev = tables.last_committed(batch_id)
         carried = tables.carried_max(prev)
 
-        messages = spread(
-            batch.filter(F.col("kind") == "event").select(*EVENT_MESSAGES.fieldNames()), "log_offset"
-        )
-        classified = ingest.classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
-        tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
-        valid = ingest.valid_events(classified)
+        # A micro-batch is an opaque scan: every action on it reads the sources
+        # again. Classify the whole batch (metadata rows pass through) and keep
+        # that, so events and metadata both come from one read.
+        classified = ingest.classify_messages(spread(batch, "log_offset")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        event_rows = classified.filter(F.col("kind") == "event")
+        tables.write("quarantine", ingest.rejected_messages(event_rows), batch_id)
+        valid = ingest.valid_events(event_rows)
 
         batch_max = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]
         maxima = [m for m in (carried, batch_max) if m is not None]
@@ -348,7 +349,11 @@ class FeatureStreamJob:
             if self.content_windows:
                 parts.append(self._content_branch(tables, marked, prev, batch_id, closing))
         if self.affinity:
-            meta = batch.filter(F.col("kind") == "meta") if "m_arrival_ts" in batch.columns else None
+            meta = (
+                classified.filter(F.col("kind") == "meta").select(
+                    *[F.col("m_" + c).alias(c) for c in CONTENT_UPDATES.fieldNames()])
+                if "m_arrival_ts" in batch.columns else None
+            )
             self._affinity_deltas(tables, valid, meta, prev, batch_id)
 
         if parts:
