@@ -35,7 +35,7 @@ def land_files(spark, folder, batches, start_offset=0):
     return offset
 
 
-def test_reference_late_example_drops_the_late_click(spark, scratch):
+def test_click_arriving_after_a_later_hour_is_dropped(spark, scratch):
     src = os.path.join(scratch, "events")
     land_files(spark, src, [
         [payload("user_123", "view", "2023-10-27T10:05:00Z"),
