@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 _META = T.StructType([
     T.StructField("max_event_us", T.LongType()),
+    T.StructField("pairs_base", T.IntegerType()),
 ])
 
 
@@ -98,12 +99,17 @@ class BatchTables:
         row = meta.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def carried_max(self, batch_id: int | None):
+    def carried(self, batch_id: int | None) -> tuple[int | None, int | None]:
+        """(greatest event time so far, newest compacted batch) after ``batch_id``."""
         if batch_id is None:
-            return None
+            return None, None
         row = self.read("meta", batch_id, _META).first()
-        return None if row is None else row["max_event_us"]
+        return (None, None) if row is None else (row["max_event_us"], row["pairs_base"])
+
+    def carried_max(self, batch_id: int | None):
+        return self.carried(batch_id)[0]
 
-    def commit(self, batch_id: int, max_event_us) -> None:
-        meta = self.spark.createDataFrame([(max_event_us,)], _META)
+    def commit(self, batch_id: int, max_event_us, pairs_base: int | None = None) -> None:
+        """Mark a batch complete; written last, so state is read only from whole batches."""
+        meta = self.spark.createDataFrame([(max_event_us, pairs_base)], _META)
         self.write("meta", meta.coalesce(1), batch_id)

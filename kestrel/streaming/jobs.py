@@ -261,6 +261,7 @@ class FeatureStreamJob:
     affinity: bool = True
     max_files_per_trigger: int | None = None
     pair_buckets: int = 64
+    compact_every: int = 100
     affinity_query: StreamingQuery | None = None
 
     def start(self, spark: SparkSession, events_source: str, updates_source: str | None,
@@ -320,7 +321,7 @@ class FeatureStreamJob:
         use_utc(spark)
         tables = BatchTables(spark, self.out_dir)
         prev = tables.last_committed(batch_id)
-        carried = tables.carried_max(prev)
+        carried, pairs_base = tables.carried(prev)
 
         # A micro-batch is an opaque scan: every action on it reads the sources
         # again. Classify the whole batch (metadata rows pass through) and keep
@@ -354,11 +355,11 @@ class FeatureStreamJob:
                     *[F.col("m_" + c).alias(c) for c in CONTENT_UPDATES.fieldNames()])
                 if "m_arrival_ts" in batch.columns else None
             )
-            self._affinity_deltas(tables, valid, meta, prev, batch_id)
+            pairs_base = self._affinity_deltas(tables, valid, meta, prev, batch_id, pairs_base)
 
         if parts:
             tables.write("features", _feature_log_rows(feat.union_features(*parts)), batch_id)
-        tables.commit(batch_id, new_max)
+        tables.commit(batch_id, new_max, pairs_base)
         classified.unpersist()
         if marked is not None:
             marked.unpersist()
@@ -408,7 +409,7 @@ class FeatureStreamJob:
                                closing, batch_id, CONTENT_WINDOW_SCHEMA)
         return feat.content_feature_rows(closed)
 
-    def _affinity_deltas(self, tables, valid, meta, prev, batch_id) -> None:
+    def _affinity_deltas(self, tables, valid, meta, prev, batch_id, pairs_base):
         """Publish this batch's change of every affected (user, category) count.
 
         The change is new events x all earlier records + earlier events x new
@@ -432,7 +433,7 @@ class FeatureStreamJob:
             new_records = spark.createDataFrame([], _PAIR_RECORDS)
         old_records = tables.read("pair_records", prev, _PAIR_RECORDS)
         touched = sorted(r[0] for r in new_records.select(bucket.alias("b")).distinct().collect())
-        old_events = self._earlier_events(tables, batch_id, touched, new_records)
+        old_events = self._earlier_events(tables, batch_id, touched, new_records, pairs_base)
 
         def meet(events: DataFrame, records: DataFrame) -> DataFrame:
             return events.join(records, "content_id", "inner").select(
@@ -450,19 +451,68 @@ class FeatureStreamJob:
                      .agg(F.sum("n_records").cast("bigint").alias("n_records")), batch_id)
         tables.publish("affinity_deltas", delta, batch_id)
         new_records.unpersist()
-
-    def _earlier_events(self, tables, batch_id, buckets, new_records) -> DataFrame:
-        """Event counts per (user, content) of earlier batches, for the given buckets."""
+        since = batch_id - (-1 if pairs_base is None else pairs_base)
+        if since >= self.compact_every:
+            self._compact_pairs(tables, batch_id, pairs_base)
+            return batch_id
+        return pairs_base
+
+    def _compact_pairs(self, tables, upto: int, base: int | None) -> None:
+        """Sum the pair-count log up to ``upto`` into one snapshot, by bucket.
+
+        The snapshot plus the deltas written after it equal the whole log, so
+        reads of earlier events stay bounded however long the job runs. Deltas
+        are kept; a replayed batch rewrites the same snapshot.
+        """
+        log = tables.read_all("pair_events")
+        parts = []
+        if base is not None:
+            parts.append(self._pair_base(tables, base))
+        if log is not None:
+            lower = -1 if base is None else base
+            parts.append(log.filter((F.col("batch_id") > lower) & (F.col("batch_id") <= upto))
+                         .select("user_id", "content_id", "n_events", "bucket"))
+        if not parts:
+            return
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        summed = merged.groupBy("bucket", "user_id", "content_id").agg(
+            F.sum("n_events").cast("bigint").alias("n_events"))
+        tables.write_partitioned("pair_events_base", summed, "bucket", upto)
+
+    def _pair_base(self, tables, base: int) -> DataFrame:
+        path = tables.folder("pair_events_base", base)
+        return tables.spark.read.option("basePath", path).parquet(path).select(
+            "user_id", "content_id", "n_events", F.col("bucket").cast("int").alias("bucket"))
+
+    def _earlier_events(self, tables, batch_id, buckets, new_records, pairs_base) -> DataFrame:
+        """Event counts per (user, content) before this batch, for the given buckets.
+
+        Reads the newest compacted snapshot and the deltas written after it,
+        pruned to the buckets of contents that got new records.
+        """
         spark = new_records.sparkSession
         if not buckets:
             return spark.createDataFrame([], _PAIR_EVENTS)
+        parts = []
+        if pairs_base is not None:
+            parts.append(self._pair_base(tables, pairs_base).filter(F.col("bucket").isin(*buckets)))
         log = tables.read_all("pair_events")
-        if log is None:
+        if log is not None:
+            lower = -1 if pairs_base is None else pairs_base
+            parts.append(
+                log.filter((F.col("batch_id") > lower) & (F.col("batch_id") < batch_id)
+                           & F.col("bucket").isin(*buckets))
+                .select("user_id", "content_id", "n_events", "bucket"))
+        if not parts:
             return spark.createDataFrame([], _PAIR_EVENTS)
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
         contents = broadcast_if_small(new_records.select("content_id").distinct())
         return (
-            log.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(*buckets))
-            .join(contents, "content_id", "left_semi")
+            merged.join(contents, "content_id", "left_semi")
             .groupBy("user_id", "content_id").agg(F.sum("n_events").cast("bigint").alias("n_events"))
         )
 

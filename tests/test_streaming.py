@@ -6,6 +6,7 @@ import os
 import time
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import ingest
@@ -57,7 +58,8 @@ def test_click_arriving_after_a_later_hour_is_dropped(spark, scratch):
     assert [r["log_offset"] for r in late] == [4]
 
 
-def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir):
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir, compact_every):
     tables_dir = os.path.join(data_dir, "sf0.001")
     events = spark.read.schema(EVENT_MESSAGES).parquet(os.path.join(tables_dir, "event_messages.parquet"))
     updates = spark.read.schema(CONTENT_UPDATES).parquet(os.path.join(tables_dir, "content_updates.parquet"))
@@ -74,7 +76,8 @@ def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir):
             cond = cond & (arrival <= hi)
         events.filter(cond).write.mode("append").parquet(ev_src)
         updates.filter(cond).write.mode("append").parquet(up_src)
-        jobs.FeatureStreamJob(out).start(spark, ev_src, up_src, checkpoint=os.path.join(out, "_checkpoint"))
+        jobs.FeatureStreamJob(out, compact_every=compact_every).start(
+            spark, ev_src, up_src, checkpoint=os.path.join(out, "_checkpoint"))
     restarted = normalize(job_result(spark, out).drop("computed_at").toPandas())
 
     whole = os.path.join(scratch, "whole")
