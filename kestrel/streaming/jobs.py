@@ -27,7 +27,7 @@ from kestrel.operators.enrich import broadcast_if_small, with_affinity_labels
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
 from kestrel.sources.tables import spread
 from kestrel.session import use_utc
-from kestrel.streaming.batches import BatchTables
+from kestrel.streaming.batches import BatchTables, make_folder
 from kestrel.streaming.sources import content_update_stream, event_message_stream, read_stream
 
 
@@ -266,20 +266,30 @@ class FeatureStreamJob:
 
     def start(self, spark: SparkSession, events_source: str, updates_source: str | None,
               checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-        use_utc(spark)
-        cols = EVENT_MESSAGES.fieldNames()
+        """Run the job over folders of event messages and metadata records."""
         events = event_message_stream(
-            spark, events_source, max_files_per_trigger=self.max_files_per_trigger
-        ).select(F.lit("event").alias("kind"), *cols)
-        source = events
+            spark, events_source, max_files_per_trigger=self.max_files_per_trigger)
+        updates = None
         if self.affinity and updates_source:
             updates = content_update_stream(
-                spark, updates_source, max_files_per_trigger=self.max_files_per_trigger
-            ).select(
+                spark, updates_source, max_files_per_trigger=self.max_files_per_trigger)
+        return self.start_streams(spark, events, updates, checkpoint, processing_time)
+
+    def start_streams(self, spark: SparkSession, events: DataFrame, updates: DataFrame | None,
+                      checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+        """Run the job over any streams with the event message and metadata columns.
+
+        For example ``sources.kafka_event_stream`` and
+        ``sources.kafka_metadata_stream`` for the two topics.
+        """
+        use_utc(spark)
+        source = events.select(F.lit("event").alias("kind"), *EVENT_MESSAGES.fieldNames())
+        if self.affinity and updates is not None:
+            tagged = updates.select(
                 F.lit("meta").alias("kind"),
                 *[F.col(c).alias("m_" + c) for c in CONTENT_UPDATES.fieldNames()],
             )
-            source = events.unionByName(updates, allowMissingColumns=True)
+            source = source.unionByName(tagged, allowMissingColumns=True)
         writer = source.writeStream.foreachBatch(self.process).option(
             "checkpointLocation", checkpoint
         )
@@ -299,6 +309,7 @@ class FeatureStreamJob:
         emitted and the totals live in the checkpointed state store.
         """
         tables = BatchTables(spark, self.out_dir)
+        make_folder(spark, tables.folder("affinity_deltas"))
         deltas = spark.readStream.schema(_AFFINITY_DELTA).parquet(tables.folder("affinity_deltas"))
         totals = deltas.groupBy("user_id", "category").agg(
             F.sum("delta").cast("bigint").alias("affinity"))
