@@ -190,7 +190,7 @@ def stream_latest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_latest_metadata")
     jobs.latest_metadata_stream(spark, table_path(tables_dir, "content_updates"), out,
                                 f"{out}/_checkpoint")
-    return jobs.read_snapshot(spark, out, CONTENT_UPDATES).select(*METADATA_COLUMNS)
+    return jobs.read_snapshot(spark, out, CONTENT_UPDATES, ["content_id"]).select(*METADATA_COLUMNS)
 
 
 def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -199,7 +199,7 @@ def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> Da
     out = run_folder(spark, "feature_dashboard_feed")
     jobs.latest_feature_stream(spark, table_path(tables_dir, "feature_records"), out,
                                f"{out}/_checkpoint")
-    latest = jobs.read_snapshot(spark, out, jobs.LATEST_FEATURE_SCHEMA)
+    latest = jobs.read_snapshot(spark, out, jobs.LATEST_FEATURE_SCHEMA, ["entity_id", "feature_name"])
     return latest.select(
         "entity_id", "feature_name", "record_offset", "feature_value", "computed_at",
         freshness_ms(F.col("computed_at"), clock(now)).alias("freshness_ms"),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 _META = T.StructType([
     T.StructField("max_event_us", T.LongType()),
-    T.StructField("pairs_base", T.IntegerType()),
+    T.StructField("compacted", T.IntegerType()),
 ])
 
 
@@ -107,16 +107,16 @@ class BatchTables:
         return None if row is None or row[0] is None else int(row[0])
 
     def carried(self, batch_id: int | None) -> tuple[int | None, int | None]:
-        """(greatest event time so far, newest compacted batch) after ``batch_id``."""
+        """(greatest event time so far, newest compacted batch) as of ``batch_id``."""
         if batch_id is None:
             return None, None
         row = self.read("meta", batch_id, _META).first()
-        return (None, None) if row is None else (row["max_event_us"], row["pairs_base"])
+        return (None, None) if row is None else (row["max_event_us"], row["compacted"])
 
     def carried_max(self, batch_id: int | None):
         return self.carried(batch_id)[0]
 
-    def commit(self, batch_id: int, max_event_us, pairs_base: int | None = None) -> None:
+    def commit(self, batch_id: int, max_event_us, compacted: int | None = None) -> None:
         """Mark a batch complete; written last, so state is read only from whole batches."""
-        meta = self.spark.createDataFrame([(max_event_us, pairs_base)], _META)
+        meta = self.spark.createDataFrame([(max_event_us, compacted)], _META)
         self.write("meta", meta.coalesce(1), batch_id)

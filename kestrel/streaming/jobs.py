@@ -92,22 +92,51 @@ def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkp
 # Latest-value tables (compaction)
 
 
+# Batches between two compactions of a latest-value table.
+COMPACT_EVERY = 100
+
+
 def upsert_latest(spark: SparkSession, tables: BatchTables, changed: DataFrame, keys: list[str],
-                  batch_id: int, schema: T.StructType) -> None:
-    """Replace the rows of ``changed`` keys in the snapshot (null-safe keys)."""
+                  batch_id: int, schema: T.StructType, compact_every: int = COMPACT_EVERY) -> None:
+    """Record the new rows of changed keys; compact them into a snapshot now and then.
+
+    ``changed`` holds the current row of every key that changed in this batch
+    (from a streaming aggregate in update mode). Each batch appends only
+    those rows; every ``compact_every`` batches the newest row per key is
+    written as a snapshot, so a read takes the snapshot plus the changes
+    after it, never the whole history.
+    """
     prev = tables.last_committed(batch_id)
-    snapshot = tables.read("snapshot", prev, schema)
-    cond = None
-    for k in keys:
-        c = snapshot[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    kept = snapshot.join(changed, cond, "left_anti")
-    tables.write("snapshot", kept.unionByName(changed.select(*schema.fieldNames())), batch_id)
-    tables.commit(batch_id, None)
+    _, compacted = tables.carried(prev)
+    tables.write("changes", changed.select(*schema.fieldNames()), batch_id)
+    if batch_id - (-1 if compacted is None else compacted) >= compact_every:
+        current = _latest_rows(spark, tables, keys, schema, compacted, batch_id)
+        tables.write("snapshot", current, batch_id)
+        compacted = batch_id
+    tables.commit(batch_id, None, compacted)
+
+
+def _latest_rows(spark: SparkSession, tables: BatchTables, keys: list[str], schema: T.StructType,
+                 compacted: int | None, upto: int) -> DataFrame:
+    """Newest row per key from the snapshot of ``compacted`` and later changes."""
+    lower = -1 if compacted is None else compacted
+    base = tables.read("snapshot", compacted, schema).withColumn("_v", F.lit(lower))
+    changes = tables.read_all("changes")
+    if changes is not None:
+        later = changes.filter((F.col("batch_id") > lower) & (F.col("batch_id") <= upto))
+        base = base.unionByName(later.select(*schema.fieldNames(), F.col("batch_id").alias("_v")))
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    return (
+        base.groupBy(*keys)
+        .agg(F.max_by(F.struct(*rest), F.col("_v")).alias("_r"))
+        .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+        .select(*schema.fieldNames())
+    )
 
 
 def latest_metadata_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           processing_time: str | None = None) -> StreamingQuery:
+                           processing_time: str | None = None,
+                           compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the newest record per content id from the metadata stream.
 
     The newest record per key is a streaming ``max_by`` aggregate kept in
@@ -127,7 +156,8 @@ def latest_metadata_stream(spark: SparkSession, source: str, out_dir: str, check
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, tables, batch, ["content_id"], batch_id, CONTENT_UPDATES)
+        upsert_latest(batch.sparkSession, tables, batch, ["content_id"], batch_id, CONTENT_UPDATES,
+                      compact_every)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(process).option(
         "checkpointLocation", checkpoint
@@ -145,7 +175,8 @@ LATEST_FEATURE_SCHEMA = T.StructType([
 
 
 def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the latest value per (entity, feature) from the feature log stream."""
     use_utc(spark)
     tables = BatchTables(spark, out_dir)
@@ -161,7 +192,7 @@ def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch.sparkSession, tables, batch, ["entity_id", "feature_name"], batch_id,
-                      LATEST_FEATURE_SCHEMA)
+                      LATEST_FEATURE_SCHEMA, compact_every)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(process).option(
         "checkpointLocation", checkpoint
@@ -169,10 +200,15 @@ def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkp
     return _run(writer, processing_time)
 
 
-def read_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+def read_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType,
+                  keys: list[str]) -> DataFrame:
+    """The current latest-value table written by an upsert stream."""
     tables = BatchTables(spark, out_dir)
     last = tables.last_committed(1 << 62)
-    return tables.read("snapshot", last, schema)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    _, compacted = tables.carried(last)
+    return _latest_rows(spark, tables, keys, schema, compacted, last)
 
 
 # --------------------------------------------------------------------------
@@ -332,7 +368,7 @@ class FeatureStreamJob:
         use_utc(spark)
         tables = BatchTables(spark, self.out_dir)
         prev = tables.last_committed(batch_id)
-        carried, pairs_base = tables.carried(prev)
+        carried, compacted = tables.carried(prev)
 
         # A micro-batch is an opaque scan: every action on it reads the sources
         # again. Classify the whole batch (metadata rows pass through) and keep
@@ -366,11 +402,11 @@ class FeatureStreamJob:
                     *[F.col("m_" + c).alias(c) for c in CONTENT_UPDATES.fieldNames()])
                 if "m_arrival_ts" in batch.columns else None
             )
-            pairs_base = self._affinity_deltas(tables, valid, meta, prev, batch_id, pairs_base)
+            compacted = self._affinity_deltas(tables, valid, meta, prev, batch_id, compacted)
 
         if parts:
             tables.write("features", _feature_log_rows(feat.union_features(*parts)), batch_id)
-        tables.commit(batch_id, new_max, pairs_base)
+        tables.commit(batch_id, new_max, compacted)
         classified.unpersist()
         if marked is not None:
             marked.unpersist()
@@ -420,7 +456,7 @@ class FeatureStreamJob:
                                closing, batch_id, CONTENT_WINDOW_SCHEMA)
         return feat.content_feature_rows(closed)
 
-    def _affinity_deltas(self, tables, valid, meta, prev, batch_id, pairs_base):
+    def _affinity_deltas(self, tables, valid, meta, prev, batch_id, compacted):
         """Publish this batch's change of every affected (user, category) count.
 
         The change is new events x all earlier records + earlier events x new
@@ -444,7 +480,7 @@ class FeatureStreamJob:
             new_records = spark.createDataFrame([], _PAIR_RECORDS)
         old_records = tables.read("pair_records", prev, _PAIR_RECORDS)
         touched = sorted(r[0] for r in new_records.select(bucket.alias("b")).distinct().collect())
-        old_events = self._earlier_events(tables, batch_id, touched, new_records, pairs_base)
+        old_events = self._earlier_events(tables, batch_id, touched, new_records, compacted)
 
         def meet(events: DataFrame, records: DataFrame) -> DataFrame:
             return events.join(records, "content_id", "inner").select(
@@ -462,11 +498,11 @@ class FeatureStreamJob:
                      .agg(F.sum("n_records").cast("bigint").alias("n_records")), batch_id)
         tables.publish("affinity_deltas", delta, batch_id)
         new_records.unpersist()
-        since = batch_id - (-1 if pairs_base is None else pairs_base)
+        since = batch_id - (-1 if compacted is None else compacted)
         if since >= self.compact_every:
-            self._compact_pairs(tables, batch_id, pairs_base)
+            self._compact_pairs(tables, batch_id, compacted)
             return batch_id
-        return pairs_base
+        return compacted
 
     def _compact_pairs(self, tables, upto: int, base: int | None) -> None:
         """Sum the pair-count log up to ``upto`` into one snapshot, by bucket.
@@ -497,7 +533,7 @@ class FeatureStreamJob:
         return tables.spark.read.option("basePath", path).parquet(path).select(
             "user_id", "content_id", "n_events", F.col("bucket").cast("int").alias("bucket"))
 
-    def _earlier_events(self, tables, batch_id, buckets, new_records, pairs_base) -> DataFrame:
+    def _earlier_events(self, tables, batch_id, buckets, new_records, compacted) -> DataFrame:
         """Event counts per (user, content) before this batch, for the given buckets.
 
         Reads the newest compacted snapshot and the deltas written after it,
@@ -507,11 +543,11 @@ class FeatureStreamJob:
         if not buckets:
             return spark.createDataFrame([], _PAIR_EVENTS)
         parts = []
-        if pairs_base is not None:
-            parts.append(self._pair_base(tables, pairs_base).filter(F.col("bucket").isin(*buckets)))
+        if compacted is not None:
+            parts.append(self._pair_base(tables, compacted).filter(F.col("bucket").isin(*buckets)))
         log = tables.read_all("pair_events")
         if log is not None:
-            lower = -1 if pairs_base is None else pairs_base
+            lower = -1 if compacted is None else compacted
             parts.append(
                 log.filter((F.col("batch_id") > lower) & (F.col("batch_id") < batch_id)
                            & F.col("bucket").isin(*buckets))

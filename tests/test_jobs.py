@@ -119,7 +119,8 @@ def test_skew_report_marks_late_data_differences(spark, odd):
     assert skew.filter("status IN ('batch_only', 'stream_only') AND diff IS NOT NULL").count() == 0
 
 
-def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch):
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch, compact_every):
     from kestrel.plans.enrichment import latest_metadata
     from kestrel.schemas import CONTENT_UPDATES
     from kestrel.streaming import jobs as sjobs
@@ -129,10 +130,11 @@ def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     ck = os.path.join(out, "_checkpoint")
     updates.filter(F.col("update_offset") % 2 == 0).write.parquet(src, mode="append")
-    sjobs.latest_metadata_stream(spark, src, out, ck)
+    sjobs.latest_metadata_stream(spark, src, out, ck, compact_every=compact_every)
     updates.filter(F.col("update_offset") % 2 == 1).write.parquet(src, mode="append")
-    sjobs.latest_metadata_stream(spark, src, out, ck)
-    got = sjobs.read_snapshot(spark, out, CONTENT_UPDATES).select(*latest_metadata(spark, tables_dir).columns)
+    sjobs.latest_metadata_stream(spark, src, out, ck, compact_every=compact_every)
+    got = sjobs.read_snapshot(spark, out, CONTENT_UPDATES, ["content_id"]).select(
+        *latest_metadata(spark, tables_dir).columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, latest_metadata(spark, tables_dir).collect()), key=repr)
 
