@@ -106,6 +106,18 @@ class BatchTables:
         row = meta.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()
         return None if row is None or row[0] is None else int(row[0])
 
+    def previous(self, before: int) -> tuple[int | None, int | None, int | None]:
+        """(batch id, greatest event time, newest compacted batch) of the newest
+        committed batch below ``before``, in one read of the commit table."""
+        meta = self.read_all("meta")
+        if meta is None:
+            return None, None, None
+        row = (meta.filter(F.col("batch_id") < before)
+               .orderBy(F.col("batch_id").desc()).limit(1).first())
+        if row is None:
+            return None, None, None
+        return int(row["batch_id"]), row["max_event_us"], row["compacted"]
+
     def carried(self, batch_id: int | None) -> tuple[int | None, int | None]:
         """(greatest event time so far, newest compacted batch) as of ``batch_id``."""
         if batch_id is None:

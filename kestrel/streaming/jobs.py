@@ -106,8 +106,7 @@ def upsert_latest(spark: SparkSession, tables: BatchTables, changed: DataFrame,
     written as a snapshot, so a read takes the snapshot plus the changes
     after it, never the whole history.
     """
-    prev = tables.last_committed(batch_id)
-    _, compacted = tables.carried(prev)
+    _, _, compacted = tables.previous(batch_id)
     tables.write("changes", changed.select(*schema.fieldNames()), batch_id)
     if batch_id - (-1 if compacted is None else compacted) >= compact_every:
         current = _latest_rows(spark, tables, keys, schema, compacted, batch_id)
@@ -367,8 +366,7 @@ class FeatureStreamJob:
         spark = batch.sparkSession
         use_utc(spark)
         tables = BatchTables(spark, self.out_dir)
-        prev = tables.last_committed(batch_id)
-        carried, compacted = tables.carried(prev)
+        prev, carried, compacted = tables.previous(batch_id)
 
         # A micro-batch is an opaque scan: every action on it reads the sources
         # again. Classify the whole batch (metadata rows pass through) and keep
