@@ -165,3 +165,32 @@ def test_batch_metrics_add_up_to_the_job_output(spark, data_dir):
     assert total["user_windows_emitted"] == streams.stream_user_tumbling(spark, tables_dir).count()
     assert total["late_user_drops"] == late_plans.stream_late_drop(spark, tables_dir).filter(
         "branch = 'user_hour'").count()
+
+
+def test_replaying_a_batch_changes_nothing(spark, data_dir, scratch):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    messages = spark.read.schema(EVENT_MESSAGES).parquet(
+        os.path.join(tables_dir, "event_messages.parquet"))
+    updates = spark.read.schema(CONTENT_UPDATES).parquet(
+        os.path.join(tables_dir, "content_updates.parquet"))
+    batch = messages.select(F.lit("event").alias("kind"), *EVENT_MESSAGES.fieldNames()).unionByName(
+        updates.select(F.lit("meta").alias("kind"),
+                       *[F.col(c).alias("m_" + c) for c in CONTENT_UPDATES.fieldNames()]),
+        allowMissingColumns=True)
+    first, second = batch.filter("log_offset < 1500 OR m_update_offset < 6"), batch.filter(
+        "log_offset >= 1500 OR m_update_offset >= 6")
+
+    def run(out, replay):
+        job = jobs.FeatureStreamJob(out)
+        job.process(first, 0)
+        if replay:
+            job.process(first, 0)  # the same batch again, as after a failure
+        job.process(second, 1)
+        if replay:
+            job.process(second, 1)
+        tables = BatchTables(spark, out)
+        return {name: sorted(map(tuple, tables.read_all(name).drop("computed_at", "value").collect()),
+                             key=repr)
+                for name in ("features", "quarantine", "late_events", "user_windows", "pair_events")}
+
+    assert run(os.path.join(scratch, "once"), False) == run(os.path.join(scratch, "twice"), True)
