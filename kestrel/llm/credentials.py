@@ -12,11 +12,11 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import SPAN, match_spans, ordered
-from kestrel.llm.tables import let, stored, text_key
+from kestrel.llm.spans import SPAN, literal, match_spans, ordered
+from kestrel.llm.tables import stored, text_key
 
 BASE_KINDS = ["assign", "access", "hex"]
 WEAK_KINDS = ["account", "endpoint", "random"]
@@ -36,23 +36,20 @@ VALUE = r"""[:=] *["']?[A-Za-z0-9+/_.=@-]"""
 RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 
-def _looks_random(match: Column) -> Column:
-    return match.rlike("[0-9].*[0-9]") & match.rlike("[a-z]") & match.rlike("[A-Z]")
+LOOKS_RANDOM = "m RLIKE '[0-9].*[0-9]' AND m RLIKE '[a-z]' AND m RLIKE '[A-Z]'"
+LONG_ENOUGH = f"length(regexp_extract(m, {literal(ASSIGNED)}, 1)) >= 6"
+HAS_VALUE = f"text RLIKE {literal(VALUE)}"
 
-
-def base_spans(text: Column) -> Column:
-    """Secrets that count alone, by start and kind."""
-    return ordered(F.concat(
-        match_spans(text, "assign", ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGNED, 1)) >= 6,
-                    sign=text.rlike(VALUE)),
-        match_spans(text, "access", ACCESS, sign=text.contains("AKIA")), match_spans(text, "hex", HEX)), BASE_KINDS)
-
-
-def weak_spans(text: Column) -> Column:
-    """Parts that count only together with another part."""
-    return F.concat(match_spans(text, "account", ACCOUNT, sign=text.rlike(VALUE)),
-                    match_spans(text, "endpoint", ENDPOINT, sign=text.contains("://")),
-                    match_spans(text, "random", RANDOM, _looks_random))
+#: Secrets in ``text`` that count alone, by start and kind.
+STRONG = ordered(f"""concat(
+    {match_spans("text", "assign", ASSIGN, LONG_ENOUGH, sign=HAS_VALUE)},
+    {match_spans("text", "access", ACCESS, sign="contains(text, 'AKIA')")},
+    {match_spans("text", "hex", HEX)})""", BASE_KINDS)
+#: Parts that count only together with another part.
+WEAK = f"""concat(
+    {match_spans("text", "account", ACCOUNT, sign=HAS_VALUE)},
+    {match_spans("text", "endpoint", ENDPOINT, sign="contains(text, '://')")},
+    {match_spans("text", "random", RANDOM, LOOKS_RANDOM)})"""
 
 
 def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
@@ -83,14 +80,12 @@ def find_secrets(documents: DataFrame, scope: int = 300) -> DataFrame:
     ``spans`` adds weak parts with a complementary part starting within ``scope``
     characters.
     """
-    text = F.coalesce("text", F.lit(""))
-    scanned = stored(
-        documents.select("doc_id", let(text, lambda t: F.struct(
-            text_key(t).alias("key"), base_spans(t).alias("base_spans"), weak_spans(t).alias("weak"))).alias("x"))
-        .select("doc_id", "x.*"), "secret-spans")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    scanned = stored(texts.select("doc_id", text_key("text").alias("key"), F.expr(STRONG).alias("base_spans"),
+                                  F.expr(WEAK).alias("weak")), "secret-spans")
     parts = (scanned.where(F.size("weak") > 0).dropDuplicates(["key"])
              .select("key", F.explode(F.concat("base_spans", "weak")).alias("at")))
     added = linked_parts(parts, scope).groupBy("key").agg(F.collect_list("at").alias("added"))
-    every = F.concat("base_spans", F.coalesce("added", F.array().cast(SPAN)))
+    every = f"concat(base_spans, coalesce(added, cast(array() AS {SPAN})))"
     return (scanned.drop("weak").join(added, "key", "left")
-            .select("doc_id", "key", "base_spans", ordered(every, KINDS).alias("spans")))
+            .select("doc_id", "key", "base_spans", F.expr(ordered(every, KINDS)).alias("spans")))

@@ -14,11 +14,11 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import SPAN, match_spans, ordered
-from kestrel.llm.tables import let, stored, text_key
+from kestrel.llm.spans import SPAN, let, literal, match_spans, ordered
+from kestrel.llm.tables import stored, text_key
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 GENERALISE, REMOVE = "term", "term-removed"
@@ -39,41 +39,28 @@ MIN_WORD = 4
 NEARBY_WORD = rf"(?<![^\s\"'(])[{WORD_CHARS}]{{{MIN_WORD},}}(?=[.,;:!?)\"']{{0,3}}(?:\s|$))"
 
 
-def _digits(match: Column) -> Column:
-    return F.regexp_replace(match, "[^0-9]", "")
+DIGITS = "regexp_replace(m, '[^0-9]', '')"
+#: The Luhn check: from the right, every second digit doubled and its digits added.
+LUHN = """aggregate(transform(filter(split(reverse(digits), ''), c -> c != ''),
+    (c, i) -> int(c) * (1 + i % 2) div 10 + int(c) * (1 + i % 2) % 10), 0L, (a, x) -> a + x) % 10 = 0"""
+IS_IP = f"m RLIKE '^{IP_PART}([.]{IP_PART}){{3}}$'"
+IS_CARD = let("digits", DIGITS, f"CASE WHEN length(digits) BETWEEN 12 AND 19 THEN {LUHN} ELSE false END")
+IS_PHONE = f"length({DIGITS}) BETWEEN 9 AND 15"
 
+#: Direct identifiers in ``text``, by start and kind.
+IDENTIFIERS = ordered(f"""concat(
+    {match_spans("text", "email", EMAIL, sign="contains(text, '@')")},
+    {match_spans("text", "ip", IP, IS_IP, sign="text RLIKE '[0-9][.][0-9]'")},
+    {match_spans("text", "card", CARD, IS_CARD)},
+    {match_spans("text", "phone", PHONE, IS_PHONE, sign="contains(text, '+')")})""", BASE_KINDS)
 
-def _passes_luhn(digits: Column) -> Column:
-    each = F.filter(F.split(F.reverse(digits), ""), lambda c: c != "")
-    value = lambda c, i: F.when(i % 2 == 0, c.cast("int")).otherwise(
-        (c.cast("int") * 2 / 10).cast("int") + c.cast("int") * 2 % 10)
-    return F.aggregate(F.transform(each, value), F.lit(0), lambda a, x: a + x) % 10 == 0
 
-
-def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda d: F.when(F.length(d).between(12, 19), _passes_luhn(d)).otherwise(False))
-
-
-def identifier_spans(text: Column) -> Column:
-    """Direct identifiers in ``text``, by start and kind."""
-    return ordered(F.concat(
-        match_spans(text, "email", EMAIL, sign=text.contains("@")),
-        match_spans(text, "ip", IP, lambda m: m.rlike(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$"),
-                    sign=text.rlike(r"[0-9]\.[0-9]")),
-        match_spans(text, "card", CARD, _is_card),
-        match_spans(text, "phone", PHONE, lambda m: F.length(_digits(m)).between(9, 15),
-                    sign=text.contains("+"))), BASE_KINDS)
-
-
-def _sides(text: Column, spans: Column, reach: int) -> Column:
-    """The text on either side of each span, up to ``reach`` characters."""
-    def side(x: Column, start: Column, end: Column) -> Column:
-        return F.struct(x["kind"].alias("kind"), x["match"].alias("match"), start.alias("start"),
-                        F.substr(text, (start + 1).cast("int"), (end - start).cast("int")).alias("text"))
-
-    zero = F.lit(0).cast("bigint")
-    return F.flatten(F.transform(spans, lambda x: F.array(
-        side(x, F.greatest(x["start"] - reach, zero), x["start"]), side(x, x["end"], x["end"] + reach))))
+def _sides(reach: int) -> str:
+    """The text on either side of each of ``spans``, up to ``reach`` characters."""
+    side = lambda start, length: (f"named_struct('match', s.match, 'start', {start}, "
+                                  f"'text', substr(text, int({start}) + 1, int({length})))")
+    before = side(f"greatest(s.start - {reach}, 0L)", f"least(s.start, {reach})")
+    return f"flatten(transform(spans, s -> array({before}, {side('s.end', reach)})))"
 
 
 def document_frequencies(documents: DataFrame, words: DataFrame) -> DataFrame:
@@ -116,15 +103,13 @@ def find_private_spans(documents: DataFrame, reach: int = 80, min_contexts: int
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     scanned = stored(
-        texts.select("doc_id", text_key(F.col("text")).alias("key"),
-                     let(identifier_spans(F.col("text")), lambda s: F.struct(
-                         s.alias("spans"), _sides(F.col("text"), s, reach).alias("sides"))).alias("found"))
-        .select("doc_id", "key", F.col("found.spans").alias("base_spans"), F.col("found.sides").alias("sides")),
-        "private-spans")
+        texts.select("doc_id", text_key("text").alias("key"), F.expr(let(
+            "spans", IDENTIFIERS, f"struct(spans AS base_spans, {_sides(reach)} AS sides)")).alias("found"))
+        .select("doc_id", "key", "found.*"), "private-spans")
     nearby = (scanned.where(F.size("sides") > 0).select("key", "sides").dropDuplicates(["key"])
               .select("key", F.explode("sides").alias("side"))
               .select("key", "side.match", F.xxhash64("side.text").alias("context"), "side.start",
-                      F.explode(match_spans(F.col("side.text"), "word", NEARBY_WORD)).alias("at"))
+                      F.explode(F.expr(match_spans("side.text", "word", NEARBY_WORD))).alias("at"))
               .select("key", "match", "context", F.lower("at.match").alias("word"),
                       (F.col("start") + F.col("at.start")).alias("start"),
                       (F.col("start") + F.col("at.end")).alias("end"), F.col("at.match").alias("written")))
@@ -133,32 +118,26 @@ def find_private_spans(documents: DataFrame, reach: int = 80, min_contexts: int
     added = (nearby.join(telling, ["match", "word"])
              .groupBy("key").agg(F.collect_set(F.struct(
                  "start", "end", F.col("action").alias("kind"), F.col("written").alias("match"))).alias("added")))
-    every = F.concat("base_spans", F.coalesce("added", F.array().cast(SPAN)))
+    every = f"concat(base_spans, coalesce(added, cast(array() AS {SPAN})))"
     return (scanned.drop("sides").join(added, "key", "left")
-            .select("doc_id", "key", "base_spans", ordered(every, KINDS).alias("spans")))
-
-
-def sanitised(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its label; overlapping spans are covered once."""
-    label = F.create_map(*(F.lit(x) for pair in LABELS.items() for x in pair))
-    piece = lambda at, to: F.substr(text, (at + 1).cast("int"), (to - at).cast("int"))
+            .select("doc_id", "key", "base_spans", F.expr(ordered(every, KINDS)).alias("spans")))
 
-    def step(done: Column, x: Column) -> Column:
-        apart = x["start"] >= done["at"]
-        return F.struct(
-            F.when(apart, F.concat(done["text"], piece(done["at"], x["start"]), label[x["kind"]]))
-            .otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], x["end"]).alias("at"))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(
-        done["text"], piece(done["at"], F.length(text).cast("bigint"))))
+#: ``text`` with each of ``spans`` replaced by its label; overlapping spans are covered once.
+SANITISED = f"""aggregate(spans, named_struct('done', '', 'at', 0L),
+    (a, s) -> named_struct(
+        'done', CASE WHEN s.start >= a.at THEN concat(
+            a.done, substr(text, int(a.at) + 1, int(s.start - a.at)),
+            map({", ".join(f"{literal(k)}, {literal(v)}" for k, v in LABELS.items())})[s.kind]) ELSE a.done END,
+        'at', greatest(a.at, s.end)),
+    a -> concat(a.done, substr(text, int(a.at) + 1)))"""
 
 
 def sanitise(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """``documents`` with identifiers and disclosing words replaced in ``text``."""
     found = spans.where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
-    keyed = documents.select(F.struct(*documents.columns).alias("row"), text_key(F.col("text")).alias("key"))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(sanitised(F.col("row.text"), F.col("spans")))
-    return (keyed.join(found, "key", "left").withColumn("row", F.col("row").withField("text", text))
-            .select("row.*"))
+    row = F.struct(*documents.columns)
+    keyed = documents.select(row.alias("row"), "text", text_key("text").alias("key"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.expr(SANITISED))
+    return (keyed.join(found, "key", "left")
+            .select(F.col("row").withField("text", text).alias("row")).select("row.*"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import credentials, disclosure, license_rules
@@ -14,8 +14,8 @@ def _digest(found: DataFrame, kinds: list[str]) -> DataFrame:
     """Counts, a hash of the base spans and all spans as text."""
     count = lambda kind: F.size(F.filter("base_spans", lambda x: x["kind"] == kind)).cast("bigint")
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in kinds),
-                        F.sha2(joined(F.col("base_spans")), 256).alias("base_sha256"),
-                        joined(F.col("spans")).alias("spans"))
+                        F.sha2(F.expr(joined("base_spans")), 256).alias("base_sha256"),
+                        F.expr(joined("spans")).alias("spans"))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,74 +1,71 @@
-"""Positions of regular-expression matches as column expressions.
+"""Positions of regular-expression matches, as SQL expressions.
 
 Spark returns the matched texts but not where they are. ``split`` with the same
 pattern gives the texts between the matches, so the running sum of both lengths
 is the position (in code points).
+
+The functions take and return SQL text, which builds such nested expressions much
+faster than column objects; use the result with ``functions.expr``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from kestrel.llm.tables import let
-
 #: Matches per block of the two-level running sum.
 BLOCK = 128
 
 SPAN = "array<struct<start:bigint,end:bigint,kind:string,match:string>>"
 
 
-def _starts(sizes: Column) -> Column:
-    """Exclusive running sum of an int array, in blocks so that its cost stays near linear."""
-    total = lambda part: F.aggregate(part, F.lit(0).cast("bigint"), lambda a, x: a + x)
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int")),
-        lambda b: total(F.slice(sizes, b * BLOCK + 1, F.lit(BLOCK))))
-    before = lambda sums: F.transform(sums, lambda _, b: total(F.slice(sums, F.lit(1), b)))
-    return let(let(blocks, before), lambda base: F.transform(
-        sizes, lambda _, i: F.get(base, F.floor(i / BLOCK).cast("int"))
-        + total(F.slice(sizes, (F.floor(i / BLOCK) * BLOCK + 1).cast("int"), (i % BLOCK).cast("int")))))
+def literal(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is evaluated once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _starts(sizes: str) -> str:
+    """Exclusive running sum of an array, in blocks so that its cost stays near linear."""
+    total = lambda part: f"aggregate({part}, 0L, (a, x) -> a + x)"
+    blocks = (f"transform(sequence(0, int((size({sizes}) - 1) div {BLOCK})), "
+              f"b -> {total(f'slice({sizes}, b * {BLOCK} + 1, {BLOCK})')})")
+    before = let("sums", blocks, f"transform(sums, (_, b) -> {total('slice(sums, 1, b)')})")
+    inside = total(f"slice({sizes}, int(i div {BLOCK}) * {BLOCK} + 1, i % {BLOCK})")
+    return let("base", before, f"transform({sizes}, (_, i) -> get(base, int(i div {BLOCK})) + {inside})")
 
 
-def match_spans(text: Column, kind: str, pattern: str,
-                keep: Callable[[Column], Column] | None = None, sign: Column | None = None) -> Column:
+def match_spans(text: str, kind: str, pattern: str, keep: str = "true", sign: str = "true") -> str:
     """Leftmost non-overlapping matches as (start, end, kind, match), end exclusive.
 
-    ``keep`` gets the matched text; matches it refuses are dropped without a retry.
-    ``sign`` is a cheap condition that every text with a match meets. Null and empty
-    texts have no matches.
+    ``keep`` is a condition on ``m``, the matched text; matches it refuses are dropped
+    without a retry. ``sign`` is a cheap condition that every text with a match meets.
+    Null and empty texts have no matches.
     """
-    def located(found: Column) -> Column:
-        sizes = F.transform(found, lambda x: (F.length(x["gap"]) + F.length(x["match"])).cast("bigint"))
-        return let(sizes, lambda s: let(_starts(s), lambda starts: F.transform(found, lambda x, i: F.struct(
-            (F.get(starts, i) + F.length(x["gap"])).alias("start"),
-            (F.get(starts, i) + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-            F.lit(kind).alias("kind"), x["match"].alias("match")))))
-
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    found = let(matches, lambda m: F.zip_with(
-        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(m)), m,
-        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))))
-    spans = let(found, located)
-    if keep is not None:
-        spans = F.filter(spans, lambda x: keep(x["match"]))
-    present = text.rlike(pattern) if sign is None else sign & text.rlike(pattern)
-    return F.when(present, spans).otherwise(F.array().cast(SPAN))
-
-
-def joined(spans: Column) -> Column:
+    form = literal(pattern)
+    found = let("matches", f"regexp_extract_all({text}, {form}, 0)",
+                f"zip_with(slice(split({text}, {form}, -1), 1, size(matches)), matches, "
+                "(gap, m) -> struct(length(gap) AS gap, length(m) AS size, m))")
+    spans = let("found", found, let(
+        "sizes", "transform(found, f -> bigint(f.gap + f.size))", let(
+            "starts", _starts("sizes"),
+            "transform(found, (f, i) -> named_struct('start', get(starts, i) + f.gap, 'end', "
+            f"get(starts, i) + f.gap + f.size, 'kind', {literal(kind)}, 'match', f.m))")))
+    if keep != "true":
+        spans = f"filter({spans}, s -> {let('m', 's.match', keep)})"
+    return f"CASE WHEN {sign} AND {text} RLIKE {form} THEN {spans} ELSE cast(array() AS {SPAN}) END"
+
+
+def joined(spans: str) -> str:
     """``kind:start:end`` of each span, comma-joined in the array's order."""
-    return F.array_join(F.transform(spans, lambda x: F.concat_ws(
-        ":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
 
-def ordered(spans: Column, kinds: list[str]) -> Column:
+def ordered(spans: str, kinds: list[str]) -> str:
     """Spans by start, then by the kind's place in ``kinds``, then by end."""
-    rank = lambda x: F.array_position(F.array(*map(F.lit, kinds)), x["kind"])
-    keyed = F.transform(spans, lambda x: F.struct(
-        x["start"].alias("start"), rank(x).alias("rank"), x["end"].alias("end"),
-        x["kind"].alias("kind"), x["match"].alias("match")))
-    return F.transform(F.array_sort(keyed), lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"), x["match"].alias("match")))
+    rank = f"array_position(array({', '.join(map(literal, kinds))}), s.kind)"
+    keyed = (f"transform({spans}, s -> named_struct('start', s.start, 'rank', {rank}, 'end', s.end, "
+             "'kind', s.kind, 'match', s.match))")
+    return (f"transform(array_sort({keyed}), s -> named_struct('start', s.start, 'end', s.end, "
+            "'kind', s.kind, 'match', s.match))")

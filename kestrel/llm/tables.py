@@ -28,7 +28,7 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def text_key(text: Column) -> Column:
+def text_key(column: str) -> Column:
     """128-bit key of a text; equal texts (null counts as empty) share it."""
-    text = F.coalesce(text, F.lit(""))
+    text = F.coalesce(column, F.lit(""))
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b"))

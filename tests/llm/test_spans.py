@@ -62,13 +62,14 @@ SECRETS = [
 @pytest.mark.parametrize("texts, find, brute", [
     (PERSONAL, disclosure.find_private_spans, personal), (SECRETS, credentials.find_secrets, secret)])
 def test_base_spans_equal_plain_patterns(spark, texts, find, brute):
-    found = find(rows(spark, texts)).select("doc_id", joined(F.col("base_spans")).alias("x")).collect()
+    found = find(rows(spark, texts)).select("doc_id", F.expr(joined("base_spans")).alias("x")).collect()
     assert {r.doc_id: r.x for r in found} == {i: written(brute(t)) for i, t in enumerate(texts)}
 
 
 def test_positions_over_many_blocks(spark):
     text = "ab  c " * 700
-    got = spark.range(1).select(joined(match_spans(F.lit(text), "w", "[a-z]+")).alias("x")).first().x
+    frame = spark.createDataFrame([(text,)], "text string")
+    got = frame.select(F.expr(match_spans("text", "w", "[a-z]+")).alias("s")).select(F.expr(joined("s"))).first()[0]
     assert got == ",".join(f"w:{m.start()}:{m.end()}" for m in re.finditer("[a-z]+", text))
 
 
