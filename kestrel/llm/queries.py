@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import credentials, disclosure, license_rules
+from kestrel.llm import compression_quality, credentials, disclosure, license_rules, warc
 from kestrel.llm.spans import joined
 from kestrel.llm.tables import read
+from kestrel.session import run_folder
 
 
 def _digest(found: DataFrame, kinds: list[str]) -> DataFrame:
@@ -31,3 +32,24 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences recognised in each document."""
     return license_rules.find_licences(read(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as deduplicated web archives and list the records read back."""
+    folder = run_folder(spark, "page-archives")
+    warc.write_archives(warc.resolve_revisits(read(spark, tables_dir, "pages")), folder)
+    return warc.with_original_payloads(warc.read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+#: Documents scored at least this are kept.
+QUALITY_THRESHOLD = 0.3
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document."""
+    documents = read(spark, tables_dir, "documents")
+    model = compression_quality.fit_quality(documents, read(spark, tables_dir, "labels"))
+    return (documents.select("doc_id", F.coalesce(compression_quality.held_out(), F.lit(False)).alias("held_out"),
+                             compression_quality.quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
