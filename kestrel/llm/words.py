@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20240607)
@@ -30,8 +31,10 @@ def _grow(n: int) -> None:
     global _powers, _inverse
     if len(_powers) < n:
         back = pow(MULTIPLIER, -1, 2**64)
-        fill = lambda base: np.cumprod(np.concatenate([[1], np.full(n - 1, base, np.uint64)]).astype(np.uint64))
-        _powers, _inverse = fill(MULTIPLIER), fill(back)
+        _powers, _inverse = np.full(n, MULTIPLIER, np.uint64), np.full(n, back, np.uint64)
+        _powers[0] = _inverse[0] = 1
+        np.cumprod(_powers, out=_powers)
+        np.cumprod(_inverse, out=_inverse)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -64,8 +67,8 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> tuple[np.n
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + block)))
         low, high = starts[at], ends[to - 1]
         _grow(high - low + 1)
-        sums = np.concatenate([[0], np.cumsum(
-            BYTE_VALUES[_lower[data[low:high]]] * _powers[: high - low])]).astype(np.uint64)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[_lower[data[low:high]]] * _powers[: high - low], out=sums[1:])
         s, e = starts[at:to] - low, ends[at:to] - low
         hashes[at:to] = (sums[e] - sums[s]) * _inverse[s]
         at = to
@@ -78,3 +81,14 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     if n <= 0:
         return np.empty(0, np.uint64)
     return mix(sum(words[i: i + n] * PLACES[i] for i in range(size)))
+
+
+def by_size(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
+    """Slices of ``batch`` with at most ``most_bytes`` of ``column``, or a single longer row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
+        yield batch.slice(at, to - at)
+        at = to
