@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import compression_quality, credentials, disclosure, license_rules, warc
+from kestrel.llm import (compression_quality, contamination, credentials, disclosure, license_rules, line_dedup,
+                         sampled_pieces, shingle_join, vector_codes, warc)
 from kestrel.llm.spans import joined
 from kestrel.llm.tables import read
 from kestrel.session import run_folder
@@ -53,3 +54,28 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (documents.select("doc_id", F.coalesce(compression_quality.held_out(), F.lit(False)).alias("held_out"),
                              compression_quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document with repeated lines, the places of those that go."""
+    return line_dedup.repeated_lines(read(spark, tables_dir, "documents")).drop("text_key")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return vector_codes.link_vectors(read(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return contamination.find_contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with a Jaccard similarity of 0.85 or more over four-word shingles."""
+    return shingle_join.link_documents(read(spark, tables_dir, "documents"), percent=85, size=4)
+
+
+def sampled_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of each document."""
+    return sampled_pieces.encode_documents(read(spark, tables_dir, "documents"))
