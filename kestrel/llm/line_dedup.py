@@ -1,10 +1,12 @@
 """Lines that repeat an earlier line, exactly or up to a few edits.
 
-Two lines within ``edits`` edits of each other share a segment: one of them, cut into
-edits + 1 even segments, has at least one segment that the edits left alone, and it stands
-in the other line close to its old place. So each line indexes its own segments by its
-length and looks up, for every length up to ``edits`` shorter, the few substrings that
-can match. Lines that share one are compared by banded edit distance.
+Lines are cut into edits + 1 even segments, each of two halves. Where two lines are within
+``edits`` edits of each other, the edits leave one segment alone, and also at least one half
+of another. Both stand in the other line, moved by no more than the edits allow. So each line
+indexes its segments, each with a half of another one, by its length, and looks up the
+substrings that can match for every length up to ``edits`` shorter. As most of the line must
+agree, lines from one template do not all meet. Lines that do are compared by banded edit
+distance.
 
 A line goes when an earlier one (by doc_id, then place) equals it or is within ``edits``
 edits of it; the first of its kind stays. Lines under ``least`` characters are left alone,
@@ -26,22 +28,39 @@ from kestrel.llm.tables import stored
 PLACE = f"coalesce(doc_id, {2**63 - 1})::decimal(20,0) * 10000000000BD + at"
 
 
+def _moves(before: int, between: int, after: int, less: int, edits: int) -> list[tuple[int, int]]:
+    """How far the earlier and the later part can have moved in a line that is ``less`` longer.
+
+    All edits lie in the halves before, between and after the parts; without halves
+    there, nothing moves there.
+    """
+    return [(a, b) for a in range(-edits, edits + 1) for b in range(-edits, edits + 1)
+            if abs(a) + abs(b - a) + abs(less - b) <= edits
+            and (before or a == 0) and (between or b == a) and (after or b == less)]
+
+
 def segment_keys(edits: int) -> tuple[list[str], list[str]]:
     """SQL for the keys of ``line`` (of ``size`` characters): as indexed, and as looked up."""
-    def key(length: str, i: int, shift: int) -> str:
-        # Even segments; where the length does not divide, the last ones are longer by one
-        short = f"({edits + 1} - ({length}) % {edits + 1})"
-        start = f"{i} * (({length}) div {edits + 1}) + greatest(0, {i} - {short})"
-        width = f"(({length}) div {edits + 1}) + int({i} >= {short})"
-        return f"xxhash64({length}, {i}, substr(line, int({start}) + 1 + {shift}, int({width})))"
-
-    indexed = [key("size", i, 0) for i in range(edits + 1)]
+    halves = 2 * (edits + 1)
+
+    def part(length: str, at: int, count: int, move: int) -> str:
+        # Where the length does not divide evenly, the last halves are longer by one
+        start = lambda k: f"({k} * (({length}) div {halves}) + greatest(0, {k} - {halves} + ({length}) % {halves}))"
+        return f"substr(line, int({start(at)}) + 1 + {move}, int({start(at + count)} - {start(at)}))"
+
+    def key(less: int, segment: int, half: int, moves: tuple[int, int]) -> str:
+        length = "size" if less == 0 else f"size - {less}"
+        of_segment, of_half = moves if 2 * segment < half else moves[::-1]
+        return (f"xxhash64({length}, {segment}, {half}, {part(length, 2 * segment, 2, of_segment)}, "
+                f"{part(length, half, 1, of_half)})")
+
+    pairs = [(i, j) for i in range(edits + 1) for j in range(halves) if j // 2 != i]
+    indexed = [key(0, i, j, (0, 0)) for i, j in pairs]
     looked_up = []
     for less in range(edits + 1):
-        for i in range(edits + 1):
-            # A match further off would need more edits before or after the segment
-            first, last = max(-i, less - (edits - i)), min(i, less + (edits - i))
-            looked_up += [key(f"size - {less}", i, shift) for shift in range(first, last + 1)]
+        for i, j in pairs:
+            gaps = (2 * i, j - 2 * i - 2, halves - j - 1) if 2 * i < j else (j, 2 * i - j - 1, halves - 2 * i - 2)
+            looked_up += [key(less, i, j, moves) for moves in _moves(*gaps, less, edits)]
     return indexed, [k for k in looked_up if k not in indexed]
 
 
@@ -91,7 +110,8 @@ def deduplicate_lines(documents: DataFrame, edits: int = 1, least: int = 40) ->
         F.split("row.text", "\n"), lambda _, i: ~F.array_contains("own_removed", i)), "\n"))
     row = F.col("row").withField("text", F.col("new_text"))
     if "n_chars" in documents.columns:
-        row = row.withField("n_chars", F.length("new_text").cast("bigint"))
+        n_chars = F.when(F.col("own_removed").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text"))
+        row = row.withField("n_chars", n_chars.cast("bigint"))
     return (rows.join(removed, "own_key", "left").withColumn("new_text", text)
             .where(F.col("own_removed").isNull() | (F.trim("new_text") != ""))
             .select(row.alias("row")).select("row.*"))
