@@ -157,18 +157,21 @@ def link_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     component id is the smallest doc_id in the group (null if there is none).
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # a set that this task has met needs no second routing: copies merge before the shuffle
         for batch in batches:
             for part in by_size(batch, "text"):
                 n = part.num_rows
                 row, shingle = shingle_sets(part.column("text"), size)
                 sizes, same = np.bincount(row, minlength=n), np.zeros(n, np.uint64)
                 np.add.at(same, row, mix(shingle + np.uint64(1)))
-                owner, signature = signatures(row, shingle, n, percent)
+                same = mix(same)
+                new = np.array([not (s in seen or seen.add(s)) for s in same.tolist()], bool)
+                owner, signature = signatures(row[new[row]], shingle[new[row]], n, percent)
                 order = np.argsort(owner, kind="stable")
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(sizes.astype(np.int64)),
-                     pa.array(mix(same).view(np.int64)),
+                     pa.array(same.view(np.int64)),
                      pa.ListArray.from_arrays(offsets, pa.array(signature[order].view(np.int64)))],
                     [x.split()[0] for x in SETS.split(", ")])
 
@@ -178,14 +181,14 @@ def link_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     # One text stands for all documents with the same set
     classes = (sets.where("n_shingles > 0").groupBy("same")
                .agg(F.min("text_key").alias("text_key")))
-    signed = (sets.where(F.size("signatures") > 0).dropDuplicates(["same"])
-              .select("same", F.explode("signatures").alias("signature")))
+    signed = sets.select("same", F.explode("signatures").alias("signature"))
     agreed = signed.withColumn("other", F.first("same").over(Window.partitionBy("signature").orderBy("same")))
     groups = connected_components(agreed.where("same != other").select(
         F.col("same").alias("a"), F.col("other").alias("b")), "shingle-groups")
     members = stored(groups.select(F.col("node").alias("same"), F.col("component").alias("group"))
                      .join(classes, "same"), "shingle-members")
 
+    # Texts move once, by hash, whatever the number of members.
     # Small groups share a search; larger ones are cut into blocks that meet pairwise
     bundles = members.count() // BLOCK + 1
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -193,7 +196,7 @@ def link_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
               .withColumn("bundle", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(bundles)))
                           .otherwise(F.col("group")))
               .withColumn("block", F.pmod(F.xxhash64("same"), "blocks")))
-    texts = (keyed.join(placed, "text_key").dropDuplicates(["text_key"])
+    texts = (keyed.join(placed.hint("merge"), "text_key").dropDuplicates(["text_key"])
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .select("same", "text", "block", "bundle", (F.col("blocks") > 1).alias("cut"),
                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
