@@ -74,20 +74,24 @@ def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
                      min_contexts: int, generalise_at: float, remove_at: float) -> DataFrame:
     """match, word, disclosure, action for words that give an identifier away.
 
-    ``nearby`` has a row (match, context, word) for each word near an identifier.
-    Repeated contexts count once, so copies of a document are no evidence. The words
-    that remain are stored, so that their real size decides how they are joined.
+    ``nearby`` has a row (key, match, context, word) for each word near an identifier.
+    Repeated contexts count once, so copies of a document are no evidence. Words near
+    too many identifiers to disclose one are left out before the corpus is counted. The
+    words that remain are stored, so that their real size decides how they are joined.
     """
     seen = nearby.select("match", "context", "word").distinct()
-    pairs = stored(seen.groupBy("match", "word").agg(F.count("*").alias("n_both"))
-                   .where(F.col("n_both") >= min_contexts), "private-words")
     entities = seen.select("match", "context").distinct().groupBy("match").agg(F.count("*").alias("n_match"))
-    frequencies = document_frequencies(documents, pairs.select("word").distinct())
+    # Documents that hold the word near any identifier: no more than all that hold it
+    near = nearby.select("word", "key").distinct().groupBy("word").agg(F.count("*").alias("n_near"))
     total = F.lit(float(max(n_documents, 2)))
     surprise = -F.log2(F.least(F.col("n_match") / total, F.lit(0.5)))
-    gained = surprise + F.log2(F.least(F.col("n_both") / F.col("n_documents"), F.lit(1.0)))
-    return (pairs.join(entities, "match").join(frequencies, "word")
-            .withColumn("disclosure", gained / surprise)
+    disclosure = lambda holders: (surprise + F.log2(F.least(F.col("n_both") / F.col(holders), F.lit(1.0)))) / surprise
+    pairs = stored(seen.groupBy("match", "word").agg(F.count("*").alias("n_both"))
+                   .where(F.col("n_both") >= min_contexts).join(entities, "match").join(near, "word")
+                   .where(disclosure("n_near") >= generalise_at), "private-words")
+    frequencies = document_frequencies(documents, pairs.select("word").distinct())
+    return (pairs.join(frequencies, "word")
+            .withColumn("disclosure", disclosure("n_documents"))
             .where(F.col("disclosure") >= generalise_at)
             .select("match", "word", "disclosure",
                     F.when(F.col("disclosure") >= remove_at, REMOVE).otherwise(GENERALISE).alias("action")))
