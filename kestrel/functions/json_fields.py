@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 CORRUPT_FIELD = "_corrupt_record"
 
 # Event time must be ISO-8601 UTC with a 'Z' and an optional 1-9 digit fraction.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 # A decimal number written as text: optional sign, digits, optional fraction
 # and exponent (Spark renders some JSON floats in exponent form).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def text_fields_schema(fields: list[str]) -> T.StructType:
@@ -36,18 +36,24 @@ def parse_json_fields(payload: Column, fields: list[str]) -> Column:
     return F.from_json(
         payload,
         text_fields_schema(fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
 
 def is_json_object(payload: Column, parsed: Column) -> Column:
-    """True when ``payload`` is one JSON object (nothing after its brace)."""
+    """True when ``payload`` is one JSON object.
+
+    The parser stops after the first object, so the payload is also read as the content
+    of an array, which must have one element.
+    """
     return (
         payload.isNotNull()
         & parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
         & payload.rlike(r"^\s*\{")
         & payload.rlike(r"\}\s*$")
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
     )
 
 
@@ -57,7 +63,7 @@ def iso_utc_instant(text: Column) -> Column:
     Only ``YYYY-MM-DDTHH:MM:SS[.f{1,9}]Z`` is accepted: offsets, zoneless
     text, bare dates and epoch numbers are not. Impossible dates give null.
     """
-    millis_text = F.regexp_replace(text, r"(\.[0-9]{1,3})[0-9]*Z$", "$1Z")
+    millis_text = F.regexp_replace(text, r"(\.[0-9]{1,3})[0-9]*Z\z", "$1Z")
     parsed = millis_text.try_cast(T.TimestampType())
     return F.when(text.rlike(ISO_UTC_PATTERN), parsed)
 
@@ -68,6 +74,7 @@ def decimal_text_to_long(text: Column) -> Column:
     Anything that is not a decimal number (null, empty, other words,
     booleans) and values beyond the ``bigint`` range give 0.
     """
-    as_decimal = text.try_cast(T.DecimalType(38, 9))
+    cut = F.regexp_replace(text, r"^([+-]?[0-9]*\.[0-9]{9})[0-9]+\z", "$1")  # a cast would round
+    as_decimal = cut.try_cast(T.DecimalType(38, 9))
     whole = as_decimal.try_cast(T.LongType())
     return F.coalesce(F.when(text.rlike(DECIMAL_PATTERN), whole), F.lit(0).cast("bigint"))

@@ -8,9 +8,9 @@ exact resends. Three readings are offered:
 * latest: only the last record in log order, as a compacted topic keeps it;
 * as-of: the version in force at the event time.
 
-The metadata side is small next to the events. It is broadcast only after a
-row count proves it fits (:func:`broadcast_if_small`); otherwise Spark keeps a
-shuffled join, where adaptive execution splits a skewed content key.
+The metadata side is small next to the events. Adaptive execution broadcasts it
+when its measured size is small; otherwise the join stays shuffled and a skewed
+content key is split.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from pyspark.sql import types as T
 
 from kestrel.functions.labels import affinity_feature_name
 
-# Largest metadata side (rows) that is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 LOG_ORDER = ("arrival_ts", "update_offset")
 METADATA_COLUMNS = ["content_id", "update_offset", "category", "creator_id", "publish_ts",
                     "arrival_ts"]
@@ -34,16 +31,6 @@ ENRICHED_COLUMNS = [
 _DAY_MICROS = 86_400 * 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check is cheap, and the
-    broadcast size is proven rather than estimated.
-    """
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if fits else df
-
-
 def keyed_updates(updates: DataFrame) -> DataFrame:
     """Records that carry a content id (a null key cannot be joined or kept)."""
     return updates.filter(F.col("content_id").isNotNull())
@@ -108,7 +95,7 @@ def metadata_conflicts(updates: DataFrame) -> DataFrame:
 
 def enrich_events(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Each event paired with every metadata record of its content (inner)."""
-    meta = broadcast_if_small(
+    meta = (
         keyed_updates(updates).select("content_id", "update_offset", "category")
     )
     return events.join(meta, "content_id", "inner").select(*ENRICHED_COLUMNS)
@@ -116,7 +103,7 @@ def enrich_events(events: DataFrame, updates: DataFrame) -> DataFrame:
 
 def enrich_events_latest(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Each event with only the newest record of its content."""
-    meta = broadcast_if_small(
+    meta = (
         latest_metadata(updates).select("content_id", "update_offset", "category")
     )
     return events.join(meta, "content_id", "inner").select(*ENRICHED_COLUMNS)
@@ -146,7 +133,7 @@ def enrich_events_asof(events: DataFrame, updates: DataFrame) -> DataFrame:
         )),
     )
     newest = ranges.filter(F.col("valid_to").isNull()).withColumn("day", F.lit(-1).cast("bigint"))
-    keyed = broadcast_if_small(closed.unionByName(newest).select(
+    keyed = (closed.unionByName(newest).select(
         "content_id", "day", "valid_from", "valid_to", "update_offset", "category",
     ))
     probes = events.withColumn(
@@ -193,7 +180,7 @@ def category_affinity(events: DataFrame, updates: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records")
     )
     counts = (
-        per_user_content.join(broadcast_if_small(per_content_category), "content_id", "inner")
+        per_user_content.join(per_content_category, "content_id", "inner")
         .groupBy("user_id", "category")
         .agg(F.sum(F.col("n_events") * F.col("n_records")).alias("affinity"))
     )
@@ -205,7 +192,7 @@ def category_affinity_latest(events: DataFrame, updates: DataFrame) -> DataFrame
     per_user_content = events.groupBy("user_id", "content_id").agg(
         F.count(F.lit(1)).alias("n_events")
     )
-    latest = broadcast_if_small(latest_metadata(updates).select("content_id", "category"))
+    latest = (latest_metadata(updates).select("content_id", "category"))
     counts = (
         per_user_content.join(latest, "content_id", "inner")
         .groupBy("user_id", "category")
@@ -221,7 +208,7 @@ def category_affinity_asof(events: DataFrame, updates: DataFrame) -> DataFrame:
 
 def unmatched_events(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Contents of events that no metadata record describes (exact id text)."""
-    known = broadcast_if_small(keyed_updates(updates).select("content_id").distinct())
+    known = (keyed_updates(updates).select("content_id").distinct())
     return (
         events.join(known, "content_id", "left_anti")
         .groupBy("content_id")
@@ -243,7 +230,7 @@ def late_metadata_matches(events: DataFrame, updates: DataFrame) -> DataFrame:
     per_arrival = events.groupBy("content_id", F.col("arrival_ts").alias("event_arrival")).agg(
         F.count(F.lit(1)).alias("n_events")
     )
-    records = broadcast_if_small(
+    records = (
         keyed_updates(updates).select("content_id", F.col("arrival_ts").alias("record_arrival"))
     )
     first_arrival = keyed_updates(updates).groupBy("content_id").agg(
@@ -258,7 +245,7 @@ def late_metadata_matches(events: DataFrame, updates: DataFrame) -> DataFrame:
                   .otherwise(0)).alias("late_pairs"),
         )
     )
-    return pairs.join(broadcast_if_small(first_arrival), "content_id", "inner").select(
+    return pairs.join(first_arrival, "content_id", "inner").select(
         "content_id",
         F.col("pairs").cast("bigint").alias("pairs"),
         F.col("late_pairs").cast("bigint").alias("late_pairs"),

@@ -38,13 +38,16 @@ CONTENT_SLIDE = "5 minutes"
 
 def user_window_counters(events: DataFrame, window: str = USER_WINDOW,
                          extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """events, clicks and dwell_sum per user and tumbling window."""
+    """events, clicks and dwell_sum per user and tumbling window.
+
+    A sum beyond the ``bigint`` range is null instead of an error, and so is its average.
+    """
     return (
         events.groupBy(*extra_keys, "user_id", F.window("event_time", window).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-            F.sum("dwell_time_ms").alias("dwell_sum"),
+            F.try_sum("dwell_time_ms").alias("dwell_sum"),
         )
         .select(
             *extra_keys, "user_id",
@@ -102,7 +105,7 @@ def merge_user_counters(*partials: DataFrame) -> DataFrame:
         .agg(
             F.sum("events").alias("events"),
             F.sum("clicks").alias("clicks"),
-            F.sum("dwell_sum").alias("dwell_sum"),
+            F.try_sum("dwell_sum").alias("dwell_sum"),
         )
         .withColumn(CLICK_RATE, safe_ratio(F.col("clicks"), F.col("events")))
         .withColumn(AVG_DWELL_TIME, safe_ratio(F.col("dwell_sum"), F.col("events")))

@@ -21,7 +21,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.enrich import broadcast_if_small
 from kestrel.session import checkpoint_root
 
 
@@ -66,7 +65,7 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
         cond = c if cond is None else cond & c
-    joined = local.join(broadcast_if_small(before), cond, "left")
+    joined = local.join(F.broadcast(before), cond, "left")
     return joined.select(
         *df.columns,
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint").alias(name),

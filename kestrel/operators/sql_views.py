@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Count of (event, metadata record) pairs per user and category.
+# Counts per user and item times records per item and category: the same number as
+# counting event-record pairs, without building them.
 AFFINITY_QUERY = """
-SELECT u.user_id,
-       m.category,
-       'affinity_' || m.category AS feature_name,
-       COUNT(*) AS affinity,
-       CAST(COUNT(*) AS STRING) AS feature_value
-FROM user_events u
-JOIN content_metadata m ON u.content_id = m.content_id
-GROUP BY u.user_id, m.category
+WITH seen AS (
+  SELECT user_id, content_id, count(*) AS events FROM user_events GROUP BY user_id, content_id
+), described AS (
+  SELECT content_id, category, count(*) AS records FROM content_metadata GROUP BY content_id, category
+), totals AS (
+  SELECT user_id, category, sum(events * records) AS affinity
+  FROM seen JOIN described USING (content_id)
+  GROUP BY user_id, category
+)
+SELECT user_id, category, concat('affinity_', category) AS feature_name,
+       affinity, string(affinity) AS feature_value
+FROM totals
 """
 
 

@@ -19,14 +19,14 @@ from kestrel.functions.labels import (
     is_affinity_name,
 )
 from kestrel.functions.time import millis_between, parse_emission_time
-from kestrel.operators.enrich import broadcast_if_small, last_in_log_order
+from kestrel.operators.enrich import last_in_log_order
 
 LOG_ORDER = ("arrival_ts", "record_offset")
 KEY = ["entity_id", "feature_name"]
 LATEST_COLUMNS = ["entity_id", "feature_name", "record_offset", "feature_value", "computed_at"]
 
 # A feature value is a plain decimal number: '0.25', '7', '-3.5'.
-VALUE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+VALUE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 _WS = r"^\s+|\s+$"
 
@@ -161,7 +161,6 @@ def serve_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
         .filter(F.col("entity_id").isNotNull() & (F.col("entity_id") != ""))
         .withColumn("day", _utc_day(F.col("request_ts")))
     )
-    asks = broadcast_if_small(asks)
     value = F.struct("arrival_ts", "record_offset", "feature_value", "computed_at")
     order = F.struct(*LOG_ORDER)
     dated = records.select(

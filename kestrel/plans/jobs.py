@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def feature_backfill_job(spark: SparkSession, tables_dir: str, run_time=None,
                          out_dir: str | None = None) -> DataFrame:
     """Backfill every feature over the stored history into a feature table.
 
-    The table is partitioned by feature family and window date; a rerun
-    overwrites exactly the partitions it produces (dynamic partition
-    overwrite), so running twice leaves one copy of each row.
+    Each run writes a new version of the table, partitioned by feature family and
+    window date. Readers take the newest version (:func:`read_backfill`), so rows
+    that a rerun no longer produces are gone, and a failed run changes nothing.
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "feature_backfill_job")
@@ -49,9 +51,15 @@ def feature_backfill_job(spark: SparkSession, tables_dir: str, run_time=None,
         F.coalesce(feature_family(F.col("feature_name")), F.lit("unnamed")).alias("family"),
         F.coalesce(F.to_date("window_start").cast("string"), F.lit("none")).alias("window_date"),
     )
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("family", "window_date").parquet(out_dir))
-    return spark.read.parquet(out_dir).select(*feat.FEATURES_COLUMNS, "computed_at")
+    rows.write.partitionBy("family", "window_date").parquet(f"{out_dir}/version={time.time_ns()}")
+    return read_backfill(spark, out_dir)
+
+
+def read_backfill(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete version of the table of :func:`feature_backfill_job`."""
+    versions = spark.read.parquet(out_dir)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).select(*feat.FEATURES_COLUMNS, "computed_at")
 
 
 def metadata_publish_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None

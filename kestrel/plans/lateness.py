@@ -157,7 +157,7 @@ def closed_user_windows(marked: DataFrame, final_watermark) -> DataFrame:
     counts = kept.groupBy("user_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-        F.sum("dwell_time_ms").alias("dwell_sum"),
+        F.try_sum("dwell_time_ms").alias("dwell_sum"),
     )
     return counts.filter(F.col("window_end") <= F.lit(final_watermark)).select(
         "user_id", "window_start", "window_end", "events", "clicks", "dwell_sum",

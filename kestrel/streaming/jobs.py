@@ -23,7 +23,7 @@ from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW, affinity_fea
 from kestrel.functions.time import format_iso_micros
 from kestrel.operators import features as feat
 from kestrel.operators import ingest, lateness
-from kestrel.operators.enrich import broadcast_if_small, with_affinity_labels
+from kestrel.operators.enrich import with_affinity_labels
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
 from kestrel.sources.tables import spread
 from kestrel.session import use_utc
@@ -424,14 +424,14 @@ class FeatureStreamJob:
         counts = kept.groupBy("user_id", "window_start", "window_end").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-            F.sum("dwell_time_ms").alias("dwell_sum"),
+            F.try_sum("dwell_time_ms").alias("dwell_sum"),
         )
         merged = (
             tables.read_part("user_windows", prev, "closed", False, _USER_OPEN).unionByName(counts)
             .groupBy("user_id", "window_start", "window_end")
             .agg(F.sum("events").cast("bigint").alias("events"),
                  F.sum("clicks").cast("bigint").alias("clicks"),
-                 F.sum("dwell_sum").cast("bigint").alias("dwell_sum"))
+                 F.try_sum("dwell_sum").cast("bigint").alias("dwell_sum"))
         )
         closed = self._windows(tables, "user_windows", feat.with_user_feature_text(merged),
                                closing, batch_id, USER_WINDOW_SCHEMA)
@@ -555,7 +555,7 @@ class FeatureStreamJob:
         merged = parts[0]
         for part in parts[1:]:
             merged = merged.unionByName(part)
-        contents = broadcast_if_small(new_records.select("content_id").distinct())
+        contents = (new_records.select("content_id").distinct())
         return (
             merged.join(contents, "content_id", "left_semi")
             .groupBy("user_id", "content_id").agg(F.sum("n_events").cast("bigint").alias("n_events"))

@@ -94,10 +94,3 @@ def test_version_ranges_tile_without_gaps(spark):
     rows = sorted(enrich.content_version_ranges(updates).collect(), key=lambda r: r["valid_from"])
     assert [(r["category"], r["valid_to"]) for r in rows] == [
         ("news", ts("2026-05-02T00:00:00Z")), ("food", ts("2026-05-03T00:00:00Z")), ("music", None)]
-
-
-def test_broadcast_only_when_small(spark, capsys):
-    small, big = spark.range(10), spark.range(100)
-    assert enrich.broadcast_if_small(big, 10) is big
-    big.join(enrich.broadcast_if_small(small, 10), "id").explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out

@@ -92,3 +92,12 @@ def test_encoded_record_keeps_null_name(spark):
     value = json.loads(feat.encode_feature_json(df, F.lit(ts("2026-05-04T10:00:00.5Z"))).first()["value"])
     assert value == {"entity_id": "u", "feature_name": None, "feature_value": "3",
                      "computed_at": "2026-05-04T10:00:00.500000Z"}
+
+
+def test_dwell_sums_beyond_bigint_are_null(spark):
+    from kestrel.operators import features as operators
+
+    events = spark.sql("""SELECT 'u' AS user_id, 'view' AS event_type, 9000000000000000000 AS dwell_time_ms,
+                          timestamp'2026-05-04 10:00:00' AS event_time FROM range(2)""")
+    row = operators.with_user_feature_text(operators.user_window_counters(events)).first()
+    assert (row.events, row.dwell_sum, row.avg_dwell_time) == (2, None, None)

@@ -78,3 +78,21 @@ def test_feature_keys_do_not_collide(spark):
     df = spark.createDataFrame(triples, "t string, e string, f string")
     keys = [r[0] for r in df.select(feature_key(F.col("t"), F.col("e"), F.col("f"))).collect()]
     assert len(set(keys)) == len(keys)
+
+
+def test_only_one_strict_json_object_counts(spark):
+    from kestrel.functions import json_fields as jf
+
+    good = ['{"a": 1}', ' {"a": "x"} ', "{}"]
+    bad = ['{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', "[]", None, "", "{bad"]
+    frame = spark.createDataFrame([(x,) for x in good + bad], "payload string")
+    parsed = jf.parse_json_fields(F.col("payload"), ["a"])
+    got = [r[0] for r in frame.select(F.coalesce(jf.is_json_object(F.col("payload"), parsed), F.lit(False))).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
+
+
+def test_numbers_are_cut_and_times_end_with_their_zone(spark):
+    from kestrel.functions import json_fields as jf
+
+    frame = spark.createDataFrame([("12.9999999999", "2026-05-04T00:00:00Z\n")], "n string, t string")
+    assert tuple(frame.select(jf.decimal_text_to_long(F.col("n")), jf.iso_utc_instant(F.col("t"))).first()) == (12, None)

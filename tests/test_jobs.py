@@ -48,6 +48,17 @@ def test_backfill_rerun_replaces_its_output(spark, odd, scratch):
     assert again.groupBy(*keys).count().filter("count > 1").count() == 0
 
 
+def test_backfill_rerun_drops_rows_that_are_gone(spark, odd, scratch):
+    out, less = os.path.join(scratch, "features"), os.path.join(scratch, "less")
+    jobs.feature_backfill_job(spark, odd, run_time=NOW, out_dir=out)
+    events = tables.event_messages(spark, odd)
+    day = events.agg(F.min(F.to_date("arrival_ts"))).first()[0]
+    events.where(F.to_date("arrival_ts") != F.lit(day)).write.parquet(f"{less}/event_messages.parquet")
+    tables.content_updates(spark, odd).write.parquet(f"{less}/content_updates.parquet")
+    again = jobs.feature_backfill_job(spark, less, run_time=NOW, out_dir=out)
+    assert again.count() == features.all_features(spark, less).count()
+
+
 def test_metadata_records_follow_the_wire_format(spark, odd, scratch):
     got = jobs.metadata_publish_job(spark, odd, out_dir=os.path.join(scratch, "meta")).collect()
     source = {r["update_offset"]: r for r in tables.content_updates(spark, odd).collect()}
