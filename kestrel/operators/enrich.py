@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.labels import affinity_feature_name
+from kestrel.operators.ordered import carry_forward
 
 LOG_ORDER = ("arrival_ts", "update_offset")
 METADATA_COLUMNS = ["content_id", "update_offset", "category", "creator_id", "publish_ts",
@@ -28,7 +28,6 @@ ENRICHED_COLUMNS = [
     "log_offset", "user_id", "content_id", "event_type", "event_time",
     "update_offset", "category",
 ]
-_DAY_MICROS = 86_400 * 1_000_000
 
 
 def keyed_updates(updates: DataFrame) -> DataFrame:
@@ -109,44 +108,28 @@ def enrich_events_latest(events: DataFrame, updates: DataFrame) -> DataFrame:
     return events.join(meta, "content_id", "inner").select(*ENRICHED_COLUMNS)
 
 
-def _day(ts) -> F.Column:
-    micros = F.unix_micros(ts)
-    return ((micros - F.pmod(micros, F.lit(_DAY_MICROS))) / F.lit(_DAY_MICROS)).cast(T.LongType())
-
-
 def enrich_events_asof(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Each event with the version published at or before its event time.
 
-    A range join without pairing every event with every version: closed
-    ranges are spread over the UTC days they cover and joined on
-    (content, day); the open newest range of each content is joined on
-    (content, -1). Every event probes both keys and keeps the one range that
-    holds its time, so the work per event is bounded by the versions
-    published on one day, however long the history.
+    Events and versions are put in one order by content and time, and each event
+    takes the last version before it. No event is paired with other versions, and a
+    hot content is split over several tasks.
     """
-    ranges = content_version_ranges(updates)
-    closed = ranges.filter(F.col("valid_to").isNotNull()).withColumn(
-        "day",
-        F.explode(F.sequence(
-            _day(F.col("valid_from")),
-            _day(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")),
-        )),
-    )
-    newest = ranges.filter(F.col("valid_to").isNull()).withColumn("day", F.lit(-1).cast("bigint"))
-    keyed = (closed.unionByName(newest).select(
-        "content_id", "day", "valid_from", "valid_to", "update_offset", "category",
-    ))
-    probes = events.withColumn(
-        "day", F.explode(F.array(_day(F.col("event_time")), F.lit(-1).cast("bigint")))
-    )
-    in_range = (F.col("event_time") >= F.col("valid_from")) & (
-        F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to"))
-    )
-    return (
-        probes.join(keyed, ["content_id", "day"], "inner")
-        .filter(in_range)
-        .select(*ENRICHED_COLUMNS, F.col("valid_from").alias("publish_ts"))
-    )
+    versions = last_in_log_order(
+        keyed_updates(updates).filter(F.col("publish_ts").isNotNull()),
+        ["content_id", "publish_ts"],
+        LOG_ORDER,
+    ).select(
+        "content_id", F.col("publish_ts").alias("event_time"), F.lit(0).alias("side"),
+        F.struct("update_offset", "category", "publish_ts").alias("version"),
+    )
+    rows = events.select(
+        "log_offset", "user_id", "content_id", "event_type", "event_time", F.lit(1).alias("side")
+    ).unionByName(versions, allowMissingColumns=True)
+    carried = carry_forward(rows, ["content_id"], ["event_time", "side", "log_offset"], "version")
+    return carried.filter((F.col("side") == 1) & F.col("version").isNotNull()).select(
+        "log_offset", "user_id", "content_id", "event_type", "event_time", "version.*"
+    ).select(*ENRICHED_COLUMNS, "publish_ts")
 
 
 def affinity_from_pairs(enriched: DataFrame) -> DataFrame:

@@ -85,6 +85,23 @@ def content_window_counters(events: DataFrame, size: str = CONTENT_WINDOW,
     )
 
 
+def content_window_totals(events: DataFrame, size: str = CONTENT_WINDOW,
+                          slide: str = CONTENT_SLIDE) -> DataFrame:
+    """:func:`content_window_counters` of a stored history, counted once per slide.
+
+    Only the counts are copied into each window over them, not the events. ``size``
+    is a multiple of ``slide``. On a stream this would drop late events whose slide
+    has closed though a window over it is still open.
+    """
+    slides = content_window_counters(events, slide, slide)
+    return (
+        slides.groupBy("content_id", F.window("window_start", size, slide).alias("w"))
+        .agg(F.sum("views").alias("views"), F.sum("engagements").alias("engagements"))
+        .select("content_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "views", "engagements")
+    )
+
+
 def with_engagement_text(counters: DataFrame) -> DataFrame:
     return counters.withColumn(
         ENGAGEMENT_RATE, ratio_text(F.col("engagements"), F.col("views"))

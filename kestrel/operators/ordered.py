@@ -70,3 +70,36 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
         *df.columns,
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint").alias(name),
     )
+
+
+def carry_forward(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` with nulls of ``value`` filled by the last value before them in their group.
+
+    An as-of join is such a scan over both sides in one frame: each row is read
+    once, whatever the number of rows on the other side with its key. A group can
+    lie in several ranges, so each range starts from what the one before it ended
+    with, if that was the same group: one small row per range.
+    """
+    ranged = range_tagged(df, [*group_cols, *order_cols], partitions)
+    so_far = Window.partitionBy("part", *group_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = ranged.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).checkpoint(eager=True)
+    df.unpersist()
+    group = F.struct(*group_cols)
+    ends = local.groupBy("part").agg(
+        F.max(group).alias("_group"),
+        F.max_by(value, F.struct(*group_cols, *order_cols)).alias("_end"),
+    )
+    same_group = Window.partitionBy("_group").orderBy("part")
+    ends = ends.withColumn("_end", F.last("_end", ignorenulls=True).over(same_group))
+    previous = Window.orderBy("part")
+    before = ends.select(
+        F.col("part").alias("_part"),
+        F.lag("_group").over(previous).alias("_group"), F.lag("_end").over(previous).alias("_before"),
+    )
+    continues = (F.col("part") == F.col("_part")) & group.eqNullSafe(F.col("_group"))
+    return local.join(F.broadcast(before), continues, "left").select(
+        *[F.coalesce(value, "_before").alias(value) if c == value else F.col(c) for c in df.columns]
+    )

@@ -20,6 +20,7 @@ from kestrel.functions.labels import (
 )
 from kestrel.functions.time import millis_between, parse_emission_time
 from kestrel.operators.enrich import last_in_log_order
+from kestrel.operators.ordered import carry_forward, number_in_order
 
 LOG_ORDER = ("arrival_ts", "record_offset")
 KEY = ["entity_id", "feature_name"]
@@ -28,6 +29,9 @@ LATEST_COLUMNS = ["entity_id", "feature_name", "record_offset", "feature_value",
 # A feature value is a plain decimal number: '0.25', '7', '-3.5'.
 VALUE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+#: The JSON object that a feature record is on the wire.
+WIRE_FIELDS = "entity_id string, feature_name string, feature_value string, computed_at string"
+
 _WS = r"^\s+|\s+$"
 
 
@@ -40,6 +44,16 @@ def feature_number(value: Column) -> Column:
     return F.when(value.rlike(VALUE_PATTERN), value.try_cast(T.DoubleType()))
 
 
+def decode_wire_records(records: DataFrame) -> DataFrame:
+    """Feature records from their ``key``/``value`` form, as a topic consumer gets them.
+
+    Other columns, such as the topic's offset, stay. A value that is no JSON object
+    gives nulls.
+    """
+    others = [c for c in records.columns if c not in ("key", "value")]
+    return records.select(*others, F.from_json("value", WIRE_FIELDS).alias("_r")).select(*others, "_r.*")
+
+
 def decode_feature_log(records: DataFrame) -> DataFrame:
     """Typed view of every record: numeric value, emission time, entity type."""
     return records.select(
@@ -110,8 +124,6 @@ def feature_vectors(latest: DataFrame) -> DataFrame:
 
 def entity_history(records: DataFrame, entity_id: str) -> DataFrame:
     """Every record of one entity, decoded, numbered per feature in log order."""
-    from kestrel.operators.ordered import number_in_order
-
     wanted = (entity_id or "").strip()
     mine = records.filter(F.col("entity_id") == F.lit(wanted)) if wanted else records.limit(0)
     decoded = decode_feature_log(mine).select(
@@ -133,55 +145,33 @@ def shared_entity_ids(records: DataFrame) -> DataFrame:
     )
 
 
-def _utc_day(ts: Column) -> Column:
-    micros = F.unix_micros(ts)
-    day = 86_400_000_000
-    return ((micros - F.pmod(micros, F.lit(day))) / F.lit(day)).cast(T.LongType())
-
-
 def serve_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Feature values known at each request time, per request and feature.
 
-    Repeated request rows are answered once; ids are trimmed, case kept.
-    An as-of join bucketed by UTC day, so no request is paired with an
-    entity's whole history:
-
-    * records of the request's own day are joined on (entity, day) and kept
-      when they arrived at or before the request;
-    * earlier days are first reduced to their last record per
-      (entity, feature, day), and only those rows meet the request.
-
-    The newest candidate in log order wins per (request, feature), through a
-    partial ``max_by``. Requests are the small side and are broadcast after a
-    size check.
+    Repeated request rows are answered once; ids are trimmed, case kept. Only
+    records of requested ids are read on. Each request asks once for every feature
+    its entity has; questions and records then go into one order by time, and each
+    question takes the last record before it.
     """
     asks = (
         requests.dropDuplicates(["request_id"])
         .select("request_id", "request_ts", trimmed(F.col("entity_id")).alias("entity_id"))
-        .filter(F.col("entity_id").isNotNull() & (F.col("entity_id") != ""))
-        .withColumn("day", _utc_day(F.col("request_ts")))
+        .filter((F.col("entity_id") != "") & F.col("request_ts").isNotNull())
     )
-    value = F.struct("arrival_ts", "record_offset", "feature_value", "computed_at")
-    order = F.struct(*LOG_ORDER)
-    dated = records.select(
-        "entity_id", "feature_name", _utc_day(F.col("arrival_ts")).alias("day"), value.alias("v"),
-        order.alias("o"),
+    known = records.filter(F.col("arrival_ts").isNotNull()).join(
+        asks.select("entity_id").distinct(), "entity_id", "left_semi"
     )
-    same_day = dated.join(asks, ["entity_id", "day"], "inner").filter(
-        F.col("v.arrival_ts") <= F.col("request_ts")
-    ).select("request_id", "entity_id", "feature_name", "v", "o")
-    last_of_day = dated.groupBy("entity_id", "feature_name", "day").agg(
-        F.max_by("v", "o").alias("v"), F.max("o").alias("o")
+    questions = asks.join(known.select(*KEY).distinct(), "entity_id").select(
+        *KEY, F.col("request_ts").alias("at"), F.lit(1).alias("side"), F.col("request_id").alias("place"),
     )
-    earlier = last_of_day.join(
-        asks.withColumnRenamed("day", "ask_day"), "entity_id", "inner"
-    ).filter(F.col("day") < F.col("ask_day")).select("request_id", "entity_id", "feature_name", "v", "o")
-    return (
-        same_day.unionByName(earlier)
-        .groupBy("request_id", "entity_id", "feature_name")
-        .agg(F.max_by("v", "o").alias("r"))
-        .select("request_id", "entity_id", "feature_name", "r.record_offset",
-                "r.feature_value", "r.computed_at")
+    answers = known.select(
+        *KEY, F.col("arrival_ts").alias("at"), F.lit(0).alias("side"), F.col("record_offset").alias("place"),
+        F.struct("record_offset", "feature_value", "computed_at").alias("record"),
+    )
+    carried = carry_forward(questions.unionByName(answers, allowMissingColumns=True),
+                            KEY, ["at", "side", "place"], "record")
+    return carried.filter((F.col("side") == 1) & F.col("record").isNotNull()).select(
+        F.col("place").alias("request_id"), *KEY, "record.*"
     )
 
 

@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 from kestrel.functions.time import format_time_of_day
 from kestrel.operators import features as feat
 from kestrel.operators.enrich import category_affinity as affinity_counts
-from kestrel.operators.ingest import EVENT_FIELDS
-from kestrel.functions.json_fields import is_json_object, iso_utc_instant, parse_json_fields
 from kestrel.functions.numeric import ratio_text
-from kestrel.plans.common import clock, updates, valid_events, valid_events_with
+from kestrel.plans.common import classified_messages, clock, updates, valid_events, valid_events_with
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL, bucket_sql, ratio_text_sql
-from kestrel.session import checkpoint_root, use_utc
-from kestrel.sources import tables
+from kestrel.session import checkpoint_root
 
 
 def user_features(events: DataFrame) -> DataFrame:
@@ -28,7 +25,7 @@ def user_features(events: DataFrame) -> DataFrame:
 
 def content_features(events: DataFrame, size: str = feat.CONTENT_WINDOW,
                      slide: str = feat.CONTENT_SLIDE) -> DataFrame:
-    return feat.with_engagement_text(feat.content_window_counters(events, size, slide))
+    return feat.with_engagement_text(feat.content_window_totals(events, size, slide))
 
 
 def user_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,20 +169,8 @@ def batch_click_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     a user, a type and a valid timestamp; content and dwell are not needed.
     Late events count. Rows are ordered by user, then hour.
     """
-    use_utc(spark)
-    messages = tables.event_messages(spark, tables_dir)
-    parsed = parse_json_fields(F.col("payload"), EVENT_FIELDS)
-    j = F.col("_j")
-    events = (
-        messages.select(parsed.alias("_j"), is_json_object(F.col("payload"), parsed).alias("_obj"))
-        .select(
-            j["user_id"].alias("user_id"), j["event_type"].alias("event_type"),
-            iso_utc_instant(j["timestamp"]).alias("event_time"), "_obj",
-        )
-        .filter(
-            F.col("_obj") & F.col("user_id").isNotNull() & F.col("event_type").isNotNull()
-            & F.col("event_time").isNotNull()
-        )
+    events = classified_messages(spark, tables_dir).filter(
+        F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("event_time").isNotNull()
     )
     hours = (
         events.groupBy("user_id", F.window("event_time", feat.USER_WINDOW).alias("w"))

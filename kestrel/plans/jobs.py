@@ -100,10 +100,12 @@ def feature_store_upsert(spark: SparkSession, tables_dir: str, batch_seconds: in
     width = int(batch_seconds) * 1_000_000
     micros = F.unix_micros("arrival_ts")
     batched = records.withColumn("batch", (micros - F.pmod(micros, F.lit(width))) / F.lit(width))
-    batch_ids = [r[0] for r in batched.select("batch").distinct().orderBy("batch").collect()]
+    batch_ids = [r[0] for r in batched.select("batch").dropna().distinct().orderBy("batch").collect()]
     snapshot = spark.createDataFrame([], records.select(*store.LATEST_COLUMNS, "arrival_ts").schema)
     for version, batch in enumerate(batch_ids):
-        merged = store.merge_latest(snapshot, batched.filter(F.col("batch") == F.lit(batch)))
+        since, until = (F.timestamp_micros(F.lit(int(b) * width)) for b in (batch, batch + 1))
+        arrived = records.filter((F.col("arrival_ts") >= since) & (F.col("arrival_ts") < until))
+        merged = store.merge_latest(snapshot, arrived)
         path = f"{out_dir}/snapshot/version={version}"
         merged.write.mode("overwrite").parquet(path)
         snapshot = spark.read.parquet(path)

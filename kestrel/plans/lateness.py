@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.numeric import ratio_text
 from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW
 from kestrel.operators import lateness
-from kestrel.plans.common import valid_events
+from kestrel.plans.common import valid_events, written
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL, bucket_sql, ratio_text_sql
 
 
@@ -53,8 +53,8 @@ FROM marked WHERE event_time < watermark"""
 
 
 def stream_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Side output: one row per usable event and window that leaves it out."""
-    return lateness.late_drops(marked_events(spark, tables_dir))
+    """The late-event side table: one row per usable event and window that leaves it out."""
+    return written(lateness.late_drops(marked_events(spark, tables_dir)), "late_events")
 
 
 STREAM_LATE_DROP_SQL = f"""WITH {_MARKED_SQL}

@@ -47,6 +47,10 @@ _AFFINITY_DDL = ("user_id string, category string, feature_name string, affinity
 _JOB_DDL = ("entity_type string, entity_id string, feature_name string, feature_value string, "
             "window_start timestamp, window_end timestamp, computed_at timestamp")
 
+_METRICS_DDL = ("batch_id int, input_rows bigint, rejected bigint, late_user_drops bigint, "
+                "late_content_drops bigint, user_windows_emitted bigint, content_windows_emitted bigint, "
+                "watermark timestamp, trigger_ms bigint")
+
 
 def run_feature_job(spark: SparkSession, events_source: str, updates_source: str | None,
                     out_dir: str, user: bool = True, content: bool = True,
@@ -247,7 +251,7 @@ def feature_job_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per micro-batch health of the feature job, from its own outputs.
 
     Runs the job over the stored logs and reports, for each batch: input rows
-    and trigger time (from the query's progress reports), messages
+    and processing time (from the job's commits), messages
     quarantined, late (event, window) drops per branch, windows emitted per
     branch, and the watermark after the batch. These are the exact figures a
     health view would otherwise sample from operator metrics.
@@ -255,14 +259,13 @@ def feature_job_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     use_utc(spark)
     out = run_folder(spark, "feature_job_batch_metrics")
     job = jobs.FeatureStreamJob(out, affinity=False)
-    query = job.start(spark, table_path(tables_dir, "event_messages"), None,
-                      checkpoint=f"{out}/_checkpoint")
-    progress = [
-        (int(p["batchId"]), int(p["numInputRows"]), int(p["durationMs"].get("triggerExecution", 0)))
-        for p in query.recentProgress
-    ]
-    runs = spark.createDataFrame(progress, "batch_id int, input_rows bigint, trigger_ms bigint")
-    bt = BatchTables(spark, out)
+    job.start(spark, table_path(tables_dir, "event_messages"), None, checkpoint=f"{out}/_checkpoint")
+    return batch_metrics(spark, out, job.delay_seconds)
+
+
+def batch_metrics(spark: SparkSession, out_dir: str, delay_seconds: int) -> DataFrame:
+    """The figures of every micro-batch that a feature job has committed to ``out_dir``."""
+    bt = BatchTables(spark, out_dir)
 
     def per_batch(table: str, name: str, where=None) -> DataFrame:
         rows = bt.read_all(table)
@@ -281,15 +284,15 @@ def feature_job_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
         per_batch("content_windows", "content_windows_emitted", closed),
     ]
     meta = bt.read_all("meta")
-    watermark = (spark.createDataFrame([], "batch_id int, watermark timestamp") if meta is None
-                 else meta.select("batch_id", F.timestamp_micros(
-                     F.col("max_event_us") - F.lit(job.delay_seconds * 1_000_000)).alias("watermark")))
-    result = runs
+    if meta is None:
+        return _empty(spark, _METRICS_DDL)
+    result = meta.select("batch_id", "input_rows", "trigger_ms", F.timestamp_micros(
+        F.col("max_event_us") - F.lit(delay_seconds * 1_000_000)).alias("watermark"))
     for part in parts:
         result = result.join(part, "batch_id", "left")
     counts = ["rejected", "late_user_drops", "late_content_drops", "user_windows_emitted",
               "content_windows_emitted"]
-    return result.join(watermark, "batch_id", "left").select(
+    return result.select(
         "batch_id", "input_rows",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         "watermark", "trigger_ms",

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 _META = T.StructType([
     T.StructField("max_event_us", T.LongType()),
     T.StructField("compacted", T.IntegerType()),
+    T.StructField("input_rows", T.LongType()),
+    T.StructField("trigger_ms", T.LongType()),
 ])
 
 
@@ -98,6 +100,14 @@ class BatchTables:
             return None
         return self.spark.read.option("basePath", path).parquet(path)
 
+    def read_batches(self, table: str, first: int, last: int, schema: T.StructType) -> DataFrame | None:
+        """Rows of the batches ``first`` to ``last``, found by path instead of listing all."""
+        paths = [path for path in (self.folder(table, b) for b in range(first, last + 1))
+                 if path_exists(self.spark, path)]
+        if not paths:
+            return None
+        return self.spark.read.schema(schema).option("basePath", self.folder(table)).parquet(*paths)
+
     def last_committed(self, before: int) -> int | None:
         """Newest batch id below ``before`` whose state is complete."""
         meta = self.read_all("meta")
@@ -108,7 +118,15 @@ class BatchTables:
 
     def previous(self, before: int) -> tuple[int | None, int | None, int | None]:
         """(batch id, greatest event time, newest compacted batch) of the newest
-        committed batch below ``before``, in one read of the commit table."""
+        committed batch below ``before``.
+
+        Batches are numbered without gaps, so its commit is read by path; only where
+        that is missing are all commits searched.
+        """
+        if before == 0:
+            return None, None, None
+        if path_exists(self.spark, self.folder("meta", before - 1)):
+            return before - 1, *self.carried(before - 1)
         meta = self.read_all("meta")
         if meta is None:
             return None, None, None
@@ -128,7 +146,8 @@ class BatchTables:
     def carried_max(self, batch_id: int | None):
         return self.carried(batch_id)[0]
 
-    def commit(self, batch_id: int, max_event_us, compacted: int | None = None) -> None:
+    def commit(self, batch_id: int, max_event_us, compacted: int | None = None,
+               input_rows: int | None = None, trigger_ms: int | None = None) -> None:
         """Mark a batch complete; written last, so state is read only from whole batches."""
-        meta = self.spark.createDataFrame([(max_event_us, compacted)], _META)
+        meta = self.spark.createDataFrame([(max_event_us, compacted, input_rows, trigger_ms)], _META)
         self.write("meta", meta.coalesce(1), batch_id)

@@ -11,6 +11,8 @@ and stop, which is how a scheduled incremental run works; pass
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +27,6 @@ from kestrel.operators import features as feat
 from kestrel.operators import ingest, lateness
 from kestrel.operators.enrich import with_affinity_labels
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
-from kestrel.sources.tables import spread
 from kestrel.session import use_utc
 from kestrel.streaming.batches import BatchTables, make_folder
 from kestrel.streaming.sources import content_update_stream, event_message_stream, read_stream
@@ -77,7 +78,7 @@ def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
-        classified = ingest.classify_messages(spread(batch, "log_offset")).persist()
+        classified = ingest.classify_messages(batch).persist()
         tables.write("events", ingest.valid_events(classified), batch_id)
         tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
         classified.unpersist()
@@ -120,9 +121,8 @@ def _latest_rows(spark: SparkSession, tables: BatchTables, keys: list[str], sche
     """Newest row per key from the snapshot of ``compacted`` and later changes."""
     lower = -1 if compacted is None else compacted
     base = tables.read("snapshot", compacted, schema).withColumn("_v", F.lit(lower))
-    changes = tables.read_all("changes")
-    if changes is not None:
-        later = changes.filter((F.col("batch_id") > lower) & (F.col("batch_id") <= upto))
+    later = tables.read_batches("changes", lower + 1, upto, schema)
+    if later is not None:
         base = base.unionByName(later.select(*schema.fieldNames(), F.col("batch_id").alias("_v")))
     rest = [c for c in schema.fieldNames() if c not in keys]
     return (
@@ -233,6 +233,7 @@ _PAIR_EVENTS = T.StructType([
     T.StructField("content_id", T.StringType()),
     T.StructField("n_events", T.LongType()),
 ])
+_PAIR_LOG = T.StructType([*_PAIR_EVENTS.fields, T.StructField("bucket", T.IntegerType())])
 _PAIR_RECORDS = T.StructType([
     T.StructField("content_id", T.StringType()),
     T.StructField("category", T.StringType()),
@@ -287,6 +288,9 @@ class FeatureStreamJob:
     (split by ``closed``: emitted windows, or open counters carried to the
     next batch) and ``affinity`` (split by ``changed``: emitted counts, or
     unchanged ones), plus the pair counts ``pair_events`` and ``pair_records``.
+
+    ``send`` gets the ``key``/``value`` records of each batch, for example to write
+    them to a topic; a replayed batch is sent again.
     """
 
     out_dir: str
@@ -297,6 +301,7 @@ class FeatureStreamJob:
     max_files_per_trigger: int | None = None
     pair_buckets: int = 64
     compact_every: int = 100
+    send: Callable[[DataFrame], None] | None = None
     affinity_query: StreamingQuery | None = None
 
     def start(self, spark: SparkSession, events_source: str, updates_source: str | None,
@@ -354,25 +359,33 @@ class FeatureStreamJob:
             tables.write("affinity", batch, batch_id)
             rows = feat.affinity_feature_rows(with_affinity_labels(
                 tables.read("affinity", batch_id, _AFFINITY)))
-            tables.write("affinity_features", _feature_log_rows(rows), batch_id)
+            self._publish(tables, "affinity_features", rows, batch_id)
 
         writer = totals.writeStream.outputMode("update").foreachBatch(emit).option(
             "checkpointLocation", checkpoint)
         return _run(writer, processing_time)
 
+    def _publish(self, tables: BatchTables, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's feature rows to the log, and send the same records on."""
+        tables.write(table, _feature_log_rows(rows), batch_id)
+        if self.send is not None:
+            self.send(tables.spark.read.parquet(tables.folder(table, batch_id)).select("key", "value"))
+
     # -- one micro-batch ----------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         use_utc(spark)
+        started = time.monotonic()
         tables = BatchTables(spark, self.out_dir)
         prev, carried, compacted = tables.previous(batch_id)
 
         # A micro-batch is an opaque scan: every action on it reads the sources
         # again. Classify the whole batch (metadata rows pass through) and keep
         # that, so events and metadata both come from one read.
-        classified = ingest.classify_messages(spread(batch, "log_offset")).persist(
+        classified = ingest.classify_messages(batch).persist(
             StorageLevel.MEMORY_AND_DISK)
+        input_rows = classified.count()
         event_rows = classified.filter(F.col("kind") == "event")
         tables.write("quarantine", ingest.rejected_messages(event_rows), batch_id)
         valid = ingest.valid_events(event_rows)
@@ -403,8 +416,8 @@ class FeatureStreamJob:
             compacted = self._affinity_deltas(tables, valid, meta, prev, batch_id, compacted)
 
         if parts:
-            tables.write("features", _feature_log_rows(feat.union_features(*parts)), batch_id)
-        tables.commit(batch_id, new_max, compacted)
+            self._publish(tables, "features", feat.union_features(*parts), batch_id)
+        tables.commit(batch_id, new_max, compacted, input_rows, int(1000 * (time.monotonic() - started)))
         classified.unpersist()
         if marked is not None:
             marked.unpersist()
@@ -509,14 +522,12 @@ class FeatureStreamJob:
         reads of earlier events stay bounded however long the job runs. Deltas
         are kept; a replayed batch rewrites the same snapshot.
         """
-        log = tables.read_all("pair_events")
+        log = tables.read_batches("pair_events", 0 if base is None else base + 1, upto, _PAIR_LOG)
         parts = []
         if base is not None:
             parts.append(self._pair_base(tables, base))
         if log is not None:
-            lower = -1 if base is None else base
-            parts.append(log.filter((F.col("batch_id") > lower) & (F.col("batch_id") <= upto))
-                         .select("user_id", "content_id", "n_events", "bucket"))
+            parts.append(log.select("user_id", "content_id", "n_events", "bucket"))
         if not parts:
             return
         merged = parts[0]
@@ -543,12 +554,11 @@ class FeatureStreamJob:
         parts = []
         if compacted is not None:
             parts.append(self._pair_base(tables, compacted).filter(F.col("bucket").isin(*buckets)))
-        log = tables.read_all("pair_events")
+        log = tables.read_batches("pair_events", 0 if compacted is None else compacted + 1, batch_id - 1,
+                                  _PAIR_LOG)
         if log is not None:
-            lower = -1 if compacted is None else compacted
             parts.append(
-                log.filter((F.col("batch_id") > lower) & (F.col("batch_id") < batch_id)
-                           & F.col("bucket").isin(*buckets))
+                log.filter(F.col("bucket").isin(*buckets))
                 .select("user_id", "content_id", "n_events", "bucket"))
         if not parts:
             return spark.createDataFrame([], _PAIR_EVENTS)
