@@ -101,3 +101,11 @@ def test_dwell_sums_beyond_bigint_are_null(spark):
                           timestamp'2026-05-04 10:00:00' AS event_time FROM range(2)""")
     row = operators.with_user_feature_text(operators.user_window_counters(events)).first()
     assert (row.events, row.dwell_sum, row.avg_dwell_time) == (2, None, None)
+
+
+def test_counting_per_slide_first_gives_the_same_windows(spark):
+    specs = [("u", f"c{i % 3}", ["view", "like", "click"][i % 7 % 3], 0, f"2026-05-04T10:{i % 60:02d}:{i % 59:02d}Z")
+             for i in range(200)]
+    for slide in ("5 minutes", "1 minute"):
+        direct = feat.content_window_counters(events(spark, specs), slide=slide)
+        assert sorted(feat.content_window_totals(events(spark, specs), slide=slide).collect()) == sorted(direct.collect())

@@ -166,3 +166,19 @@ def test_history_defaults_to_the_busiest_entity(spark, odd):
     busiest = feature_log.busiest_entity(records)
     history = feature_log.entity_feature_history(spark, odd)
     assert history.count() == records.filter(F.col("entity_id") == busiest).count() > 0
+
+
+def test_wire_records_decode_to_the_published_features(spark, odd):
+    from kestrel.operators.store import decode_wire_records
+
+    columns = ["entity_id", "feature_name", "feature_value"]
+    decoded = decode_wire_records(jobs.publish_feature_records(spark, odd, now=NOW)).select(*columns)
+    published = features.all_features(spark, odd).select(*columns)
+    assert sorted(map(tuple, decoded.collect()), key=repr) == sorted(map(tuple, published.collect()), key=repr)
+
+
+def test_quarantine_and_late_events_are_tables_on_disk(spark, odd):
+    from kestrel.plans import lateness
+
+    assert all("/quarantine/" in f for f in ingest.rejected_events(spark, odd).inputFiles())
+    assert all("/late_events/" in f for f in lateness.stream_late_drop(spark, odd).inputFiles())

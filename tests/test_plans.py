@@ -47,7 +47,7 @@ def test_lookup_filter_reaches_the_scan(spark, tables_dir):
 
 def test_event_scan_reads_only_needed_columns(spark, tables_dir):
     text = plan(features.user_click_rate(spark, tables_dir))
-    assert "ReadSchema: struct<log_offset:bigint,payload:string>" in text
+    assert "ReadSchema: struct<payload:string>" in text
 
 
 def test_metadata_side_is_broadcast_after_its_check(spark, tables_dir):

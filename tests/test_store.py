@@ -112,3 +112,32 @@ def test_numbering_spans_many_ranges(spark):
         seen[g] = seen.get(g, 0) + 1
         want[k] = seen[g]
     assert got == want
+
+
+def test_lookups_of_a_hot_entity_match_brute_force(spark):
+    rnd = random.Random(8)
+    rows = [record(i, rnd.randint(0, 400), rnd.choice(["hot", "hot", "hot", "u", "v"]),
+                   rnd.choice(["click_rate", "affinity_x", None]), str(i)) for i in range(600)]
+    requests = [(i, T0 + dt.timedelta(seconds=rnd.randint(-20, 420)), rnd.choice(["hot", "u", "w"]))
+                for i in range(150)]
+    got = {(r["request_id"], r["feature_name"]): r["feature_value"] for r in
+           store.serve_lookups(spark.createDataFrame(requests, LOOKUP_REQUESTS),
+                               spark.createDataFrame(rows, FEATURE_RECORDS)).collect()}
+    want = {}
+    for request, when, entity in requests:
+        for r in sorted((r for r in rows if r[2] == entity and r[1] <= when), key=lambda r: (r[1], r[0])):
+            want[request, r[3]] = r[4]
+    assert got == want
+
+
+def test_values_carry_over_many_ranges(spark):
+    from kestrel.operators.ordered import carry_forward
+
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["a", "a", "a", "b", None]), i, i if rnd.random() < 0.01 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    want, last = {}, {}
+    for g, t, v in rows:
+        last[g] = v if v is not None else last.get(g)
+        want[t] = last[g]
+    assert {r["t"]: r["v"] for r in carry_forward(df, ["g"], ["t"], "v", partitions=9).collect()} == want

@@ -194,3 +194,27 @@ def test_replaying_a_batch_changes_nothing(spark, data_dir, scratch):
                 for name in ("features", "quarantine", "late_events", "user_windows", "pair_events")}
 
     assert run(os.path.join(scratch, "once"), False) == run(os.path.join(scratch, "twice"), True)
+
+
+def test_metrics_cover_every_batch_of_a_long_run(spark, scratch):
+    from kestrel.plans.streams import batch_metrics
+
+    tables = BatchTables(spark, scratch)
+    for batch in range(105):
+        assert tables.previous(batch)[0] == (batch - 1 if batch else None)
+        tables.commit(batch, 60_000_000 * (batch + 1), None, input_rows=2, trigger_ms=1)
+    assert batch_metrics(spark, scratch, 30).count() == 105
+
+
+def test_affinity_changes_over_batches_are_sent_on(spark, scratch):
+    ev, up, out = (os.path.join(scratch, p) for p in ("events", "updates", "out"))
+    sent = []
+    for step in range(2):
+        land_files(spark, ev, [[payload("u", "view", "2026-05-04T10:00:00Z")] * 2], start_offset=2 * step)
+        spark.createDataFrame([(step, "c1", "news", "a", None, ts("2026-05-04T10:00:00Z"))],
+                              CONTENT_UPDATES).write.mode("append").parquet(up)
+        jobs.FeatureStreamJob(out, send=lambda rows: sent.extend(r["value"] for r in rows.collect())).start(
+            spark, ev, up, checkpoint=os.path.join(out, "_checkpoint"))
+    changes = jobs.affinity_updates(spark, out).orderBy("batch_id").collect()
+    assert [(r["category"], r["affinity"]) for r in changes] == [("news", 2), ("news", 8)]
+    assert [json.loads(v)["feature_value"] for v in sent if "affinity_news" in v] == ["2", "8"]
