@@ -18,6 +18,9 @@ CORRUPT_FIELD = "_corrupt_record"
 # Event time must be ISO-8601 UTC with a 'Z' and an optional 1-9 digit fraction.
 ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
+# The same with an offset such as +02:00 in place of the 'Z'.
+ISO_OFFSET_PATTERN = ISO_UTC_PATTERN.replace("Z", "[+-][0-9]{2}:[0-9]{2}")
+
 # A decimal number written as text: optional sign, digits, optional fraction
 # and exponent (Spark renders some JSON floats in exponent form).
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -68,6 +71,25 @@ def iso_utc_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC_PATTERN), parsed)
 
 
+def offset_instant(text: Column) -> Column:
+    """Instant of an ISO-8601 text with a numeric offset instead of ``Z``; else null.
+
+    Offsets go up to 18 hours. The instant is truncated to milliseconds.
+    """
+    millis_text = F.regexp_replace(text, r"(\.[0-9]{1,3})[0-9]*([+-][0-9]{2}:[0-9]{2})\z", "$1$2")
+    return F.when(text.rlike(ISO_OFFSET_PATTERN), millis_text.try_cast(T.TimestampType()))
+
+
+def epoch_millis_instant(payload: Column, field: str, text: Column) -> Column:
+    """Instant of a JSON integer of 12 or 13 digits, epoch milliseconds; else null.
+
+    ``text`` is the field's text; the payload tells a number from a quoted one.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{field}", "variant"))
+    return F.when(text.rlike(r"^[1-9][0-9]{11,12}\z") & (kind == "BIGINT"),
+                  F.timestamp_millis(text.try_cast(T.LongType())))
+
+
 def decimal_text_to_long(text: Column) -> Column:
     """Whole part of a decimal number given as text, truncated toward zero.
 

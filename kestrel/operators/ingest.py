@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.json_fields import (
     decimal_text_to_long,
+    epoch_millis_instant,
     is_json_object,
     iso_utc_instant,
+    offset_instant,
     parse_json_fields,
 )
 from kestrel.functions.labels import event_role
@@ -91,6 +93,23 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def with_recovered_times(classified: DataFrame) -> DataFrame:
+    """``classified`` where events refused for their timestamp alone get the instant it names.
+
+    Timestamps with a numeric offset and epoch milliseconds name an instant; those events
+    become usable and are marked ``recovered``. All others keep their reason.
+    """
+    refused = F.coalesce(F.col("reason") == BAD_TIMESTAMP, F.lit(False))
+    text = parse_json_fields(F.col("payload"), ["timestamp"])["timestamp"]
+    instant = F.when(refused, F.coalesce(
+        offset_instant(text), epoch_millis_instant(F.col("payload"), "timestamp", text)))
+    recovered = F.col("_named").isNotNull()
+    others = [c for c in classified.columns if c not in ("event_time", "reason")]
+    return classified.withColumn("_named", instant).select(
+        *others, F.coalesce("_named", "event_time").alias("event_time"),
+        F.when(~recovered, F.col("reason")).alias("reason"), recovered.alias("recovered"))
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Typed events from raw messages; unusable messages are left out."""
     return valid_events(classify_messages(messages))

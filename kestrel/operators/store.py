@@ -54,6 +54,23 @@ def decode_wire_records(records: DataFrame) -> DataFrame:
     return records.select(*others, F.from_json("value", WIRE_FIELDS).alias("_r")).select(*others, "_r.*")
 
 
+def received_features(messages: DataFrame) -> DataFrame:
+    """Typed rows of topic messages (record_offset, arrival_ts, value), with their age on receipt."""
+    return decode_feature_log(decode_wire_records(messages)).withColumn(
+        "freshness_ms", age_ms(F.col("computed_at_ts"), F.col("arrival_ts")))
+
+
+def compacted_topic(log: DataFrame) -> DataFrame:
+    """The last ``value`` of each ``key``, as a compacted topic keeps it, decoded for serving.
+
+    Records of one key follow each other by window, those without a window by the batch
+    that published them. The key tells users from contents with the same id.
+    """
+    last = log.groupBy("key").agg(F.max_by("value", F.struct("window_start", "batch_id")).alias("value"))
+    entity_type = F.from_json("key", "array<string>")[0]
+    return decode_wire_records(last.withColumn("entity_type", entity_type))
+
+
 def decode_feature_log(records: DataFrame) -> DataFrame:
     """Typed view of every record: numeric value, emission time, entity type."""
     return records.select(
@@ -175,13 +192,17 @@ def serve_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def freshness_ms(computed_at: Column, now: Column) -> Column:
-    """``now`` minus the emission time in ms, two decimals, not clamped."""
-    computed = parse_emission_time(computed_at)
+def age_ms(computed: Column, now: Column) -> Column:
+    """``now`` minus the instant ``computed`` in ms, two decimals, not clamped."""
     micros = F.unix_micros(now.cast("timestamp")) - F.unix_micros(computed)
     return F.round(micros.cast(T.DecimalType(38, 0)) / F.lit(1000), 2).cast(T.DoubleType())
 
 
+def freshness_ms(computed_at: Column, now: Column) -> Column:
+    """Age at ``now`` of a record with the emission time ``computed_at``, given as text."""
+    return age_ms(parse_emission_time(computed_at), now)
+
+
 def freshness(records: DataFrame, now: Column) -> DataFrame:
     """Age of each record's value at ``now``, in ms with two decimals."""
     return records.select(

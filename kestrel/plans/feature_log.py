@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.time import millis_between
 from kestrel.operators import store
 from kestrel.plans.common import clock
 from kestrel.session import use_utc
@@ -175,3 +176,26 @@ def freshness_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "family", "records", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
         F.col("q")[2].alias("p99_ms"),
     )
+
+
+def feature_freshness_by_entity_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of feature records on receipt, for user and for content features."""
+    known = store.decode_feature_log(_records(spark, tables_dir)).filter(
+        F.col("entity_type").isNotNull() & F.col("computed_at_ts").isNotNull())
+    age = millis_between(F.col("arrival_ts"), F.col("computed_at_ts"))
+    return known.groupBy("entity_type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg(age).alias("avg_freshness_ms"),
+        F.max(age).alias("max_freshness_ms"),
+        F.max("computed_at_ts").alias("last_computed_at"),
+    )
+
+
+FEATURE_FRESHNESS_BY_ENTITY_TYPE_SQL = f"""WITH d AS (
+  SELECT CASE WHEN feature_name = 'engagement_rate' THEN 'content'
+              WHEN feature_name IN ('click_rate', 'avg_dwell_time') OR starts_with(feature_name, 'affinity_')
+              THEN 'user' END AS entity_type, arrival_ts, {_EMISSION_TS_SQL} AS computed
+  FROM feature_records)
+SELECT entity_type, count(*) AS records, avg((epoch_us(arrival_ts) - epoch_us(computed)) / 1000.0) AS avg_freshness_ms,
+       max((epoch_us(arrival_ts) - epoch_us(computed)) / 1000.0) AS max_freshness_ms, max(computed) AS last_computed_at
+FROM d WHERE entity_type IS NOT NULL AND computed IS NOT NULL GROUP BY entity_type"""

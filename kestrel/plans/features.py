@@ -111,6 +111,15 @@ SELECT user_id, window_start, events, clicks, dwell_sum::BIGINT AS dwell_sum,
 FROM hours"""
 
 
+def history_features(events: DataFrame, metadata: DataFrame) -> DataFrame:
+    """All four features of typed events, one long table."""
+    return feat.union_features(
+        feat.user_feature_rows(user_features(events)),
+        feat.content_feature_rows(content_features(events)),
+        feat.affinity_feature_rows(affinity_counts(events, metadata)),
+    )
+
+
 def all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four features over the whole history, one long table.
 
@@ -121,11 +130,7 @@ def all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = valid_events(spark, tables_dir).select(
         "user_id", "content_id", "event_type", "dwell_time_ms", "event_time"
     ).checkpoint(eager=True)
-    return feat.union_features(
-        feat.user_feature_rows(user_features(events)),
-        feat.content_feature_rows(content_features(events)),
-        feat.affinity_feature_rows(affinity_counts(events, updates(spark, tables_dir))),
-    )
+    return history_features(events, updates(spark, tables_dir))
 
 
 ALL_FEATURES_SQL = f"""WITH {CLASSIFIED_MESSAGES_SQL}, hours AS (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import ratio_text
 from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW
+from kestrel.functions.time import bucket_start
 from kestrel.operators import lateness
 from kestrel.plans.common import valid_events, written
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL, bucket_sql, ratio_text_sql
@@ -116,6 +117,36 @@ SELECT d.branch, d.entity_id, d.window_start, d.dropped, coalesce(k.kept, 0) AS
 FROM d LEFT JOIN k USING (branch, entity_id, window_start)"""
 
 
+def content_window_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per content window, the share of its events that the streaming job kept.
+
+    Events are counted per item and slide first; only the counts are copied into the
+    three windows over a slide. What was left out comes from the late-event side table.
+    """
+    slide = bucket_start(F.col("event_time"), lateness.CONTENT_SLIDE_SECONDS)
+    slides = valid_events(spark, tables_dir).groupBy("content_id", slide.alias("event_time")).agg(
+        F.count(F.lit(1)).alias("n"))
+    windows = lateness.content_windows(slides).groupBy("content_id", "window_start", "window_end").agg(
+        F.sum("n").alias("events"))
+    late = stream_late_drop(spark, tables_dir).filter(F.col("branch") == "content_15m").groupBy(
+        F.col("entity_id").alias("content_id"), "window_start").agg(F.count(F.lit(1)).alias("late"))
+    dropped = F.coalesce("late", F.lit(0).cast("bigint"))
+    kept = F.col("events") - dropped
+    return windows.join(late, ["content_id", "window_start"], "left").select(
+        "content_id", "window_start", "window_end", "events", kept.alias("kept"), dropped.alias("dropped"),
+        (kept / F.col("events")).alias("completeness"),
+    )
+
+
+CONTENT_WINDOW_COMPLETENESS_SQL = f"""WITH {_MARKED_SQL}, w AS (
+  SELECT content_id, window_start, count(*) AS events,
+         count(*) FILTER (WHERE window_start + INTERVAL 15 MINUTE <= watermark) AS dropped
+  FROM cw GROUP BY ALL)
+SELECT content_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end, events,
+       events - dropped AS kept, dropped, (events - dropped) / events AS completeness
+FROM w"""
+
+
 def late_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact late-drop counters per branch, as a health view would show them."""
     marked = marked_events(spark, tables_dir)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.enrich import METADATA_COLUMNS
+from kestrel.operators import health, store
 from kestrel.operators.store import freshness_ms
 from kestrel.plans.common import clock
+from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL
 from kestrel.schemas import CONTENT_UPDATES, EVENTS
 from kestrel.session import run_folder, use_utc
 from kestrel.sources import tables
@@ -138,6 +140,39 @@ def feature_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_result(spark, _feature_job(spark, tables_dir, "feature_stream_job"))
 
 
+_SERVED_DDL = ("entity_type string, entity_id string, feature_name string, feature_value string, "
+               "computed_at string")
+
+
+def feature_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The online store: the feature job's records, compacted by key and read back from their JSON."""
+    log = jobs.read_feature_log(spark, _feature_job(spark, tables_dir, "feature_topic_job"))
+    return _empty(spark, _SERVED_DDL) if log is None else store.compacted_topic(log)
+
+
+def feature_job_watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature job's own watermark and its lag at every health poll with new messages."""
+    use_utc(spark)
+    out = run_folder(spark, "feature_job_watermark_lag")
+    job = jobs.FeatureStreamJob(out, user_windows=False, content_windows=False, affinity=False, polls=True)
+    job.start(spark, table_path(tables_dir, "event_messages"), None, checkpoint=f"{out}/_checkpoint")
+    polls = BatchTables(spark, out).read_all("polls")
+    if polls is None:
+        polls = _empty(spark, "poll_ts timestamp, messages bigint, newest_event timestamp")
+    return health.watermark_at_polls(polls, job.delay_seconds)
+
+
+FEATURE_JOB_WATERMARK_LAG_SQL = f"""WITH {CLASSIFIED_MESSAGES_SQL}, polls AS (
+  SELECT to_timestamp(((epoch_us(arrival_ts) + 1999999) // 2000000) * 2) AS poll_ts, count(*) AS messages,
+         max(event_time) FILTER (WHERE reason IS NULL) AS newest_event
+  FROM classified GROUP BY 1
+), marked AS (
+  SELECT *, max(newest_event) OVER (ORDER BY poll_ts) - INTERVAL 30 SECOND AS watermark FROM polls)
+SELECT poll_ts, messages, watermark,
+       coalesce(greatest(epoch_ms(poll_ts) - epoch_ms(watermark), 0), 0)::BIGINT AS lag_ms
+FROM marked"""
+
+
 def stream_restart(spark: SparkSession, tables_dir: str, cut_quantile: float = 0.5) -> DataFrame:
     """Run the feature job, stop it part-way through the log, restart it, finish.
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW, affinity_feature_name
 from kestrel.functions.time import format_iso_micros
 from kestrel.operators import features as feat
-from kestrel.operators import ingest, lateness
+from kestrel.operators import health, ingest, lateness, store
 from kestrel.operators.enrich import with_affinity_labels
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
 from kestrel.session import use_utc
@@ -199,6 +199,18 @@ def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkp
     return _run(writer, processing_time)
 
 
+def consume_feature_topic(messages: DataFrame, out_dir: str, checkpoint: str,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Append the typed form of feature messages, and their age on receipt, to a table.
+
+    ``messages`` is a stream of record_offset, arrival_ts and value, a JSON object.
+    """
+    use_utc(messages.sparkSession)
+    writer = (store.received_features(messages).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out_dir))
+    return _run(writer, processing_time)
+
+
 def read_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType,
                   keys: list[str]) -> DataFrame:
     """The current latest-value table written by an upsert stream."""
@@ -289,6 +301,9 @@ class FeatureStreamJob:
     next batch) and ``affinity`` (split by ``changed``: emitted counts, or
     unchanged ones), plus the pair counts ``pair_events`` and ``pair_records``.
 
+    With ``polls`` the job also reports its messages and newest event per health poll
+    (table ``polls``), from which its watermark lag follows.
+
     ``send`` gets the ``key``/``value`` records of each batch, for example to write
     them to a topic; a replayed batch is sent again.
     """
@@ -298,6 +313,7 @@ class FeatureStreamJob:
     user_windows: bool = True
     content_windows: bool = True
     affinity: bool = True
+    polls: bool = False
     max_files_per_trigger: int | None = None
     pair_buckets: int = 64
     compact_every: int = 100
@@ -388,6 +404,8 @@ class FeatureStreamJob:
         input_rows = classified.count()
         event_rows = classified.filter(F.col("kind") == "event")
         tables.write("quarantine", ingest.rejected_messages(event_rows), batch_id)
+        if self.polls:
+            tables.write("polls", health.poll_counts(event_rows), batch_id)
         valid = ingest.valid_events(event_rows)
 
         batch_max = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]

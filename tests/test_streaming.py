@@ -218,3 +218,15 @@ def test_affinity_changes_over_batches_are_sent_on(spark, scratch):
     changes = jobs.affinity_updates(spark, out).orderBy("batch_id").collect()
     assert [(r["category"], r["affinity"]) for r in changes] == [("news", 2), ("news", 8)]
     assert [json.loads(v)["feature_value"] for v in sent if "affinity_news" in v] == ["2", "8"]
+
+
+def test_compacted_topic_serves_the_last_value_of_each_feature(spark, data_dir):
+    from kestrel.plans import streams
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    last = {}
+    for r in streams.feature_stream_job(spark, tables_dir).orderBy("window_start").collect():
+        last[r["entity_type"], r["entity_id"], r["feature_name"]] = r["feature_value"]
+    served = streams.feature_topic_job(spark, tables_dir).collect()
+    assert len(served) == len(last)
+    assert {(r["entity_type"], r["entity_id"], r["feature_name"]): r["feature_value"] for r in served} == last
