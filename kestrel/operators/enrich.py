@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.labels import affinity_feature_name
-from kestrel.operators.ordered import carry_forward
+from kestrel.operators.ordered import carry_forward, number_in_order
 
 LOG_ORDER = ("arrival_ts", "update_offset")
 METADATA_COLUMNS = ["content_id", "update_offset", "category", "creator_id", "publish_ts",
@@ -208,29 +208,29 @@ def late_metadata_matches(events: DataFrame, updates: DataFrame) -> DataFrame:
     A pair is late when the record's arrival is after the event's arrival; a
     join against a metadata snapshot taken at event arrival would miss it.
     Events are first counted per (content, arrival time), so a burst of events
-    arriving together is joined once.
+    arriving together is one row. Records are numbered by arrival and put in one
+    order with the events, which gives each event the number of records before it
+    without pairing the two.
     """
-    per_arrival = events.groupBy("content_id", F.col("arrival_ts").alias("event_arrival")).agg(
+    records = number_in_order(
+        keyed_updates(updates).select(
+            "content_id", F.col("arrival_ts").alias("at"), F.col("update_offset").alias("place")),
+        ["content_id"], ["at", "place"], name="n_before")
+    totals = records.groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("at").alias("first_record_arrival")
+    )
+    arrivals = events.groupBy("content_id", F.col("arrival_ts").alias("at")).agg(
         F.count(F.lit(1)).alias("n_events")
     )
-    records = (
-        keyed_updates(updates).select("content_id", F.col("arrival_ts").alias("record_arrival"))
+    rows = arrivals.withColumn("side", F.lit(1)).unionByName(
+        records.withColumn("side", F.lit(0)), allowMissingColumns=True)
+    carried = carry_forward(rows, ["content_id"], ["at", "side", "place"], "n_before")
+    counts = carried.filter(F.col("side") == 1).groupBy("content_id").agg(
+        F.sum("n_events").alias("n_events"),
+        F.sum(F.col("n_events") * F.coalesce("n_before", F.lit(0))).alias("in_time"),
     )
-    first_arrival = keyed_updates(updates).groupBy("content_id").agg(
-        F.min("arrival_ts").alias("first_record_arrival")
-    )
-    pairs = (
-        per_arrival.join(records, "content_id", "inner")
-        .groupBy("content_id")
-        .agg(
-            F.sum("n_events").alias("pairs"),
-            F.sum(F.when(F.col("record_arrival") > F.col("event_arrival"), F.col("n_events"))
-                  .otherwise(0)).alias("late_pairs"),
-        )
-    )
-    return pairs.join(first_arrival, "content_id", "inner").select(
-        "content_id",
-        F.col("pairs").cast("bigint").alias("pairs"),
-        F.col("late_pairs").cast("bigint").alias("late_pairs"),
+    pairs = F.col("n_events") * F.col("n_records")
+    return counts.join(totals, "content_id").select(
+        "content_id", pairs.alias("pairs"), (pairs - F.col("in_time")).alias("late_pairs"),
         "first_record_arrival",
     )

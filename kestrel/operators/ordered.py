@@ -61,6 +61,9 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
     before = counts.select(
         *[F.col(k).alias(f"_b_{k}") for k in keys], F.sum("_n").over(earlier).alias("_before")
     )
+    # Ranges follow each other by group, so only the first group of a range can have begun
+    # in an earlier one: at most one row per range is left to broadcast.
+    before = before.filter(F.col("_before").isNotNull())
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
