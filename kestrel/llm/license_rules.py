@@ -1,7 +1,8 @@
 """Licences named or quoted in texts, recognised from their sentences.
 
-Texts are cut into sentences and normalised (lower case, words and version numbers
-only). Known sentences become identifiers; the identifiers of a text, in order, are
+Texts are normalised (lower case, words and version numbers only). A known sentence counts
+where it starts and stops at the end of a sentence or line, and may run over several lines.
+Known sentences become identifiers; the identifiers of a text, in order, are
 matched against rules, each an ordered list of identifiers. A rule inside a longer
 matching rule is not reported.
 
@@ -76,14 +77,17 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4-named"]),
 ]
 
-#: A sentence ends at its mark before white space, or at an empty line or a line
-#: that ends a sentence; other line breaks are part of it.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: Ends in a text and the marks that stand for them once it is in lower case: an empty
+#: line, white space after a sentence's mark, any other line break.
+ENDS = {r"\n\s*\n": " P ", r"(?<=[.!?:;])\s+": " E ", r"\n": " L "}
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case; letters, digits and dots inside numbers stay, the rest is one space."""
-    text = F.regexp_replace(F.lower(sentence), r"(?<![0-9])\.|\.(?![0-9])", " ")
+def normalised(text: Column) -> Column:
+    """Lower case with ``ENDS`` marked; letters, digits and dots inside numbers stay, the rest is one space."""
+    text = F.lower(text)
+    for end, mark in ENDS.items():
+        text = F.regexp_replace(text, end, mark)
+    text = F.regexp_replace(text, r"(?<![0-9])\.|\.(?![0-9])", " ")
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}.]+", " "))
 
 
@@ -92,7 +96,19 @@ def known_sentences(documents: DataFrame, sentences: dict[str, list[str]]) -> di
     spark = documents.sparkSession
     rows = [(name, part) for name, forms in sentences.items() for part in forms]
     table = spark.createDataFrame(rows, "name string, sentence string")
-    return {r["text"]: r["name"] for r in table.select("name", normalised(F.col("sentence")).alias("text")).collect()}
+    sentence = F.trim(F.regexp_replace("sentence", r"\s+", " "))
+    return {r["text"]: r["name"] for r in table.select("name", normalised(sentence).alias("text")).collect()}
+
+
+def sentence_pattern(known: list[str]) -> str:
+    """Matches each of ``known`` between two ends of a text.
+
+    Lines may break anywhere inside; a sentence's mark, such as the colon of a tag, only
+    where the known sentence has one too. Of sentences that start alike the longest counts.
+    """
+    forms = [r"(?: [EL])*+ ".join(part.replace(".", r"\.").replace(" ", "(?: L)*+ ") for part in text.split(" E "))
+             for text in sorted(known, key=len, reverse=True)]
+    return rf"(?:^|[PEL] )({'|'.join(forms)})(?= [PEL]|$)"
 
 
 def common_parts(texts: list[str], least: int = 7) -> list[str]:
@@ -124,12 +140,12 @@ def find_licences(documents: DataFrame, sentences: dict[str, list[str]] = SENTEN
     nothing is known. ``sentences`` and ``rules`` are small tables of the caller.
     """
     known = known_sentences(documents, sentences)
-    ids = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    shared = common_parts(list(known))
+    plain = {text.replace(" E ", " "): name for text, name in known.items()}
+    ids = F.create_map(*(F.lit(x) for pair in plain.items() for x in pair))
+    shared = common_parts(list(plain))
     names_one = lambda text: reduce(or_, (F.lower(text).contains(part) for part in shared))
-    parts = F.split(F.col("text"), SENTENCE_END, -1)
-    named = F.filter(F.transform(parts, lambda s: F.when(names_one(s), F.try_element_at(ids, normalised(s)))),
-                     lambda x: x.isNotNull())
+    matches = F.regexp_extract_all(normalised(F.col("text")), F.lit(sentence_pattern(list(known))), F.lit(1))
+    named = F.transform(matches, lambda m: F.try_element_at(ids, F.regexp_replace(m, " [EL](?= )", "")))
     found = F.when(names_one(F.col("text")), named)
 
     def licences(names: Column) -> Column:

@@ -107,6 +107,16 @@ def test_licence_sentences_and_rules(spark):
                    7: ["Apache-2.0", "CC-BY-NC-4.0"], 8: ["BSD-3-Clause"]}
 
 
+def test_every_licence_sentence_is_found_after_an_open_line(spark):
+    known = [(name, form) for name, forms in license_rules.SENTENCES.items() for form in forms]
+    texts = [f"a line without a stop\n{form}\nmore" for _, form in known]
+    texts += [f"# a line without a stop\n# {form.replace(' ', chr(10) + '# ')}\n# more" for _, form in known]
+    texts += [f"not quite {form}" for _, form in known if ":" not in form and ";" not in form]
+    got = {r.doc_id: r.sentence_ids for r in license_rules.find_licences(rows(spark, texts)).collect()}
+    wanted = [[name] for name, _ in known] * 2
+    assert [got[i] for i in range(len(texts))] == wanted + [[]] * (len(texts) - len(wanted))
+
+
 def test_empty_tables(spark):
     empty = rows(spark, [])
     assert disclosure.find_private_spans(empty).count() == 0
