@@ -1,16 +1,19 @@
 """Lines that repeat an earlier line, exactly or up to a few edits.
 
-Lines are cut into edits + 1 even segments, each of two halves. Where two lines are within
-``edits`` edits of each other, the edits leave one segment alone, and also at least one half
-of another. Both stand in the other line, moved by no more than the edits allow. So each line
-indexes its segments, each with a half of another one, by its length, and looks up the
-substrings that can match for every length up to ``edits`` shorter. As most of the line must
-agree, lines from one template do not all meet. Lines that do are compared by banded edit
-distance.
+Where two lines are within ``edits`` edits of each other, their first halves or their last
+halves differ by no more than half of the edits. So each line indexes its start and, read
+backwards, its end. Either is cut into even segments, one more than it may have edits, each
+of two pieces. The edits leave one segment alone, and also at least one piece of another.
+Both stand in the other line, moved by no more than the edits before them. Lines that agree
+on such a pair, and hold some letters about as often, are compared by banded edit distance.
+
+How long a start is depends on the line's length, rounded down to one of a few steps; a line
+is looked up under each step that a line up to ``edits`` shorter can have.
 
 A line goes when an earlier one (by doc_id, then place) equals it or is within ``edits``
-edits of it; the first of its kind stays. Lines under ``least`` characters are left alone,
-as a few edits make another line of them.
+edits of it; the first of its kind stays. Lines under ``least`` characters go only when they
+are exact copies, as a few edits make another line of them. Lines under ``least_exact``, such as
+closing brackets, belong to the form of their text and stay.
 
 Everything runs as DataFrame expressions. Equal lines are merged before anything is
 shuffled by segment, so a popular line costs no more than a rare one. Null texts have no
@@ -28,40 +31,62 @@ from kestrel.llm.tables import stored
 PLACE = f"coalesce(doc_id, {2**63 - 1})::decimal(20,0) * 10000000000BD + at"
 
 
-def _moves(before: int, between: int, after: int, less: int, edits: int) -> list[tuple[int, int]]:
-    """How far the earlier and the later part can have moved in a line that is ``less`` longer.
+#: Letters whose numbers in a line are kept beside its keys, modulo 16, as is its length.
+LETTERS = "etaoinr"
+COUNTS = " | ".join([f"shiftleft((size - length(replace(line, '{c}', ''))) % 16, {4 * i})" for i, c in enumerate(LETTERS)]
+                    + [f"shiftleft(size % 16, {4 * len(LETTERS)})"])
+
+
+def _may_be_near(a: str, b: str, edits: int) -> str:
+    """SQL for whether two ``COUNTS`` allow ``edits``: each changes the length by one and two letters' numbers at most."""
+    count = lambda x, i: f"(shiftright({x}, {4 * i}) & 15)"
+    ahead = lambda x, y, i: f"(({count(x, i)} - {count(y, i)}) & 15)"
+    apart = [f"least({ahead(a, b, i)}, {ahead(b, a, i)})" for i in range(len(LETTERS) + 1)]
+    return f"{apart[-1]} <= {edits} AND {' + '.join(apart[:-1])} <= {2 * edits}"
+
+
+def _rounded(size: str) -> str:
+    """SQL for a length rounded down to its three leading binary digits."""
+    return f"({size} - {size} % shiftleft(1, greatest(0, length(bin({size})) - 3)))"
 
-    All edits lie in the halves before, between and after the parts; without halves
-    there, nothing moves there.
+
+def _moves(before: int, between: int, edits: int) -> list[tuple[int, int]]:
+    """How far the earlier and the later part can have moved in the other line.
+
+    All edits lie in the pieces before and between the parts; without pieces there,
+    nothing moves there.
     """
     return [(a, b) for a in range(-edits, edits + 1) for b in range(-edits, edits + 1)
-            if abs(a) + abs(b - a) + abs(less - b) <= edits
-            and (before or a == 0) and (between or b == a) and (after or b == less)]
+            if abs(a) + abs(b - a) <= edits and (before or a == 0) and (between or b == a)]
 
 
 def segment_keys(edits: int) -> tuple[list[str], list[str]]:
-    """SQL for the keys of ``line`` (of ``size`` characters): as indexed, and as looked up."""
-    halves = 2 * (edits + 1)
-
-    def part(length: str, at: int, count: int, move: int) -> str:
-        # Where the length does not divide evenly, the last halves are longer by one
-        start = lambda k: f"({k} * (({length}) div {halves}) + greatest(0, {k} - {halves} + ({length}) % {halves}))"
-        return f"substr(line, int({start(at)}) + 1 + {move}, int({start(at + count)} - {start(at)}))"
-
-    def key(less: int, segment: int, half: int, moves: tuple[int, int]) -> str:
-        length = "size" if less == 0 else f"size - {less}"
-        of_segment, of_half = moves if 2 * segment < half else moves[::-1]
-        return (f"xxhash64({length}, {segment}, {half}, {part(length, 2 * segment, 2, of_segment)}, "
-                f"{part(length, half, 1, of_half)})")
-
-    pairs = [(i, j) for i in range(edits + 1) for j in range(halves) if j // 2 != i]
-    indexed = [key(0, i, j, (0, 0)) for i, j in pairs]
-    looked_up = []
-    for less in range(edits + 1):
+    """SQL for the keys of ``line`` and ``back`` (the line backwards), taken as ``rounded`` long.
+
+    First those a line is indexed by, then those it is looked up by.
+    """
+    most = edits // 2
+    pieces = 2 * (most + 1)
+    length = "(rounded div 2)"
+
+    def part(text: str, at: int, count: int, move: int) -> str:
+        # Where the length does not divide evenly, the last pieces are longer by one
+        start = lambda k: f"({k} * ({length} div {pieces}) + greatest(0, {k} - {pieces} + {length} % {pieces}))"
+        return f"substr({text}, int({start(at)}) + 1 + {move}, int({start(at + count)} - {start(at)}))"
+
+    def key(text: str, segment: int, piece: int, moves: tuple[int, int]) -> str:
+        of_segment, of_piece = moves if 2 * segment < piece else moves[::-1]
+        other = part(text, piece, 1, of_piece) if most else "''"
+        return f"xxhash64(rounded, '{text}', {segment}, {piece}, {part(text, 2 * segment, 2, of_segment)}, {other})"
+
+    pairs = [(i, j) for i in range(most + 1) for j in range(pieces) if j // 2 != i] or [(0, 0)]
+    indexed, looked_up = [], []
+    for text in ("line", "back"):
         for i, j in pairs:
-            gaps = (2 * i, j - 2 * i - 2, halves - j - 1) if 2 * i < j else (j, 2 * i - j - 1, halves - 2 * i - 2)
-            looked_up += [key(less, i, j, moves) for moves in _moves(*gaps, less, edits)]
-    return indexed, [k for k in looked_up if k not in indexed]
+            gaps = (2 * i, j - 2 * i - 2) if 2 * i < j else (j, 2 * i - j - 1)
+            indexed.append(key(text, i, j, (0, 0)))
+            looked_up += [key(text, i, j, moves) for moves in _moves(*gaps, most)]
+    return indexed, looked_up
 
 
 def lines(documents: DataFrame, least: int) -> DataFrame:
@@ -71,24 +96,21 @@ def lines(documents: DataFrame, least: int) -> DataFrame:
             .where(F.col("size") >= least).withColumn("same", F.xxhash64("line")))
 
 
-def repeated_lines(documents: DataFrame, edits: int = 1, least: int = 40) -> DataFrame:
+def repeated_lines(documents: DataFrame, edits: int = 3, least: int = 40, least_exact: int = 5) -> DataFrame:
     """doc_id, text_key, removed: the places (from 0) of lines to remove, for documents that have any."""
     indexed, looked_up = segment_keys(edits)
-    names = [f"k{i}" for i in range(len(indexed) + len(looked_up))]
-    every = lines(documents, least)
-    # Only numbers are kept of a line: they merge before the shuffle
-    keyed = every.select("same", F.expr(PLACE).alias("place"),
-                         *(F.expr(k).alias(n) for k, n in zip([*indexed, *looked_up], names, strict=True)))
-    kinds = stored(keyed.groupBy("same").agg(F.count("*").alias("n"), F.min("place").alias("place"),
-                                             *(F.min(n).alias(n) for n in names)), "line-kinds")
-    side = lambda keys, name: kinds.select(F.col("same").alias(name), F.explode(F.array(*keys)).alias("key"))
-    pairs = stored(side(names[: len(indexed)], "a").join(side(names, "b"), "key").where("a != b")
+    every = lines(documents, min(least, least_exact))
+    kinds = stored(every.groupBy("same").agg(F.count("*").alias("n"), F.min(F.expr(PLACE)).alias("place"),
+                                             F.max(F.when(F.col("size") >= least, F.col("line"))).alias("line")), "line-kinds")
+    compared = kinds.where("line IS NOT NULL").select("same", "line", F.reverse("line").alias("back"), F.length("line").alias("size")).withColumn("counts", F.expr(COUNTS))
+    steps = f"array_distinct(transform(sequence(0, {edits}), less -> {_rounded('greatest(size - less, 0)')}))"
+    side = lambda rounded, keys, name: (compared.withColumn("rounded", F.explode(F.expr(rounded)))
+                                        .select(F.col("same").alias(name), F.col("counts").alias(f"{name}_counts"),
+                                                F.explode(F.array(*map(F.expr, keys))).alias("key")))
+    pairs = stored(side(f"array({_rounded('size')})", indexed, "a").join(side(steps, looked_up, "b"), "key")
+                   .where("a != b").where(_may_be_near("a_counts", "b_counts", edits))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct(), "line-wanted")
-    texts = (every.select("same", "line").join(wanted, "same", "left_semi")
-             .groupBy("same").agg(F.max("line").alias("line"))
-             .join(kinds.select("same", "place"), "same"))
-    named = lambda name: texts.select(F.col("same").alias(name), F.struct("place", "line").alias(f"{name}_line"))
+    named = lambda name: kinds.select(F.col("same").alias(name), F.struct("place", "line").alias(f"{name}_line"))
     near = (pairs.join(named("a"), "a").join(named("b"), "b")
             .where(F.levenshtein("a_line.line", "b_line.line", edits) >= 0)
             .select(F.when(F.col("a_line.place") > F.col("b_line.place"), F.col("a")).otherwise(F.col("b")).alias("same"))
@@ -100,9 +122,9 @@ def repeated_lines(documents: DataFrame, edits: int = 1, least: int = 40) -> Dat
             .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("at")).alias("removed")))
 
 
-def deduplicate_lines(documents: DataFrame, edits: int = 1, least: int = 40) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, edits: int = 3, least: int = 40, least_exact: int = 5) -> DataFrame:
     """``documents`` without repeated lines; documents that consist of them alone go."""
-    removed = repeated_lines(documents, edits, least).select(
+    removed = repeated_lines(documents, edits, least, least_exact).select(
         F.struct("doc_id", "text_key").alias("own_key"), F.col("removed").alias("own_removed"))
     rows = documents.select(F.struct(*documents.columns).alias("row"),
                             F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("own_key"))

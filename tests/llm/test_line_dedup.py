@@ -23,8 +23,8 @@ def edited(rng, line, edits):
     return line
 
 
-def expected(texts, edits, least):
-    seen, out = [], {}
+def expected(texts, edits, least, least_exact=5):
+    seen, short, out = [], set(), {}
     for i, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             line = line.strip(" ")
@@ -32,6 +32,10 @@ def expected(texts, edits, least):
                 if any(abs(len(line) - len(o)) <= edits and distance(line, o) <= edits for o in seen):
                     out.setdefault(i, []).append(at)
                 seen.append(line)
+            elif len(line) >= least_exact:
+                if line in short:
+                    out.setdefault(i, []).append(at)
+                short.add(line)
     return out
 
 
@@ -46,6 +50,16 @@ def test_equals_all_pairs(spark):
         assert got == expected(texts, edits, 18)
 
 
+def test_short_copies_and_changed_words_go_by_default(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdefgh ij") for _ in range(rng.randrange(40, 90))).strip().ljust(40, "x") for _ in range(40)]
+    texts = ["\n".join(lines), "All rights reserved.\n}", "own\nAll rights reserved.\n}", "All rights deserved."]
+    texts += [edited(rng, line, n) for line in lines for n in (2, 3, 3, 4, 5)]
+    frame = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(frame).collect()}
+    assert got == expected(texts, 3, 40) and got[2] == [1] and 3 not in got and len(got) > 120
+
+
 def test_documents_lose_their_repeated_lines(spark):
     line = "A line that is long enough to be compared with others."
     texts = [line, f"{line}\nown", line.replace("long", "lang"), None, "", "own"]
