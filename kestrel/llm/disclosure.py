@@ -64,10 +64,10 @@ def _sides(reach: int) -> str:
 
 
 def document_frequencies(documents: DataFrame, words: DataFrame) -> DataFrame:
-    """word, n_documents: documents that hold each of ``words``, over all documents."""
+    """word, n_documents: distinct texts that hold each of ``words``, over all documents."""
     held = F.array_distinct(F.split(F.lower("text"), f"[^{WORD_CHARS}]+"))
-    return (documents.select(F.explode(F.filter(held, lambda w: F.length(w) >= MIN_WORD)).alias("word"))
-            .join(words, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_documents")))
+    return (documents.select(text_key("text").alias("key"), F.explode(F.filter(held, lambda w: F.length(w) >= MIN_WORD)).alias("word"))
+            .join(words, "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("n_documents")))
 
 
 def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
@@ -75,7 +75,7 @@ def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
     """match, word, disclosure, action for words that give an identifier away.
 
     ``nearby`` has a row (key, match, context, word) for each word near an identifier.
-    Repeated contexts count once, so copies of a document are no evidence. Words near
+    Repeated contexts and texts count once, so copies of a document are no evidence. Words near
     too many identifiers to disclose one are left out before the corpus is counted. The
     words that remain are stored, so that their real size decides how they are joined.
     """
@@ -117,7 +117,7 @@ def find_private_spans(documents: DataFrame, reach: int = 80, min_contexts: int
               .select("key", "match", "context", F.lower("at.match").alias("word"),
                       (F.col("start") + F.col("at.start")).alias("start"),
                       (F.col("start") + F.col("at.end")).alias("end"), F.col("at.match").alias("written")))
-    telling = disclosing_words(nearby, texts, scanned.count(),
+    telling = disclosing_words(nearby, texts, scanned.select("key").distinct().count(),
                                min_contexts, generalise_at, remove_at)
     added = (nearby.join(telling, ["match", "word"])
              .groupBy("key").agg(F.collect_set(F.struct(

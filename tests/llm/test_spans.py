@@ -88,6 +88,13 @@ def test_words_that_disclose_an_identifier(spark):
     assert [clean[i] for i in range(4, len(texts))] == texts[4:]
 
 
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    near = [f"note {w} by Quillfeather ann@mail.example.com about the {w} thing" for w in ("red", "blue", "green", "grey")]
+    texts = near + near[:1] * 300 + [f"about the weather and the note {i}" for i in range(60)]
+    found = disclosure.find_private_spans(rows(spark, texts)).collect()
+    assert all("Quillfeather" in {s.match for s in r.spans} for r in found if r.doc_id < 304)
+
+
 def test_weak_parts_need_a_complement(spark):
     texts = ["user=svc-report then https://db.example.com:5432/x", "user=svc-report alone", "https://example.com alone",
              "user=svc-report" + " pad" * 200 + " https://example.com", "token=abcdefgh at https://api.example.com/v1",
