@@ -1,11 +1,11 @@
-"""Personal data in texts, and words nearby that would give a person away.
+"""Personal data in texts, and words that would give a person away.
 
 Direct identifiers (e-mail, IP, payment card and phone numbers) are found by
 pattern. Words near them can identify the same person after the number itself is
 gone. How much a word tells about an identifier is measured over the corpus: the
 information (in bits) that seeing the word gives about the identifier, as a share
 of the bits needed to single the identifier out. Words above the lower threshold
-are replaced by a general label, words above the upper one are removed.
+are replaced by a general label, words above the upper one are removed, wherever they stand.
 
 Everything runs as DataFrame expressions. Rows: null texts count as empty, repeated
 rows are kept and get equal results, other columns of the input are ignored, and
@@ -36,6 +36,7 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 WORD_CHARS = r"\p{L}\p{M}"
 MIN_WORD = 4
+WORD = rf"[{WORD_CHARS}]{{{MIN_WORD},}}"
 NEARBY_WORD = rf"(?<![^\s\"'(])[{WORD_CHARS}]{{{MIN_WORD},}}(?=[.,;:!?)\"']{{0,3}}(?:\s|$))"
 
 
@@ -63,21 +64,23 @@ def _sides(reach: int) -> str:
     return f"flatten(transform(spans, s -> array({before}, {side('s.end', reach)})))"
 
 
-def document_frequencies(documents: DataFrame, words: DataFrame) -> DataFrame:
-    """word, n_documents: distinct texts that hold each of ``words``, over all documents."""
+def holders(documents: DataFrame, words: DataFrame) -> DataFrame:
+    """word, key: the distinct texts that hold each of ``words``, over all documents."""
     held = F.array_distinct(F.split(F.lower("text"), f"[^{WORD_CHARS}]+"))
     return (documents.select(text_key("text").alias("key"), F.explode(F.filter(held, lambda w: F.length(w) >= MIN_WORD)).alias("word"))
-            .join(words, "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("n_documents")))
+            .join(words, "word", "left_semi").distinct())
 
 
 def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
                      min_contexts: int, generalise_at: float, remove_at: float) -> DataFrame:
-    """match, word, disclosure, action for words that give an identifier away.
+    """key, word, action: words that give an identifier away, for every text that holds them.
 
     ``nearby`` has a row (key, match, context, word) for each word near an identifier.
-    Repeated contexts and texts count once, so copies of a document are no evidence. Words near
-    too many identifiers to disclose one are left out before the corpus is counted. The
-    words that remain are stored, so that their real size decides how they are joined.
+    Repeated contexts and texts count once, so copies of a document are no evidence. A word
+    seen in fewer than ``min_contexts`` contexts with an identifier counts as if one more text
+    held it without the identifier. Words near too many identifiers to disclose one are left
+    out before the corpus is counted. The words that remain are stored, so that their real
+    size decides how they are joined.
     """
     seen = nearby.select("match", "context", "word").distinct()
     entities = seen.select("match", "context").distinct().groupBy("match").agg(F.count("*").alias("n_match"))
@@ -85,25 +88,30 @@ def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
     near = nearby.select("word", "key").distinct().groupBy("word").agg(F.count("*").alias("n_near"))
     total = F.lit(float(max(n_documents, 2)))
     surprise = -F.log2(F.least(F.col("n_match") / total, F.lit(0.5)))
-    disclosure = lambda holders: (surprise + F.log2(F.least(F.col("n_both") / F.col(holders), F.lit(1.0)))) / surprise
+    unseen = F.when(F.col("n_both") < min_contexts, 1).otherwise(0)
+    # A text has two sides around an identifier, so contexts can outnumber the texts
+    share = lambda held: F.least(F.col("n_both"), F.col(held)) / (F.col(held) + unseen)
+    disclosure = lambda held: (surprise + F.log2(share(held))) / surprise
     pairs = stored(seen.groupBy("match", "word").agg(F.count("*").alias("n_both"))
-                   .where(F.col("n_both") >= min_contexts).join(entities, "match").join(near, "word")
+                   .join(entities, "match").join(near, "word")
                    .where(disclosure("n_near") >= generalise_at), "private-words")
-    frequencies = document_frequencies(documents, pairs.select("word").distinct())
-    return (pairs.join(frequencies, "word")
-            .withColumn("disclosure", disclosure("n_documents"))
-            .where(F.col("disclosure") >= generalise_at)
-            .select("match", "word", "disclosure",
-                    F.when(F.col("disclosure") >= remove_at, REMOVE).otherwise(GENERALISE).alias("action")))
+    held = stored(holders(documents, pairs.select("word").distinct()), "private-holders")
+    frequencies = held.groupBy("word").agg(F.count("*").alias("n_documents"))
+    telling = (pairs.join(frequencies, "word").withColumn("disclosure", disclosure("n_documents"))
+               .where(F.col("disclosure") >= generalise_at)
+               .groupBy("word").agg(F.max("disclosure").alias("disclosure")))
+    return held.join(telling, "word").select(
+        "key", "word", F.when(F.col("disclosure") >= remove_at, REMOVE).otherwise(GENERALISE).alias("action"))
 
 
 def find_private_spans(documents: DataFrame, reach: int = 80, min_contexts: int = 3,
                        generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """doc_id, key, base_spans, spans for each row of ``documents`` (doc_id, text).
 
-    ``base_spans`` are the direct identifiers; ``spans`` adds disclosing words
-    within ``reach`` characters of one. A word needs ``min_contexts`` different
-    surroundings with the same identifier.
+    ``base_spans`` are the direct identifiers; ``spans`` adds every occurrence, in any
+    text, of words that disclose one. Such words are looked for within ``reach``
+    characters of identifiers; those seen in fewer than ``min_contexts`` different
+    surroundings with the same identifier are judged by smoothed counts.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     scanned = stored(
@@ -112,16 +120,17 @@ def find_private_spans(documents: DataFrame, reach: int = 80, min_contexts: int
         .select("doc_id", "key", "found.*"), "private-spans")
     nearby = (scanned.where(F.size("sides") > 0).select("key", "sides").dropDuplicates(["key"])
               .select("key", F.explode("sides").alias("side"))
-              .select("key", "side.match", F.xxhash64("side.text").alias("context"), "side.start",
+              .select("key", "side.match", F.xxhash64("side.text").alias("context"),
                       F.explode(F.expr(match_spans("side.text", "word", NEARBY_WORD))).alias("at"))
-              .select("key", "match", "context", F.lower("at.match").alias("word"),
-                      (F.col("start") + F.col("at.start")).alias("start"),
-                      (F.col("start") + F.col("at.end")).alias("end"), F.col("at.match").alias("written")))
+              .select("key", "match", "context", F.lower("at.match").alias("word")))
     telling = disclosing_words(nearby, texts, scanned.select("key").distinct().count(),
                                min_contexts, generalise_at, remove_at)
-    added = (nearby.join(telling, ["match", "word"])
-             .groupBy("key").agg(F.collect_set(F.struct(
-                 "start", "end", F.col("action").alias("kind"), F.col("written").alias("match"))).alias("added")))
+    wanted = stored(telling.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "action"))).alias("actions")),
+                    "private-texts")
+    places = (f"transform(filter({match_spans('text', 'word', WORD)}, s -> map_contains_key(actions, lower(s.match))), "
+              "s -> named_struct('start', s.start, 'end', s.end, 'kind', actions[lower(s.match)], 'match', s.match))")
+    added = (texts.select(text_key("text").alias("key"), "text").join(wanted, "key")
+             .select("key", F.expr(places).alias("added")).dropDuplicates(["key"]))
     every = f"concat(base_spans, coalesce(added, cast(array() AS {SPAN})))"
     return (scanned.drop("sides").join(added, "key", "left")
             .select("doc_id", "key", "base_spans", F.expr(ordered(every, KINDS)).alias("spans")))

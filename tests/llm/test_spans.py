@@ -95,6 +95,14 @@ def test_copies_do_not_hide_a_disclosing_word(spark):
     assert all("Quillfeather" in {s.match for s in r.spans} for r in found if r.doc_id < 304)
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    texts = ["by Quillfeather ann@mail.example.com" + " and so on" * 30 + " said Quillfeather", "a letter to Quillfeather-Smith"]
+    documents = rows(spark, texts + [f"and a letter about the weather said {i}" for i in range(1000)])
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(documents, disclosure.find_private_spans(documents)).collect()}
+    assert not any("Quillfeather" in text for text in clean.values())
+    assert clean[1].startswith("a letter to ") and clean[5] == "and a letter about the weather said 3"
+
+
 def test_weak_parts_need_a_complement(spark):
     texts = ["user=svc-report then https://db.example.com:5432/x", "user=svc-report alone", "https://example.com alone",
              "user=svc-report" + " pad" * 200 + " https://example.com", "token=abcdefgh at https://api.example.com/v1",
