@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import (compression_quality, contamination, credentials, disclosure, license_rules, line_dedup,
-                         sampled_pieces, shingle_join, vector_codes, warc)
+                         packing, sampled_pieces, shingle_join, vector_codes, warc)
 from kestrel.llm.spans import joined
 from kestrel.llm.tables import read
 from kestrel.session import run_folder
@@ -79,3 +79,9 @@ def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of each document."""
     return sampled_pieces.encode_documents(read(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document stand in sequences of 1024."""
+    pieces = packing.encode_pieces(read(spark, tables_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces.drop("ids"))
