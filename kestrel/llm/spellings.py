@@ -98,8 +98,11 @@ def near_words(words: DataFrame) -> DataFrame:
              .groupBy("key").agg(F.collect_list("entry").alias("entries")).where(F.size("entries") > 1))
     pairs = (lists.select("entries", F.explode("entries").alias("one"))
              .select("one", F.explode("entries").alias("other")).where("one.word != other.word")
-             .where(F.levenshtein("one.word", "other.word", 1) == 1))
-    return pairs.select("one.word", "one.n", F.col("other.word").alias("other"), F.col("other.n").alias("other_n")).distinct()
+             .groupBy("one", "other").agg(F.count("*").alias("shared")))
+    # Bound to the count, the comparison stays behind the grouping and each pair is compared once
+    distance = F.when(F.col("shared") > 0, F.levenshtein("one.word", "other.word", 1))
+    return pairs.where(distance == 1).select("one.word", "one.n", F.col("other.word").alias("other"),
+                                             F.col("other.n").alias("other_n"))
 
 
 def group_spellings(words: DataFrame, ratio: int = 5) -> DataFrame:
