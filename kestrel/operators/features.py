@@ -35,19 +35,28 @@ USER_WINDOW = "1 hour"
 CONTENT_WINDOW = "15 minutes"
 CONTENT_SLIDE = "5 minutes"
 
+#: Partial sums of ``bigint`` values.
+WIDE = "decimal(38,0)"
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of whole numbers that does not overflow on the way to a total."""
+    return F.sum(F.col(column).cast(WIDE)).cast(WIDE)
+
 
 def user_window_counters(events: DataFrame, window: str = USER_WINDOW,
                          extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """events, clicks and dwell_sum per user and tumbling window.
 
-    A sum beyond the ``bigint`` range is null instead of an error, and so is its average.
+    ``dwell_sum`` is a decimal, so that partial sums can be added up in any order.
+    :func:`with_user_feature_text` gives its ``bigint`` form.
     """
     return (
         events.groupBy(*extra_keys, "user_id", F.window("event_time", window).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-            F.try_sum("dwell_time_ms").alias("dwell_sum"),
+            exact_sum("dwell_time_ms").alias("dwell_sum"),
         )
         .select(
             *extra_keys, "user_id",
@@ -58,8 +67,11 @@ def user_window_counters(events: DataFrame, window: str = USER_WINDOW,
 
 
 def with_user_feature_text(counters: DataFrame) -> DataFrame:
-    """Adds the published text of click_rate and avg_dwell_time."""
-    return counters.withColumn(
+    """Adds the published text of click_rate and avg_dwell_time.
+
+    A dwell sum beyond the ``bigint`` range is null instead of an error, and so is its average.
+    """
+    return counters.withColumn("dwell_sum", F.col("dwell_sum").try_cast("bigint")).withColumn(
         CLICK_RATE, ratio_text(F.col("clicks"), F.col("events"))
     ).withColumn(AVG_DWELL_TIME, ratio_text(F.col("dwell_sum"), F.col("events")))
 
@@ -122,7 +134,7 @@ def merge_user_counters(*partials: DataFrame) -> DataFrame:
         .agg(
             F.sum("events").alias("events"),
             F.sum("clicks").alias("clicks"),
-            F.try_sum("dwell_sum").alias("dwell_sum"),
+            exact_sum("dwell_sum").try_cast("bigint").alias("dwell_sum"),
         )
         .withColumn(CLICK_RATE, safe_ratio(F.col("clicks"), F.col("events")))
         .withColumn(AVG_DWELL_TIME, safe_ratio(F.col("dwell_sum"), F.col("events")))

@@ -46,6 +46,11 @@ class InvalidEventMessage(ValueError):
         self.reason = reason
 
 
+def _once(**values: Column) -> Column:
+    """The named values as columns that are computed once, whatever reads them."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its typed fields and ``reason`` (null when usable).
 
@@ -53,27 +58,22 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     null or not a JSON object, else ``missing_field`` when an id or the type is
     absent or JSON null, else ``bad_timestamp``.
     """
-    # The parse is the output of a one-row generator: filters on the parsed
-    # fields then stay above it, so each payload is parsed exactly once and
-    # never inside the scan of a filter pushed down to the source.
-    parsed = F.inline(F.array(F.struct(
-        parse_json_fields(F.col("payload"), EVENT_FIELDS).alias("_j")
-    )))
-    fields = messages.select(*messages.columns, parsed).withColumn(
-        "_obj", is_json_object(F.col("payload"), F.col("_j"))
-    )
-    j = F.col("_j")
-    typed = fields.select(
-        *messages.columns,
-        F.when(F.col("_obj"), j["user_id"]).alias("user_id"),
-        F.when(F.col("_obj"), j["content_id"]).alias("content_id"),
-        F.when(F.col("_obj"), j["event_type"]).alias("event_type"),
-        F.when(F.col("_obj"), decimal_text_to_long(j["dwell_time_ms"])).alias("dwell_time_ms"),
-        F.when(F.col("_obj"), iso_utc_instant(j["timestamp"])).alias("event_time"),
-        F.col("_obj"),
-    )
+    # Both steps are outputs of one-row generators. Filters on the typed fields then stay
+    # above them, so each payload is parsed and checked exactly once, and never inside the
+    # scan of a filter pushed down to the source.
+    parsed = messages.select(*messages.columns, _once(_j=parse_json_fields(F.col("payload"), EVENT_FIELDS)))
+    checked = parsed.select(*messages.columns, "_j", _once(_obj=is_json_object(F.col("payload"), F.col("_j"))))
+    j, obj = F.col("_j"), F.col("_obj")
+    typed = checked.select(*messages.columns, _once(
+        user_id=F.when(obj, j["user_id"]),
+        content_id=F.when(obj, j["content_id"]),
+        event_type=F.when(obj, j["event_type"]),
+        dwell_time_ms=F.when(obj, decimal_text_to_long(j["dwell_time_ms"])),
+        event_time=F.when(obj, iso_utc_instant(j["timestamp"])),
+        _obj=obj,
+    ))
     reason = (
-        F.when(~F.col("_obj"), F.lit(MALFORMED))
+        F.when(~obj, F.lit(MALFORMED))
         .when(
             F.col("user_id").isNull() | F.col("content_id").isNull() | F.col("event_type").isNull(),
             F.lit(MISSING_FIELD),

@@ -129,3 +129,24 @@ def kept_content_events(marked: DataFrame) -> DataFrame:
 
 def behind_ms(marked: DataFrame) -> F.Column:
     return F.unix_millis("watermark") - F.unix_millis("event_time")
+
+
+def dropped_events(marked: DataFrame) -> DataFrame:
+    """user_hour, content_15m: the events that every window of a branch leaves out, in one row."""
+    count = lambda width, reach: F.count_if(F.coalesce(_closed(
+        bucket_start(F.col("event_time"), width) + F.expr(f"INTERVAL {reach} SECONDS"), F.col("watermark")), F.lit(False)))
+    return marked.agg(count(USER_WINDOW_SECONDS, USER_WINDOW_SECONDS).alias("user_hour"),
+                      count(CONTENT_SLIDE_SECONDS, CONTENT_WINDOW_SECONDS).alias("content_15m"))
+
+
+def window_slots(kept: DataFrame, slide_seconds: int) -> DataFrame:
+    """``kept`` (event, window) rows with ``slot``, a time in the last slide of their window.
+
+    A sliding window becomes a tumbling one of its slide: the slot lies in it and in no other,
+    and both end together. The slot of an event's last window is as far ahead of the event as
+    the window is longer than its slide, so a watermark on slots that is later by as much is
+    a watermark on events.
+    """
+    first_end = F.unix_micros(bucket_start(F.col("event_time"), slide_seconds)) + slide_seconds * 1_000_000
+    ahead = F.unix_micros("window_end") - first_end
+    return kept.withColumn("slot", F.timestamp_micros(F.unix_micros("event_time") + ahead))

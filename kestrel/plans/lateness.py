@@ -13,6 +13,7 @@ from kestrel.functions.numeric import ratio_text
 from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW
 from kestrel.functions.time import bucket_start
 from kestrel.operators import lateness
+from kestrel.operators.features import exact_sum
 from kestrel.plans.common import valid_events, written
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL, bucket_sql, ratio_text_sql
 
@@ -188,7 +189,7 @@ def closed_user_windows(marked: DataFrame, final_watermark) -> DataFrame:
     counts = kept.groupBy("user_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-        F.try_sum("dwell_time_ms").alias("dwell_sum"),
+        exact_sum("dwell_time_ms").try_cast("bigint").alias("dwell_sum"),
     )
     return counts.filter(F.col("window_end") <= F.lit(final_watermark)).select(
         "user_id", "window_start", "window_end", "events", "clicks", "dwell_sum",

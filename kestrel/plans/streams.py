@@ -7,11 +7,11 @@ returns what the job wrote, read back from its sinks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.enrich import METADATA_COLUMNS
-from kestrel.operators import health, store
+from kestrel.operators import health, lateness, store
 from kestrel.operators.store import freshness_ms
 from kestrel.plans.common import clock
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL
@@ -19,46 +19,17 @@ from kestrel.schemas import CONTENT_UPDATES, EVENTS
 from kestrel.session import run_folder, use_utc
 from kestrel.sources import tables
 from kestrel.sources.tables import table_path
-from kestrel.streaming import jobs
+from kestrel.streaming import feature_job, jobs
 from kestrel.streaming.batches import BatchTables
 
-USER_WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "events", "clicks", "dwell_sum",
-                       "click_rate", "avg_dwell_time"]
-CONTENT_WINDOW_COLUMNS = ["content_id", "window_start", "window_end", "views", "engagements",
-                          "engagement_rate"]
-AFFINITY_COLUMNS = ["user_id", "category", "feature_name", "affinity", "feature_value"]
 JOB_COLUMNS = ["entity_type", "entity_id", "feature_name", "feature_value", "window_start",
                "window_end", "computed_at"]
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
-def _emitted(spark: SparkSession, out_dir: str, table: str, columns: list[str], ddl: str) -> DataFrame:
-    df = jobs.emitted(spark, out_dir, table, "closed")
-    return _empty(spark, ddl) if df is None else df.select(*columns)
-
-
-_USER_DDL = ("user_id string, window_start timestamp, window_end timestamp, events bigint, "
-             "clicks bigint, dwell_sum bigint, click_rate string, avg_dwell_time string")
-_CONTENT_DDL = ("content_id string, window_start timestamp, window_end timestamp, views bigint, "
-                "engagements bigint, engagement_rate string")
-_AFFINITY_DDL = ("user_id string, category string, feature_name string, affinity bigint, "
-                 "feature_value string")
-_JOB_DDL = ("entity_type string, entity_id string, feature_name string, feature_value string, "
-            "window_start timestamp, window_end timestamp, computed_at timestamp")
-
-_METRICS_DDL = ("batch_id int, input_rows bigint, rejected bigint, late_user_drops bigint, "
-                "late_content_drops bigint, user_windows_emitted bigint, content_windows_emitted bigint, "
-                "watermark timestamp, trigger_ms bigint")
-
-
 def run_feature_job(spark: SparkSession, events_source: str, updates_source: str | None,
                     out_dir: str, user: bool = True, content: bool = True,
                     affinity: bool = True) -> str:
-    job = jobs.FeatureStreamJob(out_dir, user_windows=user, content_windows=content,
-                                affinity=affinity)
+    job = feature_job.FeatureStreamJob(out_dir, user_windows=user, content_windows=content, affinity=affinity)
     job.start(spark, events_source, updates_source if affinity else None,
               checkpoint=f"{out_dir}/_checkpoint")
     return out_dir
@@ -75,13 +46,13 @@ def _feature_job(spark: SparkSession, tables_dir: str, name: str, **branches) ->
 def stream_user_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly user features from the event stream, each window emitted once when it closes."""
     out = _feature_job(spark, tables_dir, "stream_user_tumbling", content=False, affinity=False)
-    return _emitted(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)
+    return feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS).drop("batch_id")
 
 
 def stream_content_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content engagement over sliding windows from the event stream."""
     out = _feature_job(spark, tables_dir, "stream_content_sliding", user=False, affinity=False)
-    return _emitted(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)
+    return feature_job.written(spark, out, "content_windows", feature_job.CONTENT_WINDOWS).drop("batch_id")
 
 
 def stream_user_tumbling_native(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +61,7 @@ def stream_user_tumbling_native(spark: SparkSession, tables_dir: str) -> DataFra
     out = run_folder(spark, "stream_user_tumbling_native")
     jobs.native_window_stream(spark, table_path(tables_dir, "event_messages"), f"{out}/windows",
                               f"{out}/_checkpoint", branch="user")
-    return spark.read.schema(_USER_DDL).parquet(f"{out}/windows").select(*USER_WINDOW_COLUMNS)
+    return spark.read.schema(feature_job.USER_WINDOWS).parquet(f"{out}/windows")
 
 
 def stream_content_sliding_native(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,28 +70,24 @@ def stream_content_sliding_native(spark: SparkSession, tables_dir: str) -> DataF
     out = run_folder(spark, "stream_content_sliding_native")
     jobs.native_window_stream(spark, table_path(tables_dir, "event_messages"), f"{out}/windows",
                               f"{out}/_checkpoint", branch="content")
-    return spark.read.schema(_CONTENT_DDL).parquet(f"{out}/windows").select(*CONTENT_WINDOW_COLUMNS)
+    return spark.read.schema(feature_job.CONTENT_WINDOWS).parquet(f"{out}/windows")
 
 
 def stream_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category affinity kept up to date from the event and metadata streams."""
     out = _feature_job(spark, tables_dir, "stream_affinity", user=False, content=False)
-    final = jobs.final_affinity(spark, out)
-    return _empty(spark, _AFFINITY_DDL) if final is None else final
+    return feature_job.final_affinity(spark, out)
 
 
 def affinity_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every affinity update as emitted: the new count per key and micro-batch."""
     out = _feature_job(spark, tables_dir, "affinity_changelog", user=False, content=False)
-    updates = jobs.affinity_updates(spark, out)
-    return _empty(spark, _AFFINITY_DDL + ", batch_id int") if updates is None else updates
+    return feature_job.affinity_updates(spark, out)
 
 
 def job_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final feature rows of a job run: every window once, affinity at its last count."""
-    log = jobs.read_feature_log(spark, out_dir)
-    if log is None:
-        return _empty(spark, _JOB_DDL)
+    log = feature_job.read_feature_log(spark, out_dir)
     windows = log.filter(F.col("window_start").isNotNull()).select(*JOB_COLUMNS)
     last = F.max_by(F.struct("entity_type", "feature_value", "computed_at"), F.col("batch_id"))
     affinity = (
@@ -140,25 +107,26 @@ def feature_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_result(spark, _feature_job(spark, tables_dir, "feature_stream_job"))
 
 
-_SERVED_DDL = ("entity_type string, entity_id string, feature_name string, feature_value string, "
-               "computed_at string")
-
-
 def feature_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The online store: the feature job's records, compacted by key and read back from their JSON."""
-    log = jobs.read_feature_log(spark, _feature_job(spark, tables_dir, "feature_topic_job"))
-    return _empty(spark, _SERVED_DDL) if log is None else store.compacted_topic(log)
+    return store.compacted_topic(feature_job.read_feature_log(spark, _feature_job(spark, tables_dir, "feature_topic_job")))
+
+
+def feature_job_live_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last health sample that the running feature job took of each of its branches."""
+    out = _feature_job(spark, tables_dir, "feature_job_live_health")
+    samples = feature_job.health_samples(spark, out, lateness.WATERMARK_DELAY_SECONDS)
+    last = F.max_by(F.struct("sample_ts", "watermark_ms", "lag_ms", "late_dropped"), "batch_id")
+    return samples.groupBy("branch").agg(last.alias("r")).select("branch", "r.*")
 
 
 def feature_job_watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature job's own watermark and its lag at every health poll with new messages."""
     use_utc(spark)
     out = run_folder(spark, "feature_job_watermark_lag")
-    job = jobs.FeatureStreamJob(out, user_windows=False, content_windows=False, affinity=False, polls=True)
+    job = feature_job.FeatureStreamJob(out, user_windows=False, content_windows=False, affinity=False, polls=True)
     job.start(spark, table_path(tables_dir, "event_messages"), None, checkpoint=f"{out}/_checkpoint")
-    polls = BatchTables(spark, out).read_all("polls")
-    if polls is None:
-        polls = _empty(spark, "poll_ts timestamp, messages bigint, newest_event timestamp")
+    polls = feature_job.written(spark, out, "polls", "poll_ts timestamp, messages bigint, newest_event timestamp")
     return health.watermark_at_polls(polls, job.delay_seconds)
 
 
@@ -229,7 +197,7 @@ def stream_latest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_latest_metadata")
     jobs.latest_metadata_stream(spark, table_path(tables_dir, "content_updates"), out,
                                 f"{out}/_checkpoint")
-    return jobs.read_snapshot(spark, out, CONTENT_UPDATES, ["content_id"]).select(*METADATA_COLUMNS)
+    return jobs.read_latest(spark, out, CONTENT_UPDATES, ["content_id"]).select(*METADATA_COLUMNS)
 
 
 def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -238,7 +206,7 @@ def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> Da
     out = run_folder(spark, "feature_dashboard_feed")
     jobs.latest_feature_stream(spark, table_path(tables_dir, "feature_records"), out,
                                f"{out}/_checkpoint")
-    latest = jobs.read_snapshot(spark, out, jobs.LATEST_FEATURE_SCHEMA, ["entity_id", "feature_name"])
+    latest = jobs.read_latest(spark, out, jobs.LATEST_FEATURE_SCHEMA, ["entity_id", "feature_name"])
     return latest.select(
         "entity_id", "feature_name", "record_offset", "feature_value", "computed_at",
         freshness_ms(F.col("computed_at"), clock(now)).alias("freshness_ms"),
@@ -259,9 +227,8 @@ def batch_stream_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = _feature_job(spark, tables_dir, "batch_stream_skew", affinity=False)
     streamed = feat.union_features(
-        feat.user_feature_rows(_emitted(spark, out, "user_windows", USER_WINDOW_COLUMNS, _USER_DDL)),
-        feat.content_feature_rows(
-            _emitted(spark, out, "content_windows", CONTENT_WINDOW_COLUMNS, _CONTENT_DDL)),
+        feat.user_feature_rows(feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS)),
+        feat.content_feature_rows(feature_job.written(spark, out, "content_windows", feature_job.CONTENT_WINDOWS)),
     )
     events = valid_events(spark, tables_dir)
     batch = feat.union_features(
@@ -286,45 +253,39 @@ def feature_job_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per micro-batch health of the feature job, from its own outputs.
 
     Runs the job over the stored logs and reports, for each batch: input rows
-    and processing time (from the job's commits), messages
+    and processing time, messages
     quarantined, late (event, window) drops per branch, windows emitted per
     branch, and the watermark after the batch. These are the exact figures a
     health view would otherwise sample from operator metrics.
     """
     use_utc(spark)
     out = run_folder(spark, "feature_job_batch_metrics")
-    job = jobs.FeatureStreamJob(out, affinity=False)
+    job = feature_job.FeatureStreamJob(out, affinity=False)
     job.start(spark, table_path(tables_dir, "event_messages"), None, checkpoint=f"{out}/_checkpoint")
     return batch_metrics(spark, out, job.delay_seconds)
 
 
 def batch_metrics(spark: SparkSession, out_dir: str, delay_seconds: int) -> DataFrame:
-    """The figures of every micro-batch that a feature job has committed to ``out_dir``."""
-    bt = BatchTables(spark, out_dir)
-
-    def per_batch(table: str, name: str, where=None) -> DataFrame:
-        rows = bt.read_all(table)
-        if rows is None:
-            return spark.createDataFrame([], f"batch_id int, {name} bigint")
-        if where is not None:
-            rows = rows.filter(where)
-        return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
-
-    closed = F.col("closed").cast("string") == "true"
-    parts = [
-        per_batch("quarantine", "rejected"),
-        per_batch("late_events", "late_user_drops", F.col("branch") == "user_hour"),
-        per_batch("late_events", "late_content_drops", F.col("branch") == "content_15m"),
-        per_batch("user_windows", "user_windows_emitted", closed),
-        per_batch("content_windows", "content_windows_emitted", closed),
-    ]
-    meta = bt.read_all("meta")
-    if meta is None:
-        return _empty(spark, _METRICS_DDL)
-    result = meta.select("batch_id", "input_rows", "trigger_ms", F.timestamp_micros(
-        F.col("max_event_us") - F.lit(delay_seconds * 1_000_000)).alias("watermark"))
-    for part in parts:
-        result = result.join(part, "batch_id", "left")
+    """The figures of every micro-batch of events that a feature job has read.
+
+    A window is counted for the batch whose watermark closed it.
+    """
+    watermark = F.col("newest_event") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    batches = feature_job.progress(spark, out_dir).select(
+        "batch_id", "input_rows", "rejected", watermark.alias("watermark"),
+        (F.unix_millis("sampled_at") - F.unix_millis("started_at")).alias("trigger_ms"))
+    late = feature_job.written(spark, out_dir, "late_events", "branch string").groupBy("batch_id").agg(
+        F.count_if(F.col("branch") == "user_hour").alias("late_user_drops"),
+        F.count_if(F.col("branch") == "content_15m").alias("late_content_drops"))
+    result = batches.join(late, "batch_id", "left")
+    # One row per time at which windows end, and one per batch
+    reached = Window.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    for table, name in (("user_windows", "user_windows_emitted"), ("content_windows", "content_windows_emitted")):
+        ends = feature_job.written(spark, out_dir, table, "window_end timestamp").groupBy("window_end").agg(
+            F.count(F.lit(1)).alias("n")).select(F.unix_micros("window_end").alias("at"), "n", F.lit(None).cast("int").alias("own"))
+        both = ends.unionByName(batches.select(F.unix_micros("watermark").alias("at"), F.lit(0).alias("n"), F.col("batch_id").alias("own")))
+        closed = both.withColumn("batch_id", F.min("own").over(reached)).groupBy("batch_id").agg(F.sum("n").alias(name))
+        result = result.join(closed, "batch_id", "left")
     counts = ["rejected", "late_user_drops", "late_content_drops", "user_windows_emitted",
               "content_windows_emitted"]
     return result.select(

@@ -1,26 +1,16 @@
-"""Per-micro-batch folders: exactly-once output and state for ``foreachBatch``.
+"""Per-micro-batch folders: exactly-once output for ``foreachBatch``.
 
 Every table a job writes from a micro-batch goes to
 ``<root>/<table>/batch_id=<n>`` and is overwritten as a whole. When Spark
 replays a batch after a failure it rewrites the same folder with the same
-rows, so nothing is written twice. State tables are read from the newest
-*committed* batch before the current one: a batch commits by writing its
-``meta`` row last.
+rows, so nothing is written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_META = T.StructType([
-    T.StructField("max_event_us", T.LongType()),
-    T.StructField("compacted", T.IntegerType()),
-    T.StructField("input_rows", T.LongType()),
-    T.StructField("trigger_ms", T.LongType()),
-])
-
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an (output) folder if it is missing."""
@@ -57,20 +47,19 @@ class BatchTables:
                 return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def write_partitioned(self, table: str, df: DataFrame, column: str, batch_id: int) -> None:
-        """Write one batch's rows once, in folders by ``column`` (for pruned reads)."""
-        df.write.mode("overwrite").partitionBy(column).parquet(self.folder(table, batch_id))
-
     def publish(self, table: str, df: DataFrame, batch_id: int) -> None:
         """Make one batch's rows visible to a downstream stream in one step.
 
         Rows are written under a hidden ``_pending`` folder, which file stream
-        sources skip, then the finished folder is renamed into place. A replay
+        sources skip, then the finished folder is renamed into place. This needs
+        a file system that renames folders at once, as Spark's checkpoints do. A replay
         of a batch that was already published leaves it as it is (its rows are
         the same), so a reader never sees a batch twice or half-written.
         """
         final = self.folder(table, batch_id)
         if path_exists(self.spark, final):
+            if not path_exists(self.spark, f"{final}/_SUCCESS"):
+                raise IOError(f"{final} is incomplete: the file system does not rename folders at once")
             return
         pending = f"{self.root}/{table}/_pending/batch_id={batch_id}"
         df.write.mode("overwrite").parquet(pending)
@@ -80,74 +69,9 @@ class BatchTables:
         if not fs.rename(src, dst):
             raise IOError(f"could not publish {pending} as {final}")
 
-    def write_split(self, table: str, df: DataFrame, flag: str, batch_id: int) -> None:
-        """Write one batch's rows once, in two folders by the boolean ``flag``."""
-        df.write.mode("overwrite").partitionBy(flag).parquet(self.folder(table, batch_id))
-
-    def read_part(self, table: str, batch_id: int | None, flag: str, value: bool,
-                  schema: T.StructType) -> DataFrame:
-        """The rows of one batch whose ``flag`` equals ``value``; empty if none."""
-        if batch_id is not None:
-            path = f"{self.folder(table, batch_id)}/{flag}={str(value).lower()}"
-            if path_exists(self.spark, path):
-                return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
-
     def read_all(self, table: str) -> DataFrame | None:
         """Rows of every batch, with the ``batch_id`` column."""
         path = self.folder(table)
         if not path_exists(self.spark, path):
             return None
         return self.spark.read.option("basePath", path).parquet(path)
-
-    def read_batches(self, table: str, first: int, last: int, schema: T.StructType) -> DataFrame | None:
-        """Rows of the batches ``first`` to ``last``, found by path instead of listing all."""
-        paths = [path for path in (self.folder(table, b) for b in range(first, last + 1))
-                 if path_exists(self.spark, path)]
-        if not paths:
-            return None
-        return self.spark.read.schema(schema).option("basePath", self.folder(table)).parquet(*paths)
-
-    def last_committed(self, before: int) -> int | None:
-        """Newest batch id below ``before`` whose state is complete."""
-        meta = self.read_all("meta")
-        if meta is None:
-            return None
-        row = meta.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def previous(self, before: int) -> tuple[int | None, int | None, int | None]:
-        """(batch id, greatest event time, newest compacted batch) of the newest
-        committed batch below ``before``.
-
-        Batches are numbered without gaps, so its commit is read by path; only where
-        that is missing are all commits searched.
-        """
-        if before == 0:
-            return None, None, None
-        if path_exists(self.spark, self.folder("meta", before - 1)):
-            return before - 1, *self.carried(before - 1)
-        meta = self.read_all("meta")
-        if meta is None:
-            return None, None, None
-        row = (meta.filter(F.col("batch_id") < before)
-               .orderBy(F.col("batch_id").desc()).limit(1).first())
-        if row is None:
-            return None, None, None
-        return int(row["batch_id"]), row["max_event_us"], row["compacted"]
-
-    def carried(self, batch_id: int | None) -> tuple[int | None, int | None]:
-        """(greatest event time so far, newest compacted batch) as of ``batch_id``."""
-        if batch_id is None:
-            return None, None
-        row = self.read("meta", batch_id, _META).first()
-        return (None, None) if row is None else (row["max_event_us"], row["compacted"])
-
-    def carried_max(self, batch_id: int | None):
-        return self.carried(batch_id)[0]
-
-    def commit(self, batch_id: int, max_event_us, compacted: int | None = None,
-               input_rows: int | None = None, trigger_ms: int | None = None) -> None:
-        """Mark a batch complete; written last, so state is read only from whole batches."""
-        meta = self.spark.createDataFrame([(max_event_us, compacted, input_rows, trigger_ms)], _META)
-        self.write("meta", meta.coalesce(1), batch_id)

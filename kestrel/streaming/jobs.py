@@ -1,4 +1,4 @@
-"""Streaming jobs: landing, validation, compaction and the feature job.
+"""Streaming jobs: landing, validation and latest values.
 
 Every job checkpoints its progress under ``checkpointLocation`` and writes
 either through Spark's exactly-once file sink or through ``foreachBatch``
@@ -11,28 +11,22 @@ and stop, which is how a scheduled incremental run works; pass
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.labels import CLICK, ENGAGEMENT_TYPES, VIEW, affinity_feature_name
-from kestrel.functions.time import format_iso_micros
 from kestrel.operators import features as feat
-from kestrel.operators import health, ingest, lateness, store
-from kestrel.operators.enrich import with_affinity_labels
+from kestrel.operators import ingest, store
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
 from kestrel.session import use_utc
-from kestrel.streaming.batches import BatchTables, make_folder
+from kestrel.streaming.batches import BatchTables
 from kestrel.streaming.sources import content_update_stream, event_message_stream, read_stream
 
 
-def _run(writer, processing_time: str | None) -> StreamingQuery:
+def run(writer, processing_time: str | None) -> StreamingQuery:
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     query = writer.start()
@@ -62,13 +56,12 @@ def land_event_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
         .partitionBy("arrival_date")
         .outputMode("append")
     )
-    return _run(writer.option("path", out_dir), processing_time)
+    return run(writer.option("path", out_dir), processing_time)
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(
-        "log_offset", "log_partition", "arrival_ts", "payload", "arrival_date"
-    )
+    schema = T.StructType([*EVENT_MESSAGES.fields, T.StructField("arrival_date", T.DateType())])
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -86,61 +79,24 @@ def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkp
     writer = event_message_stream(spark, source).writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint
     )
-    return _run(writer, processing_time)
+    return run(writer, processing_time)
 
 
 # --------------------------------------------------------------------------
 # Latest-value tables (compaction)
 
 
-# Batches between two compactions of a latest-value table.
-COMPACT_EVERY = 100
-
-
-def upsert_latest(spark: SparkSession, tables: BatchTables, changed: DataFrame, keys: list[str],
-                  batch_id: int, schema: T.StructType, compact_every: int = COMPACT_EVERY) -> None:
-    """Record the new rows of changed keys; compact them into a snapshot now and then.
-
-    ``changed`` holds the current row of every key that changed in this batch
-    (from a streaming aggregate in update mode). Each batch appends only
-    those rows; every ``compact_every`` batches the newest row per key is
-    written as a snapshot, so a read takes the snapshot plus the changes
-    after it, never the whole history.
-    """
-    _, _, compacted = tables.previous(batch_id)
-    tables.write("changes", changed.select(*schema.fieldNames()), batch_id)
-    if batch_id - (-1 if compacted is None else compacted) >= compact_every:
-        current = _latest_rows(spark, tables, keys, schema, compacted, batch_id)
-        tables.write("snapshot", current, batch_id)
-        compacted = batch_id
-    tables.commit(batch_id, None, compacted)
-
-
-def _latest_rows(spark: SparkSession, tables: BatchTables, keys: list[str], schema: T.StructType,
-                 compacted: int | None, upto: int) -> DataFrame:
-    """Newest row per key from the snapshot of ``compacted`` and later changes."""
-    lower = -1 if compacted is None else compacted
-    base = tables.read("snapshot", compacted, schema).withColumn("_v", F.lit(lower))
-    later = tables.read_batches("changes", lower + 1, upto, schema)
-    if later is not None:
-        base = base.unionByName(later.select(*schema.fieldNames(), F.col("batch_id").alias("_v")))
-    rest = [c for c in schema.fieldNames() if c not in keys]
-    return (
-        base.groupBy(*keys)
-        .agg(F.max_by(F.struct(*rest), F.col("_v")).alias("_r"))
-        .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
-        .select(*schema.fieldNames())
-    )
+def _write_changes(tables: BatchTables) -> Callable[[DataFrame, int], None]:
+    """Appends the rows of a streaming aggregate in update mode: the new row of each changed key."""
+    return lambda batch, batch_id: tables.write("changes", batch, batch_id)
 
 
 def latest_metadata_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           processing_time: str | None = None,
-                           compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                           processing_time: str | None = None) -> StreamingQuery:
     """Keep the newest record per content id from the metadata stream.
 
     The newest record per key is a streaming ``max_by`` aggregate kept in
-    Spark's state store; each micro-batch carries only the keys that changed,
-    which replace their rows in the snapshot table.
+    Spark's state store; each micro-batch appends only the keys that changed.
     """
     use_utc(spark)
     tables = BatchTables(spark, out_dir)
@@ -154,14 +110,10 @@ def latest_metadata_stream(spark: SparkSession, source: str, out_dir: str, check
         .select("content_id", *[F.col(f"r.{c}").alias(c) for c in rest])
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, tables, batch, ["content_id"], batch_id, CONTENT_UPDATES,
-                      compact_every)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(process).option(
+    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(tables)).option(
         "checkpointLocation", checkpoint
     )
-    return _run(writer, processing_time)
+    return run(writer, processing_time)
 
 
 LATEST_FEATURE_SCHEMA = T.StructType([
@@ -174,8 +126,7 @@ LATEST_FEATURE_SCHEMA = T.StructType([
 
 
 def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          processing_time: str | None = None,
-                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                          processing_time: str | None = None) -> StreamingQuery:
     """Keep the latest value per (entity, feature) from the feature log stream."""
     use_utc(spark)
     tables = BatchTables(spark, out_dir)
@@ -189,14 +140,10 @@ def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkp
         .select("entity_id", "feature_name", "r.record_offset", "r.feature_value", "r.computed_at")
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, tables, batch, ["entity_id", "feature_name"], batch_id,
-                      LATEST_FEATURE_SCHEMA, compact_every)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(process).option(
+    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(tables)).option(
         "checkpointLocation", checkpoint
     )
-    return _run(writer, processing_time)
+    return run(writer, processing_time)
 
 
 def consume_feature_topic(messages: DataFrame, out_dir: str, checkpoint: str,
@@ -208,447 +155,16 @@ def consume_feature_topic(messages: DataFrame, out_dir: str, checkpoint: str,
     use_utc(messages.sparkSession)
     writer = (store.received_features(messages).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
-    return _run(writer, processing_time)
+    return run(writer, processing_time)
 
 
-def read_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType,
-                  keys: list[str]) -> DataFrame:
-    """The current latest-value table written by an upsert stream."""
-    tables = BatchTables(spark, out_dir)
-    last = tables.last_committed(1 << 62)
-    if last is None:
+def read_latest(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current row of each key from the changes that a latest-value stream wrote."""
+    changes = BatchTables(spark, out_dir).read_all("changes")
+    if changes is None:
         return spark.createDataFrame([], schema)
-    _, compacted = tables.carried(last)
-    return _latest_rows(spark, tables, keys, schema, compacted, last)
-
-
-# --------------------------------------------------------------------------
-# The feature job
-
-_USER_OPEN = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("clicks", T.LongType()),
-    T.StructField("dwell_sum", T.LongType()),
-])
-_CONTENT_OPEN = T.StructType([
-    T.StructField("content_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("views", T.LongType()),
-    T.StructField("engagements", T.LongType()),
-])
-_PAIR_EVENTS = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("content_id", T.StringType()),
-    T.StructField("n_events", T.LongType()),
-])
-_PAIR_LOG = T.StructType([*_PAIR_EVENTS.fields, T.StructField("bucket", T.IntegerType())])
-_PAIR_RECORDS = T.StructType([
-    T.StructField("content_id", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("n_records", T.LongType()),
-])
-USER_WINDOW_SCHEMA = T.StructType(_USER_OPEN.fields + [
-    T.StructField("click_rate", T.StringType()),
-    T.StructField("avg_dwell_time", T.StringType()),
-])
-CONTENT_WINDOW_SCHEMA = T.StructType(_CONTENT_OPEN.fields + [
-    T.StructField("engagement_rate", T.StringType()),
-])
-_AFFINITY_DELTA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("delta", T.LongType()),
-])
-_AFFINITY = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("affinity", T.LongType()),
-])
-
-FEATURE_LOG_COLUMNS = [
-    "entity_type", "entity_id", "feature_name", "feature_value", "window_start", "window_end",
-    "computed_at", "key", "value",
-]
-
-
-@dataclass
-class FeatureStreamJob:
-    """The streaming feature job over raw events and metadata.
-
-    Per micro-batch (``foreachBatch``):
-
-    1. quarantine unusable messages;
-    2. give every event the watermark in force at its arrival (greatest
-       earlier event time minus ``delay_seconds``), continuing from the
-       previous batch's maximum;
-    3. add the events each window keeps to the open window counters (state),
-       emit every window whose end the watermark has passed, exactly once,
-       and write the events windows left out to a side table;
-    4. update affinity incrementally: state holds event counts per
-       (user, content) and record counts per (content, category); a batch's
-       new events meet all earlier records and its new records meet all
-       earlier events, so metadata arriving late still matches. Every count
-       that changed is appended to the feature log (no retractions).
-
-    Outputs live under ``out_dir`` in per-batch folders: ``features`` (the
-    keyed feature log), ``late_events``, ``quarantine``, and three tables that
-    are output and state at once: ``user_windows`` and ``content_windows``
-    (split by ``closed``: emitted windows, or open counters carried to the
-    next batch) and ``affinity`` (split by ``changed``: emitted counts, or
-    unchanged ones), plus the pair counts ``pair_events`` and ``pair_records``.
-
-    With ``polls`` the job also reports its messages and newest event per health poll
-    (table ``polls``), from which its watermark lag follows.
-
-    ``send`` gets the ``key``/``value`` records of each batch, for example to write
-    them to a topic; a replayed batch is sent again.
-    """
-
-    out_dir: str
-    delay_seconds: int = lateness.WATERMARK_DELAY_SECONDS
-    user_windows: bool = True
-    content_windows: bool = True
-    affinity: bool = True
-    polls: bool = False
-    max_files_per_trigger: int | None = None
-    pair_buckets: int = 64
-    compact_every: int = 100
-    send: Callable[[DataFrame], None] | None = None
-    affinity_query: StreamingQuery | None = None
-
-    def start(self, spark: SparkSession, events_source: str, updates_source: str | None,
-              checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-        """Run the job over folders of event messages and metadata records."""
-        events = event_message_stream(
-            spark, events_source, max_files_per_trigger=self.max_files_per_trigger)
-        updates = None
-        if self.affinity and updates_source:
-            updates = content_update_stream(
-                spark, updates_source, max_files_per_trigger=self.max_files_per_trigger)
-        return self.start_streams(spark, events, updates, checkpoint, processing_time)
-
-    def start_streams(self, spark: SparkSession, events: DataFrame, updates: DataFrame | None,
-                      checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-        """Run the job over any streams with the event message and metadata columns.
-
-        For example ``sources.kafka_event_stream`` and
-        ``sources.kafka_metadata_stream`` for the two topics.
-        """
-        use_utc(spark)
-        source = events.select(F.lit("event").alias("kind"), *EVENT_MESSAGES.fieldNames())
-        if self.affinity and updates is not None:
-            tagged = updates.select(
-                F.lit("meta").alias("kind"),
-                *[F.col(c).alias("m_" + c) for c in CONTENT_UPDATES.fieldNames()],
-            )
-            source = source.unionByName(tagged, allowMissingColumns=True)
-        writer = source.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", checkpoint
-        )
-        query = _run(writer, processing_time)
-        if self.affinity:
-            self.affinity_query = self.start_affinity_totals(spark, f"{checkpoint}-affinity",
-                                                             processing_time)
-        return query
-
-    def start_affinity_totals(self, spark: SparkSession, checkpoint: str,
-                              processing_time: str | None = None) -> StreamingQuery:
-        """Running affinity totals in Spark's state store, from the published deltas.
-
-        A streaming ``groupBy(user, category).sum(delta)`` in update mode: each
-        micro-batch carries exactly the keys whose count changed, with their new
-        totals, which are appended to the feature log. No retractions are
-        emitted and the totals live in the checkpointed state store.
-        """
-        tables = BatchTables(spark, self.out_dir)
-        make_folder(spark, tables.folder("affinity_deltas"))
-        deltas = spark.readStream.schema(_AFFINITY_DELTA).parquet(tables.folder("affinity_deltas"))
-        totals = deltas.groupBy("user_id", "category").agg(
-            F.sum("delta").cast("bigint").alias("affinity"))
-
-        def emit(batch: DataFrame, batch_id: int) -> None:
-            use_utc(batch.sparkSession)
-            tables.write("affinity", batch, batch_id)
-            rows = feat.affinity_feature_rows(with_affinity_labels(
-                tables.read("affinity", batch_id, _AFFINITY)))
-            self._publish(tables, "affinity_features", rows, batch_id)
-
-        writer = totals.writeStream.outputMode("update").foreachBatch(emit).option(
-            "checkpointLocation", checkpoint)
-        return _run(writer, processing_time)
-
-    def _publish(self, tables: BatchTables, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Append a batch's feature rows to the log, and send the same records on."""
-        tables.write(table, _feature_log_rows(rows), batch_id)
-        if self.send is not None:
-            self.send(tables.spark.read.parquet(tables.folder(table, batch_id)).select("key", "value"))
-
-    # -- one micro-batch ----------------------------------------------------
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        use_utc(spark)
-        started = time.monotonic()
-        tables = BatchTables(spark, self.out_dir)
-        prev, carried, compacted = tables.previous(batch_id)
-
-        # A micro-batch is an opaque scan: every action on it reads the sources
-        # again. Classify the whole batch (metadata rows pass through) and keep
-        # that, so events and metadata both come from one read.
-        classified = ingest.classify_messages(batch).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        input_rows = classified.count()
-        event_rows = classified.filter(F.col("kind") == "event")
-        tables.write("quarantine", ingest.rejected_messages(event_rows), batch_id)
-        if self.polls:
-            tables.write("polls", health.poll_counts(event_rows), batch_id)
-        valid = ingest.valid_events(event_rows)
-
-        batch_max = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        maxima = [m for m in (carried, batch_max) if m is not None]
-        new_max = max(maxima) if maxima else None
-        closing = (None if new_max is None
-                   else F.timestamp_micros(F.lit(new_max - self.delay_seconds * 1_000_000)))
-
-        parts: list[DataFrame] = []
-        marked = None
-        if self.user_windows or self.content_windows:
-            marked = lateness.arrival_watermarks(
-                valid, self.delay_seconds, seed_max_us=carried
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            tables.write("late_events", lateness.late_drops(marked), batch_id)
-            if self.user_windows:
-                parts.append(self._user_branch(tables, marked, prev, batch_id, closing))
-            if self.content_windows:
-                parts.append(self._content_branch(tables, marked, prev, batch_id, closing))
-        if self.affinity:
-            meta = (
-                classified.filter(F.col("kind") == "meta").select(
-                    *[F.col("m_" + c).alias(c) for c in CONTENT_UPDATES.fieldNames()])
-                if "m_arrival_ts" in batch.columns else None
-            )
-            compacted = self._affinity_deltas(tables, valid, meta, prev, batch_id, compacted)
-
-        if parts:
-            self._publish(tables, "features", feat.union_features(*parts), batch_id)
-        tables.commit(batch_id, new_max, compacted, input_rows, int(1000 * (time.monotonic() - started)))
-        classified.unpersist()
-        if marked is not None:
-            marked.unpersist()
-
-    def _windows(self, tables, table, merged: DataFrame, closing, batch_id, schema):
-        """Write merged window counters once, split by ``closed``; return the closed ones.
-
-        Closed windows are emitted; open ones are the state the next batch
-        starts from.
-        """
-        is_closed = F.lit(False) if closing is None else F.col("window_end") <= closing
-        tables.write_split(table, merged.withColumn("closed", is_closed), "closed", batch_id)
-        return tables.read_part(table, batch_id, "closed", True, schema)
-
-    def _user_branch(self, tables, marked, prev, batch_id, closing) -> DataFrame:
-        kept = lateness.kept_user_events(marked)
-        counts = kept.groupBy("user_id", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-            F.try_sum("dwell_time_ms").alias("dwell_sum"),
-        )
-        merged = (
-            tables.read_part("user_windows", prev, "closed", False, _USER_OPEN).unionByName(counts)
-            .groupBy("user_id", "window_start", "window_end")
-            .agg(F.sum("events").cast("bigint").alias("events"),
-                 F.sum("clicks").cast("bigint").alias("clicks"),
-                 F.try_sum("dwell_sum").cast("bigint").alias("dwell_sum"))
-        )
-        closed = self._windows(tables, "user_windows", feat.with_user_feature_text(merged),
-                               closing, batch_id, USER_WINDOW_SCHEMA)
-        return feat.user_feature_rows(closed)
-
-    def _content_branch(self, tables, marked, prev, batch_id, closing) -> DataFrame:
-        kept = lateness.kept_content_events(marked)
-        counts = kept.groupBy("content_id", "window_start", "window_end").agg(
-            F.count_if(F.col("event_type") == VIEW).alias("views"),
-            F.count_if(F.col("event_type").isin(*ENGAGEMENT_TYPES)).alias("engagements"),
-        )
-        merged = (
-            tables.read_part("content_windows", prev, "closed", False, _CONTENT_OPEN)
-            .unionByName(counts)
-            .groupBy("content_id", "window_start", "window_end")
-            .agg(F.sum("views").cast("bigint").alias("views"),
-                 F.sum("engagements").cast("bigint").alias("engagements"))
-        )
-        closed = self._windows(tables, "content_windows", feat.with_engagement_text(merged),
-                               closing, batch_id, CONTENT_WINDOW_SCHEMA)
-        return feat.content_feature_rows(closed)
-
-    def _affinity_deltas(self, tables, valid, meta, prev, batch_id, compacted):
-        """Publish this batch's change of every affected (user, category) count.
-
-        The change is new events x all earlier records + earlier events x new
-        records + new events x new records, from pre-aggregated pair counts.
-        Event counts per (user, content) are appended per batch, bucketed by
-        content, so earlier events are read only for the buckets of contents
-        that got new records; record counts per (content, category) are small
-        and kept whole.
-        """
-        spark = valid.sparkSession
-        bucket = F.pmod(F.xxhash64("content_id"), F.lit(self.pair_buckets)).cast("int")
-        new_events = valid.groupBy("user_id", "content_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_events")).withColumn("bucket", bucket)
-        if meta is not None:
-            new_records = (
-                meta.filter(F.col("content_id").isNotNull())
-                .groupBy("content_id", "category")
-                .agg(F.count(F.lit(1)).cast("bigint").alias("n_records"))
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-        else:
-            new_records = spark.createDataFrame([], _PAIR_RECORDS)
-        old_records = tables.read("pair_records", prev, _PAIR_RECORDS)
-        touched = sorted(r[0] for r in new_records.select(bucket.alias("b")).distinct().collect())
-        old_events = self._earlier_events(tables, batch_id, touched, new_records, compacted)
-
-        def meet(events: DataFrame, records: DataFrame) -> DataFrame:
-            return events.join(records, "content_id", "inner").select(
-                "user_id", "category", (F.col("n_events") * F.col("n_records")).alias("n")
-            )
-
-        delta = (
-            meet(new_events.drop("bucket"), old_records)
-            .unionByName(meet(old_events, new_records))
-            .unionByName(meet(new_events.drop("bucket"), new_records))
-            .groupBy("user_id", "category").agg(F.sum("n").cast("bigint").alias("delta"))
-        )
-        tables.write_partitioned("pair_events", new_events, "bucket", batch_id)
-        tables.write("pair_records", old_records.unionByName(new_records).groupBy("content_id", "category")
-                     .agg(F.sum("n_records").cast("bigint").alias("n_records")), batch_id)
-        tables.publish("affinity_deltas", delta, batch_id)
-        new_records.unpersist()
-        since = batch_id - (-1 if compacted is None else compacted)
-        if since >= self.compact_every:
-            self._compact_pairs(tables, batch_id, compacted)
-            return batch_id
-        return compacted
-
-    def _compact_pairs(self, tables, upto: int, base: int | None) -> None:
-        """Sum the pair-count log up to ``upto`` into one snapshot, by bucket.
-
-        The snapshot plus the deltas written after it equal the whole log, so
-        reads of earlier events stay bounded however long the job runs. Deltas
-        are kept; a replayed batch rewrites the same snapshot.
-        """
-        log = tables.read_batches("pair_events", 0 if base is None else base + 1, upto, _PAIR_LOG)
-        parts = []
-        if base is not None:
-            parts.append(self._pair_base(tables, base))
-        if log is not None:
-            parts.append(log.select("user_id", "content_id", "n_events", "bucket"))
-        if not parts:
-            return
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        summed = merged.groupBy("bucket", "user_id", "content_id").agg(
-            F.sum("n_events").cast("bigint").alias("n_events"))
-        tables.write_partitioned("pair_events_base", summed, "bucket", upto)
-
-    def _pair_base(self, tables, base: int) -> DataFrame:
-        path = tables.folder("pair_events_base", base)
-        return tables.spark.read.option("basePath", path).parquet(path).select(
-            "user_id", "content_id", "n_events", F.col("bucket").cast("int").alias("bucket"))
-
-    def _earlier_events(self, tables, batch_id, buckets, new_records, compacted) -> DataFrame:
-        """Event counts per (user, content) before this batch, for the given buckets.
-
-        Reads the newest compacted snapshot and the deltas written after it,
-        pruned to the buckets of contents that got new records.
-        """
-        spark = new_records.sparkSession
-        if not buckets:
-            return spark.createDataFrame([], _PAIR_EVENTS)
-        parts = []
-        if compacted is not None:
-            parts.append(self._pair_base(tables, compacted).filter(F.col("bucket").isin(*buckets)))
-        log = tables.read_batches("pair_events", 0 if compacted is None else compacted + 1, batch_id - 1,
-                                  _PAIR_LOG)
-        if log is not None:
-            parts.append(
-                log.filter(F.col("bucket").isin(*buckets))
-                .select("user_id", "content_id", "n_events", "bucket"))
-        if not parts:
-            return spark.createDataFrame([], _PAIR_EVENTS)
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        contents = (new_records.select("content_id").distinct())
-        return (
-            merged.join(contents, "content_id", "left_semi")
-            .groupBy("user_id", "content_id").agg(F.sum("n_events").cast("bigint").alias("n_events"))
-        )
-
-
-def _feature_log_rows(rows: DataFrame) -> DataFrame:
-    """Long feature rows as keyed wire records, stamped with the emission time."""
-    now = F.current_timestamp()
-    record = F.struct(
-        "entity_id", "feature_name", "feature_value", format_iso_micros(now).alias("computed_at"),
-    )
-    return rows.select(
-        *feat.FEATURES_COLUMNS, now.alias("computed_at"),
-        feat.feature_key(F.col("entity_type"), F.col("entity_id"), F.col("feature_name")).alias("key"),
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("value"),
-    )
-
-
-def emitted(spark: SparkSession, out_dir: str, table: str, flag: str) -> DataFrame | None:
-    """Rows a job emitted from a split table (closed windows, changed counts)."""
-    rows = BatchTables(spark, out_dir).read_all(table)
-    if rows is None:
-        return None
-    return rows.filter(F.col(flag).cast("string") == "true").drop(flag)
-
-
-def affinity_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every affinity count the job emitted, with the batch that emitted it."""
-    rows = BatchTables(spark, out_dir).read_all("affinity")
-    if rows is None:
-        return None
-    return rows.select(
-        "user_id", "category",
-        affinity_feature_name(F.col("category")).alias("feature_name"),
-        "affinity",
-        F.col("affinity").cast("string").alias("feature_value"),
-        "batch_id",
-    )
-
-
-def final_affinity(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Last written count per (user, category) from the job's affinity updates."""
-    updates = affinity_updates(spark, out_dir)
-    if updates is None:
-        return None
-    keep = F.struct("category", "feature_name", "affinity", "feature_value")
-    return (
-        updates.groupBy("user_id", F.col("category").alias("k"))
-        .agg(F.max_by(keep, F.col("batch_id")).alias("r"))
-        .select("user_id", "r.category", "r.feature_name", "r.affinity", "r.feature_value")
-    )
-
-
-def read_feature_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every record the job appended to the feature log (windows and affinity)."""
-    tables = BatchTables(spark, out_dir)
-    parts = [df for df in (tables.read_all("features"), tables.read_all("affinity_features"))
-             if df is not None]
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    row = F.struct(*[c for c in schema.fieldNames() if c not in keys])
+    return changes.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("r")).select(*keys, "r.*").select(*schema.fieldNames())
 
 
 # --------------------------------------------------------------------------
@@ -667,8 +183,8 @@ def native_window_stream(spark: SparkSession, source: str, out_dir: str, checkpo
     the watermark passes their end and appends each closed window once to a
     Parquet folder through the exactly-once file sink. Spark advances its
     watermark between micro-batches (the maximum event time of earlier batches
-    minus ``delay``), so which late events count depends on batch boundaries;
-    :class:`FeatureStreamJob` applies the watermark per event instead.
+    minus ``delay``), so which late events count depends on batch boundaries; the
+    feature job (:mod:`kestrel.streaming.feature_job`) applies it per event instead.
     """
     use_utc(spark)
     messages = event_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -683,4 +199,4 @@ def native_window_stream(spark: SparkSession, source: str, out_dir: str, checkpo
         windows.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", out_dir)
     )
-    return _run(writer, processing_time)
+    return run(writer, processing_time)

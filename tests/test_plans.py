@@ -55,6 +55,8 @@ def test_metadata_side_is_broadcast_after_its_check(spark, tables_dir):
     assert "BroadcastHashJoin" in plan(enrichment.category_affinity(spark, tables_dir))
 
 
-def test_payload_is_parsed_once_per_row(spark, tables_dir):
-    text = plan(ingest.parse_events(spark, tables_dir))
-    assert text.count("from_json(") == 1
+@pytest.mark.parametrize("fn", [ingest.parse_events, features.user_click_rate, features.content_engagement_rate,
+                                enrichment.enrich_events])
+def test_payload_is_parsed_and_checked_once_per_row(spark, tables_dir, fn):
+    text = plan(fn(spark, tables_dir))
+    assert text.count("from_json(") == text.count("lengthOfJsonArray") == 1

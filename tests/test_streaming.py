@@ -13,7 +13,7 @@ from kestrel.operators import ingest
 from kestrel.plans import lateness as late_plans
 from kestrel.plans.streams import job_result
 from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
-from kestrel.streaming import jobs
+from kestrel.streaming import feature_job, jobs
 from kestrel.streaming.batches import BatchTables
 from tests.helpers import normalize, ts
 
@@ -47,19 +47,17 @@ def test_click_arriving_after_a_later_hour_is_dropped(spark, scratch):
         [payload("user_123", "view", "2023-10-27T13:00:00Z")],
     ])
     out = os.path.join(scratch, "out")
-    job = jobs.FeatureStreamJob(out, affinity=False, max_files_per_trigger=1)
+    job = feature_job.FeatureStreamJob(out, affinity=False, max_files_per_trigger=1)
     job.start(spark, src, None, checkpoint=os.path.join(out, "_checkpoint"))
-    rows = jobs.emitted(spark, out, "user_windows", "closed").collect()
+    rows = feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS).collect()
     by_hour = {r["window_start"]: (r["events"], r["clicks"], r["click_rate"]) for r in rows}
     assert by_hour[dt.datetime(2023, 10, 27, 10)] == (3, 1, "0.33")
     assert by_hour[dt.datetime(2023, 10, 27, 11)] == (1, 0, "0.00")
-    assert len({r["batch_id"] for r in rows}) >= 2  # windows closed in different batches
     late = BatchTables(spark, out).read_all("late_events").filter("branch = 'user_hour'").collect()
     assert [r["log_offset"] for r in late] == [4]
 
 
-@pytest.mark.parametrize("compact_every", [1, 100])
-def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir, compact_every):
+def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     events = spark.read.schema(EVENT_MESSAGES).parquet(os.path.join(tables_dir, "event_messages.parquet"))
     updates = spark.read.schema(CONTENT_UPDATES).parquet(os.path.join(tables_dir, "content_updates.parquet"))
@@ -76,12 +74,12 @@ def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir, comp
             cond = cond & (arrival <= hi)
         events.filter(cond).write.mode("append").parquet(ev_src)
         updates.filter(cond).write.mode("append").parquet(up_src)
-        jobs.FeatureStreamJob(out, compact_every=compact_every).start(
+        feature_job.FeatureStreamJob(out).start(
             spark, ev_src, up_src, checkpoint=os.path.join(out, "_checkpoint"))
     restarted = normalize(job_result(spark, out).drop("computed_at").toPandas())
 
     whole = os.path.join(scratch, "whole")
-    jobs.FeatureStreamJob(whole).start(spark, os.path.join(tables_dir, "event_messages.parquet"),
+    feature_job.FeatureStreamJob(whole).start(spark, os.path.join(tables_dir, "event_messages.parquet"),
                                        os.path.join(tables_dir, "content_updates.parquet"),
                                        checkpoint=os.path.join(whole, "_checkpoint"))
     single = normalize(job_result(spark, whole).drop("computed_at").toPandas())
@@ -95,10 +93,10 @@ def test_restart_after_every_batch_equals_one_run(spark, scratch, data_dir, comp
 def test_stream_windows_equal_the_arrival_order_rule(spark, scratch, data_dir):
     tables_dir = os.path.join(data_dir, "odd")
     out = os.path.join(scratch, "out")
-    jobs.FeatureStreamJob(out, affinity=False).start(
+    feature_job.FeatureStreamJob(out, affinity=False).start(
         spark, os.path.join(tables_dir, "event_messages.parquet"), None,
         checkpoint=os.path.join(out, "_checkpoint"))
-    streamed = jobs.emitted(spark, out, "user_windows", "closed").drop("batch_id")
+    streamed = feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS)
     marked = late_plans.marked_events(spark, tables_dir)
     final = marked.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=30)
     expected = late_plans.closed_user_windows(marked, final)
@@ -168,42 +166,43 @@ def test_batch_metrics_add_up_to_the_job_output(spark, data_dir):
 
 
 def test_replaying_a_batch_changes_nothing(spark, data_dir, scratch):
-    tables_dir = os.path.join(data_dir, "sf0.001")
-    messages = spark.read.schema(EVENT_MESSAGES).parquet(
-        os.path.join(tables_dir, "event_messages.parquet"))
-    updates = spark.read.schema(CONTENT_UPDATES).parquet(
-        os.path.join(tables_dir, "content_updates.parquet"))
-    batch = messages.select(F.lit("event").alias("kind"), *EVENT_MESSAGES.fieldNames()).unionByName(
-        updates.select(F.lit("meta").alias("kind"),
-                       *[F.col(c).alias("m_" + c) for c in CONTENT_UPDATES.fieldNames()]),
-        allowMissingColumns=True)
-    first, second = batch.filter("log_offset < 1500 OR m_update_offset < 6"), batch.filter(
-        "log_offset >= 1500 OR m_update_offset >= 6")
-
-    def run(out, replay):
-        job = jobs.FeatureStreamJob(out)
-        job.process(first, 0)
-        if replay:
-            job.process(first, 0)  # the same batch again, as after a failure
-        job.process(second, 1)
-        if replay:
-            job.process(second, 1)
+    messages = spark.read.schema(EVENT_MESSAGES).parquet(os.path.join(data_dir, "sf0.001", "event_messages.parquet"))
+    first, second = messages.filter("log_offset < 1500"), messages.filter("log_offset >= 1500")
+
+    def run(out, times):
+        job = feature_job.FeatureStreamJob(out)
+        for batch_id, batch in enumerate((first, second)):
+            for _ in range(times):  # more than once, as after a failure
+                job.process(batch, batch_id)
         tables = BatchTables(spark, out)
-        return {name: sorted(map(tuple, tables.read_all(name).drop("computed_at", "value").collect()),
-                             key=repr)
-                for name in ("features", "quarantine", "late_events", "user_windows", "pair_events")}
+        return {name: sorted(map(tuple, tables.read_all(name).drop("sampled_at", "started_at").collect()), key=repr)
+                for name in ("user_counts", "content_counts", "pair_counts", "quarantine", "late_events", "progress")}
+
+    assert run(os.path.join(scratch, "once"), 1) == run(os.path.join(scratch, "twice"), 2)
 
-    assert run(os.path.join(scratch, "once"), False) == run(os.path.join(scratch, "twice"), True)
 
+def test_last_health_sample_agrees_with_the_log(spark, data_dir):
+    from kestrel.plans import streams
+
+    tables_dir = os.path.join(data_dir, "odd")
+    marked = late_plans.marked_events(spark, tables_dir)
+    watermark = marked.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30_000
+    dropped = {r["branch"]: r["dropped_events"] for r in late_plans.late_event_count(spark, tables_dir).collect()}
+    rows = {r["branch"]: r for r in streams.feature_job_live_health(spark, tables_dir).collect()}
+    assert {b: (r["watermark_ms"], r["late_dropped"]) for b, r in rows.items()} == {
+        b: (watermark, dropped.get(b)) for b in ("source", "user_hour", "content_15m")}
 
-def test_metrics_cover_every_batch_of_a_long_run(spark, scratch):
-    from kestrel.plans.streams import batch_metrics
 
-    tables = BatchTables(spark, scratch)
-    for batch in range(105):
-        assert tables.previous(batch)[0] == (batch - 1 if batch else None)
-        tables.commit(batch, 60_000_000 * (batch + 1), None, input_rows=2, trigger_ms=1)
-    assert batch_metrics(spark, scratch, 30).count() == 105
+def test_dwell_sums_do_not_depend_on_batches(spark, scratch):
+    src = os.path.join(scratch, "events")
+    big = 9_000_000_000_000_000_000
+    land_files(spark, src, [[payload("u", "view", "2026-05-04T10:00:00Z", dwell=d)] for d in (big, big, 5, -big)]
+               + [[payload("v", "view", "2026-05-04T12:00:00Z")]])
+    out = os.path.join(scratch, "out")
+    feature_job.FeatureStreamJob(out, affinity=False, max_files_per_trigger=1).start(
+        spark, src, None, checkpoint=os.path.join(out, "_checkpoint"))
+    row = feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS).first()
+    assert (row["events"], row["dwell_sum"]) == (4, big + 5)
 
 
 def test_affinity_changes_over_batches_are_sent_on(spark, scratch):
@@ -213,9 +212,9 @@ def test_affinity_changes_over_batches_are_sent_on(spark, scratch):
         land_files(spark, ev, [[payload("u", "view", "2026-05-04T10:00:00Z")] * 2], start_offset=2 * step)
         spark.createDataFrame([(step, "c1", "news", "a", None, ts("2026-05-04T10:00:00Z"))],
                               CONTENT_UPDATES).write.mode("append").parquet(up)
-        jobs.FeatureStreamJob(out, send=lambda rows: sent.extend(r["value"] for r in rows.collect())).start(
+        feature_job.FeatureStreamJob(out, send=lambda rows: sent.extend(r["value"] for r in rows.collect())).start(
             spark, ev, up, checkpoint=os.path.join(out, "_checkpoint"))
-    changes = jobs.affinity_updates(spark, out).orderBy("batch_id").collect()
+    changes = feature_job.affinity_updates(spark, out).orderBy("batch_id").collect()
     assert [(r["category"], r["affinity"]) for r in changes] == [("news", 2), ("news", 8)]
     assert [json.loads(v)["feature_value"] for v in sent if "affinity_news" in v] == ["2", "8"]
 
