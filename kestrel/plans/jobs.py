@@ -15,6 +15,7 @@ from kestrel.plans.common import classified_messages, clock, updates, written
 from kestrel.plans.features import all_features, history_features
 from kestrel.session import run_folder, use_utc
 from kestrel.sources import sinks, tables
+from kestrel.streaming.jobs import latest_features
 
 
 def publish_feature_records(spark: SparkSession, tables_dir: str, now=None,
@@ -40,8 +41,9 @@ def feature_backfill_job(spark: SparkSession, tables_dir: str, run_time=None,
     """Backfill every feature over the stored history into a feature table.
 
     Each run writes a new version of the table, partitioned by feature family and
-    window date. Readers take the newest version (:func:`read_backfill`), so rows
-    that a rerun no longer produces are gone, and a failed run changes nothing.
+    window date, and then lists it as finished. Readers take the newest finished version
+    (:func:`read_backfill`), so rows that a rerun no longer produces are gone, also where
+    it produces none, and a failed run changes nothing.
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "feature_backfill_job")
@@ -51,15 +53,21 @@ def feature_backfill_job(spark: SparkSession, tables_dir: str, run_time=None,
         F.coalesce(feature_family(F.col("feature_name")), F.lit("unnamed")).alias("family"),
         F.coalesce(F.to_date("window_start").cast("string"), F.lit("none")).alias("window_date"),
     )
-    rows.write.partitionBy("family", "window_date").parquet(f"{out_dir}/version={time.time_ns()}")
+    version = time.time_ns()
+    rows.write.partitionBy("family", "window_date").parquet(f"{out_dir}/rows/version={version}")
+    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{out_dir}/finished")
     return read_backfill(spark, out_dir)
 
 
+BACKFILL = ("entity_type string, entity_id string, feature_name string, feature_value string, "
+            "window_start timestamp, window_end timestamp, computed_at timestamp")
+
+
 def read_backfill(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete version of the table of :func:`feature_backfill_job`."""
-    versions = spark.read.parquet(out_dir)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).select(*feat.FEATURES_COLUMNS, "computed_at")
+    """The newest finished version of the table of :func:`feature_backfill_job`."""
+    newest = spark.read.schema("version bigint").parquet(f"{out_dir}/finished").agg(F.max("version")).first()[0]
+    return spark.read.schema(BACKFILL).parquet(f"{out_dir}/rows/version={newest}").select(
+        *feat.FEATURES_COLUMNS, "computed_at")
 
 
 def metadata_publish_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
@@ -90,26 +98,19 @@ def feature_store_upsert(spark: SparkSession, tables_dir: str, batch_seconds: in
     """Merge the feature log into a snapshot table batch by batch, in log order.
 
     Batches are consecutive arrival-time ranges of ``batch_seconds``. Each
-    merge writes a new snapshot version from the previous one; the newest
+    merge rewrites the key buckets it touches; the newest
     record in log order wins per (entity, feature), so re-merging a batch
     changes nothing and any batch size gives the same final snapshot.
     """
     use_utc(spark)
-    out_dir = out_dir or run_folder(spark, "feature_store_upsert")
+    table = latest_features(spark, out_dir or run_folder(spark, "feature_store_upsert"))
     records = tables.feature_records(spark, tables_dir)
     width = int(batch_seconds) * 1_000_000
-    micros = F.unix_micros("arrival_ts")
-    batched = records.withColumn("batch", (micros - F.pmod(micros, F.lit(width))) / F.lit(width))
-    batch_ids = [r[0] for r in batched.select("batch").dropna().distinct().orderBy("batch").collect()]
-    snapshot = spark.createDataFrame([], records.select(*store.LATEST_COLUMNS, "arrival_ts").schema)
-    for version, batch in enumerate(batch_ids):
-        since, until = (F.timestamp_micros(F.lit(int(b) * width)) for b in (batch, batch + 1))
-        arrived = records.filter((F.col("arrival_ts") >= since) & (F.col("arrival_ts") < until))
-        merged = store.merge_latest(snapshot, arrived)
-        path = f"{out_dir}/snapshot/version={version}"
-        merged.write.mode("overwrite").parquet(path)
-        snapshot = spark.read.parquet(path)
-    return snapshot.select(*store.LATEST_COLUMNS)
+    batches = records.select(F.expr(f"unix_micros(arrival_ts) div {width}").alias("batch")).distinct()
+    for batch in sorted(r.batch for r in batches.collect()):
+        since, until = (F.timestamp_micros(F.lit(b * width)) for b in (batch, batch + 1))
+        table.merge(records.filter((F.col("arrival_ts") >= since) & (F.col("arrival_ts") < until)), batch)
+    return table.read().select(*store.LATEST_COLUMNS)
 
 
 def quarantine_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:

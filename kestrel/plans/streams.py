@@ -15,7 +15,7 @@ from kestrel.operators import health, lateness, store
 from kestrel.operators.store import freshness_ms
 from kestrel.plans.common import clock
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL
-from kestrel.schemas import CONTENT_UPDATES, EVENTS
+from kestrel.schemas import EVENTS
 from kestrel.session import run_folder, use_utc
 from kestrel.sources import tables
 from kestrel.sources.tables import table_path
@@ -197,7 +197,7 @@ def stream_latest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_latest_metadata")
     jobs.latest_metadata_stream(spark, table_path(tables_dir, "content_updates"), out,
                                 f"{out}/_checkpoint")
-    return jobs.read_latest(spark, out, CONTENT_UPDATES, ["content_id"]).select(*METADATA_COLUMNS)
+    return jobs.latest_metadata(spark, out).read().select(*METADATA_COLUMNS)
 
 
 def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -206,7 +206,7 @@ def feature_dashboard_feed(spark: SparkSession, tables_dir: str, now=None) -> Da
     out = run_folder(spark, "feature_dashboard_feed")
     jobs.latest_feature_stream(spark, table_path(tables_dir, "feature_records"), out,
                                f"{out}/_checkpoint")
-    latest = jobs.read_latest(spark, out, jobs.LATEST_FEATURE_SCHEMA, ["entity_id", "feature_name"])
+    latest = jobs.latest_features(spark, out).read()
     return latest.select(
         "entity_id", "feature_name", "record_offset", "feature_value", "computed_at",
         freshness_ms(F.col("computed_at"), clock(now)).alias("freshness_ms"),

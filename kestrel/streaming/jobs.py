@@ -11,8 +11,6 @@ and stop, which is how a scheduled incremental run works; pass
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import features as feat
 from kestrel.operators import ingest, store
-from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES
+from kestrel.schemas import CONTENT_UPDATES, EVENT_MESSAGES, FEATURE_RECORDS
 from kestrel.session import use_utc
+from kestrel.sources.snapshots import BucketedSnapshot
 from kestrel.streaming.batches import BatchTables
 from kestrel.streaming.sources import content_update_stream, event_message_stream, read_stream
 
@@ -86,64 +85,38 @@ def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkp
 # Latest-value tables (compaction)
 
 
-def _write_changes(tables: BatchTables) -> Callable[[DataFrame, int], None]:
-    """Appends the rows of a streaming aggregate in update mode: the new row of each changed key."""
-    return lambda batch, batch_id: tables.write("changes", batch, batch_id)
+def _keep_latest(stream: DataFrame, table: BucketedSnapshot, checkpoint: str,
+                 processing_time: str | None) -> StreamingQuery:
+    """Merge each micro-batch into ``table``; a replayed batch gives the same rows again."""
+    writer = stream.writeStream.foreachBatch(table.merge).option("checkpointLocation", checkpoint)
+    return run(writer, processing_time)
+
+
+def latest_metadata(spark: SparkSession, out_dir: str) -> BucketedSnapshot:
+    """The table that :func:`latest_metadata_stream` keeps."""
+    return BucketedSnapshot(spark, out_dir, CONTENT_UPDATES, ["content_id"], ["arrival_ts", "update_offset"])
 
 
 def latest_metadata_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Keep the newest record per content id from the metadata stream.
-
-    The newest record per key is a streaming ``max_by`` aggregate kept in
-    Spark's state store; each micro-batch appends only the keys that changed.
-    """
+    """Keep the newest record per content id from the metadata stream."""
     use_utc(spark)
-    tables = BatchTables(spark, out_dir)
-    cols = CONTENT_UPDATES.fieldNames()
-    rest = [c for c in cols if c != "content_id"]
-    latest = (
-        content_update_stream(spark, source)
-        .filter(F.col("content_id").isNotNull())
-        .groupBy("content_id")
-        .agg(F.max_by(F.struct(*rest), F.struct("arrival_ts", "update_offset")).alias("r"))
-        .select("content_id", *[F.col(f"r.{c}").alias(c) for c in rest])
-    )
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(tables)).option(
-        "checkpointLocation", checkpoint
-    )
-    return run(writer, processing_time)
+    updates = content_update_stream(spark, source).filter(F.col("content_id").isNotNull())
+    return _keep_latest(updates, latest_metadata(spark, out_dir), checkpoint, processing_time)
 
 
-LATEST_FEATURE_SCHEMA = T.StructType([
-    T.StructField("entity_id", T.StringType()),
-    T.StructField("feature_name", T.StringType()),
-    T.StructField("record_offset", T.LongType()),
-    T.StructField("feature_value", T.StringType()),
-    T.StructField("computed_at", T.StringType()),
-])
+def latest_features(spark: SparkSession, out_dir: str) -> BucketedSnapshot:
+    """The table that :func:`latest_feature_stream` keeps."""
+    return BucketedSnapshot(spark, out_dir, FEATURE_RECORDS, ["entity_id", "feature_name"],
+                            ["arrival_ts", "record_offset"])
 
 
 def latest_feature_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                           processing_time: str | None = None) -> StreamingQuery:
     """Keep the latest value per (entity, feature) from the feature log stream."""
     use_utc(spark)
-    tables = BatchTables(spark, out_dir)
-    from kestrel.schemas import FEATURE_RECORDS
-
-    latest = (
-        read_stream(spark, source, FEATURE_RECORDS)
-        .groupBy("entity_id", "feature_name")
-        .agg(F.max_by(F.struct("record_offset", "feature_value", "computed_at"),
-                      F.struct("arrival_ts", "record_offset")).alias("r"))
-        .select("entity_id", "feature_name", "r.record_offset", "r.feature_value", "r.computed_at")
-    )
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(tables)).option(
-        "checkpointLocation", checkpoint
-    )
-    return run(writer, processing_time)
+    return _keep_latest(read_stream(spark, source, FEATURE_RECORDS), latest_features(spark, out_dir), checkpoint,
+                        processing_time)
 
 
 def consume_feature_topic(messages: DataFrame, out_dir: str, checkpoint: str,
@@ -158,15 +131,6 @@ def consume_feature_topic(messages: DataFrame, out_dir: str, checkpoint: str,
     return run(writer, processing_time)
 
 
-def read_latest(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current row of each key from the changes that a latest-value stream wrote."""
-    changes = BatchTables(spark, out_dir).read_all("changes")
-    if changes is None:
-        return spark.createDataFrame([], schema)
-    row = F.struct(*[c for c in schema.fieldNames() if c not in keys])
-    return changes.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("r")).select(*keys, "r.*").select(*schema.fieldNames())
-
-
 # --------------------------------------------------------------------------
 # Windows with Spark's own event-time watermark
 

@@ -103,6 +103,15 @@ def test_dwell_sums_beyond_bigint_are_null(spark):
     assert (row.events, row.dwell_sum, row.avg_dwell_time) == (2, None, None)
 
 
+def test_split_dwell_sums_equal_the_whole(spark):
+    rows = [(d, part) for d, part in [(9 * 10**18, 0), (9 * 10**18, 1), (5, 0), (-9 * 10**18, 1)]]
+    events = spark.createDataFrame(rows, "dwell_time_ms bigint, part int").selectExpr(
+        "*", "'u' AS user_id", "'view' AS event_type", "timestamp'2026-05-04 10:00:00' AS event_time")
+    for kept, wanted in (("true", 9 * 10**18 + 5), ("dwell_time_ms > 0", None)):
+        partials = feat.user_window_counters(events.where(kept), extra_keys=("part",)).drop("part", "window_end")
+        assert feat.merge_user_counters(partials).first()["dwell_sum"] == wanted
+
+
 def test_counting_per_slide_first_gives_the_same_windows(spark):
     specs = [("u", f"c{i % 3}", ["view", "like", "click"][i % 7 % 3], 0, f"2026-05-04T10:{i % 60:02d}:{i % 59:02d}Z")
              for i in range(200)]

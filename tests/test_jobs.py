@@ -59,6 +59,16 @@ def test_backfill_rerun_drops_rows_that_are_gone(spark, odd, scratch):
     assert again.count() == features.all_features(spark, less).count()
 
 
+def test_empty_logs_give_empty_tables(spark, odd, scratch):
+    out, none = os.path.join(scratch, "features"), os.path.join(scratch, "none")
+    tables.event_messages(spark, odd).where("false").write.parquet(f"{none}/event_messages.parquet")
+    tables.content_updates(spark, odd).where("false").write.parquet(f"{none}/content_updates.parquet")
+    jobs.feature_backfill_job(spark, odd, run_time=NOW, out_dir=out)
+    assert jobs.feature_backfill_job(spark, none, run_time=NOW, out_dir=out).count() == 0
+    assert streams.land_event_stream(spark, none).count() == 0
+    assert streams.feature_stream_job(spark, none).count() == 0
+
+
 def test_metadata_records_follow_the_wire_format(spark, odd, scratch):
     got = jobs.metadata_publish_job(spark, odd, out_dir=os.path.join(scratch, "meta")).collect()
     source = {r["update_offset"]: r for r in tables.content_updates(spark, odd).collect()}
@@ -130,10 +140,28 @@ def test_skew_report_marks_late_data_differences(spark, odd):
     assert skew.filter("status IN ('batch_only', 'stream_only') AND diff IS NOT NULL").count() == 0
 
 
-@pytest.mark.parametrize("compact_every", [1, 100])
-def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch, compact_every):
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, odd, scratch):
+    from kestrel.streaming.jobs import latest_features
+
+    table, records = latest_features(spark, scratch), tables.feature_records(spark, odd)
+    table.merge(records, 0)
+    assert set(table.versions().values()) == {0} and len(table.versions()) > 50
+    one = records.limit(1).withColumn("record_offset", F.lit(10**9)).withColumn("arrival_ts", F.lit(NOW)).collect()
+    changed = spark.createDataFrame(one, records.schema).withColumn("feature_value", F.lit("7"))
+    for _ in range(2):  # the second time as after a failure
+        table.merge(changed, 1)
+    assert sorted(table.versions().values())[-2:] == [0, 1]
+    expected = feature_log.latest_features(spark, odd).where(
+        (F.col("entity_id") != one[0]["entity_id"]) | ~F.col("feature_name").eqNullSafe(one[0]["feature_name"]))
+    rest = table.read().where("record_offset != 1000000000")
+    assert table.read().count() == rest.count() + 1
+    columns = ["entity_id", "feature_name", "record_offset", "feature_value"]
+    assert sorted(map(tuple, rest.select(*columns).collect()), key=repr) == sorted(
+        map(tuple, expected.select(*columns).collect()), key=repr)
+
+
+def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch):
     from kestrel.plans.enrichment import latest_metadata
-    from kestrel.schemas import CONTENT_UPDATES
     from kestrel.streaming import jobs as sjobs
 
     tables_dir = os.path.join(data_dir, "sf0.01")
@@ -141,10 +169,10 @@ def test_latest_metadata_stream_survives_restart(spark, data_dir, scratch, compa
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     ck = os.path.join(out, "_checkpoint")
     updates.filter(F.col("update_offset") % 2 == 0).write.parquet(src, mode="append")
-    sjobs.latest_metadata_stream(spark, src, out, ck, compact_every=compact_every)
+    sjobs.latest_metadata_stream(spark, src, out, ck)
     updates.filter(F.col("update_offset") % 2 == 1).write.parquet(src, mode="append")
-    sjobs.latest_metadata_stream(spark, src, out, ck, compact_every=compact_every)
-    got = sjobs.read_snapshot(spark, out, CONTENT_UPDATES, ["content_id"]).select(
+    sjobs.latest_metadata_stream(spark, src, out, ck)
+    got = sjobs.latest_metadata(spark, out).read().select(
         *latest_metadata(spark, tables_dir).columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, latest_metadata(spark, tables_dir).collect()), key=repr)
