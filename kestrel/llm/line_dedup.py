@@ -16,7 +16,8 @@ are exact copies, as a few edits make another line of them. Lines under ``least_
 closing brackets, belong to the form of their text and stay.
 
 Everything runs as DataFrame expressions. Equal lines are merged before anything is
-shuffled by segment, so a popular line costs no more than a rare one. Null texts have no
+shuffled by segment, so a popular line costs no more than a rare one. Keys that no other line
+is indexed by, which are nearly all, are dropped before the shuffle. Null texts have no
 lines; rows that repeat id and text get equal results.
 """
 
@@ -25,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.key_filter import seen_keys, with_partner
 from kestrel.llm.tables import stored
 
 #: Orders lines by document, then by place in it. Documents without an id come last.
@@ -63,6 +65,8 @@ def _moves(before: int, between: int, edits: int) -> list[tuple[int, int]]:
 def segment_keys(edits: int) -> tuple[list[str], list[str]]:
     """SQL for the keys of ``line`` and ``back`` (the line backwards), taken as ``rounded`` long.
 
+    Both are given as UTF-32, where a part is found without counting characters.
+
     First those a line is indexed by, then those it is looked up by.
     """
     most = edits // 2
@@ -72,11 +76,11 @@ def segment_keys(edits: int) -> tuple[list[str], list[str]]:
     def part(text: str, at: int, count: int, move: int) -> str:
         # Where the length does not divide evenly, the last pieces are longer by one
         start = lambda k: f"({k} * ({length} div {pieces}) + greatest(0, {k} - {pieces} + {length} % {pieces}))"
-        return f"substr({text}, int({start(at)}) + 1 + {move}, int({start(at + count)} - {start(at)}))"
+        return f"substr({text}, 4 * int({start(at)} + {move}) + 1, 4 * int({start(at + count)} - {start(at)}))"
 
     def key(text: str, segment: int, piece: int, moves: tuple[int, int]) -> str:
         of_segment, of_piece = moves if 2 * segment < piece else moves[::-1]
-        other = part(text, piece, 1, of_piece) if most else "''"
+        other = part(text, piece, 1, of_piece) if most else "X''"
         return f"xxhash64(rounded, '{text}', {segment}, {piece}, {part(text, 2 * segment, 2, of_segment)}, {other})"
 
     pairs = [(i, j) for i in range(most + 1) for j in range(pieces) if j // 2 != i] or [(0, 0)]
@@ -102,15 +106,25 @@ def repeated_lines(documents: DataFrame, edits: int = 3, least: int = 40, least_
     every = lines(documents, min(least, least_exact))
     kinds = stored(every.groupBy("same").agg(F.count("*").alias("n"), F.min(F.expr(PLACE)).alias("place"),
                                              F.max(F.when(F.col("size") >= least, F.col("line"))).alias("line")), "line-kinds")
-    compared = kinds.where("line IS NOT NULL").select("same", "line", F.reverse("line").alias("back"), F.length("line").alias("size")).withColumn("counts", F.expr(COUNTS))
+    compared = (kinds.where("line IS NOT NULL").withColumn("size", F.length("line")).withColumn("counts", F.expr(COUNTS))
+                .select("same", "counts", "size", F.encode("line", "UTF-32").alias("line"),
+                        F.encode(F.reverse("line"), "UTF-32").alias("back")))
+    keyed = lambda lines, keys: lines.withColumn("keys", F.array(*map(F.expr, keys)))
+    entries = lambda lines: lines.select("same", "counts", F.explode("keys").alias("key"))
+    index = entries(keyed(compared.withColumn("rounded", F.expr(_rounded("size"))), indexed))
+    # A line is not looked up by its own entries: those meet each other in the index
     steps = f"array_distinct(transform(sequence(0, {edits}), less -> {_rounded('greatest(size - less, 0)')}))"
-    side = lambda rounded, keys, name: (compared.withColumn("rounded", F.explode(F.expr(rounded)))
-                                        .select(F.col("same").alias(name), F.col("counts").alias(f"{name}_counts"),
-                                                F.explode(F.array(*map(F.expr, keys))).alias("key")))
-    pairs = stored(side(f"array({_rounded('size')})", indexed, "a").join(side(steps, looked_up, "b"), "key")
-                   .where("a != b").where(_may_be_near("a_counts", "b_counts", edits))
+    others = keyed(compared.withColumn("rounded", F.explode(F.expr(steps))), looked_up)
+    foreign = F.when(F.col("rounded") == F.expr(_rounded("size")), F.array_except("keys", F.array(*map(F.expr, indexed))))
+    others = with_partner(entries(others.withColumn("keys", F.coalesce(foreign, "keys"))), seen_keys(index))
+    side = lambda rows, name: rows.select("key", F.col("same").alias(name), F.col("counts").alias(f"{name}_counts"))
+    met = side(index, "a").join(side(index, "b"), "key").where("a < b").unionByName(
+        side(index, "a").join(side(others, "b"), "key").where("a != b"))
+    pairs = stored(met.where(_may_be_near("a_counts", "b_counts", edits))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    named = lambda name: kinds.select(F.col("same").alias(name), F.struct("place", "line").alias(f"{name}_line"))
+    paired = seen_keys(pairs.select(F.explode(F.array("a", "b")).alias("key")))
+    kept = with_partner(kinds, paired, "same")
+    named = lambda name: kept.select(F.col("same").alias(name), F.struct("place", "line").alias(f"{name}_line"))
     near = (pairs.join(named("a"), "a").join(named("b"), "b")
             .where(F.levenshtein("a_line.line", "b_line.line", edits) >= 0)
             .select(F.when(F.col("a_line.place") > F.col("b_line.place"), F.col("a")).otherwise(F.col("b")).alias("same"))
