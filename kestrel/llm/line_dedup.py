@@ -63,36 +63,42 @@ def _moves(before: int, between: int, edits: int) -> list[tuple[int, int]]:
 
 
 def segment_keys(edits: int) -> tuple[list[str], list[str]]:
-    """SQL for the keys of ``line`` and ``back`` (the line backwards), taken as ``rounded`` long.
+    """The keys of a line as SQL structs that :func:`key_of` reads.
 
-    Both are given as UTF-32, where a part is found without counting characters.
-
-    First those a line is indexed by, then those it is looked up by.
+    First those a line is indexed by, then those it is looked up by, whose parts have moved.
     """
     most = edits // 2
-    pieces = 2 * (most + 1)
-    length = "(rounded div 2)"
-
-    def part(text: str, at: int, count: int, move: int) -> str:
-        # Where the length does not divide evenly, the last pieces are longer by one
-        start = lambda k: f"({k} * ({length} div {pieces}) + greatest(0, {k} - {pieces} + {length} % {pieces}))"
-        return f"substr({text}, 4 * int({start(at)} + {move}) + 1, 4 * int({start(at + count)} - {start(at)}))"
-
-    def key(text: str, segment: int, piece: int, moves: tuple[int, int]) -> str:
-        of_segment, of_piece = moves if 2 * segment < piece else moves[::-1]
-        other = part(text, piece, 1, of_piece) if most else "X''"
-        return f"xxhash64(rounded, '{text}', {segment}, {piece}, {part(text, 2 * segment, 2, of_segment)}, {other})"
-
-    pairs = [(i, j) for i in range(most + 1) for j in range(pieces) if j // 2 != i] or [(0, 0)]
+    pairs = [(i, j) for i in range(most + 1) for j in range(2 * most + 2) if j // 2 != i] or [(0, 0)]
     indexed, looked_up = [], []
-    for text in ("line", "back"):
+    for back in ("false", "true"):
         for i, j in pairs:
             gaps = (2 * i, j - 2 * i - 2) if 2 * i < j else (j, 2 * i - j - 1)
-            indexed.append(key(text, i, j, (0, 0)))
-            looked_up += [key(text, i, j, moves) for moves in _moves(*gaps, most)]
+            for moves in _moves(*gaps, most):
+                of_segment, of_piece = moves if 2 * i < j else moves[::-1]
+                key = (f"struct({back} AS back, {i} AS segment, {j} AS piece, "
+                       f"{of_segment} AS segment_move, {of_piece} AS piece_move)")
+                looked_up.append(key)
+                if moves == (0, 0):
+                    indexed.append(key)
     return indexed, looked_up
 
 
+def key_of(edits: int) -> str:
+    """SQL for the hash of one ``key`` of ``line``, or of ``back`` (the line backwards), taken as ``rounded`` long.
+
+    Both are given as UTF-32, where a part is found without counting characters.
+    """
+    pieces = 2 * (edits // 2 + 1)
+    length = "(rounded div 2)"
+    # Where the length does not divide evenly, the last pieces are longer by one
+    start = lambda k: f"(({k}) * ({length} div {pieces}) + greatest(0, {k} - {pieces} + {length} % {pieces}))"
+    part = lambda at, count, move: (f"substr(IF(key.back, back, line), 4 * int({start(at)} + {move}) + 1, "
+                                    f"4 * int({start(f'{at} + {count}')} - {start(at)}))")
+    other = part("key.piece", 1, "key.piece_move") if edits > 1 else "X''"
+    return (f"xxhash64(rounded, key.back, key.segment, key.piece, "
+            f"{part('2 * key.segment', 2, 'key.segment_move')}, {other})")
+
+
 def lines(documents: DataFrame, least: int) -> DataFrame:
     """doc_id, text_key, at, line, size, same (a hash of the line) of every line that counts."""
     return (documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -109,14 +115,15 @@ def repeated_lines(documents: DataFrame, edits: int = 3, least: int = 40, least_
     compared = (kinds.where("line IS NOT NULL").withColumn("size", F.length("line")).withColumn("counts", F.expr(COUNTS))
                 .select("same", "counts", "size", F.encode("line", "UTF-32").alias("line"),
                         F.encode(F.reverse("line"), "UTF-32").alias("back")))
-    keyed = lambda lines, keys: lines.withColumn("keys", F.array(*map(F.expr, keys)))
-    entries = lambda lines: lines.select("same", "counts", F.explode("keys").alias("key"))
-    index = entries(keyed(compared.withColumn("rounded", F.expr(_rounded("size"))), indexed))
+    entries = lambda lines, keys: lines.withColumn("key", F.explode(F.expr(f"array({', '.join(keys)})")))
+    hashed = lambda rows: rows.select("same", "counts", F.expr(key_of(edits)).alias("key"))
+    compared = compared.withColumn("own", F.expr(_rounded("size")))
+    index = hashed(entries(compared.withColumn("rounded", F.col("own")), indexed))
     # A line is not looked up by its own entries: those meet each other in the index
     steps = f"array_distinct(transform(sequence(0, {edits}), less -> {_rounded('greatest(size - less, 0)')}))"
-    others = keyed(compared.withColumn("rounded", F.explode(F.expr(steps))), looked_up)
-    foreign = F.when(F.col("rounded") == F.expr(_rounded("size")), F.array_except("keys", F.array(*map(F.expr, indexed))))
-    others = with_partner(entries(others.withColumn("keys", F.coalesce(foreign, "keys"))), seen_keys(index))
+    others = entries(compared.withColumn("rounded", F.explode(F.expr(steps))), looked_up).where(
+        "rounded != own OR key.segment_move != 0 OR key.piece_move != 0")
+    others = with_partner(hashed(others), seen_keys(index))
     side = lambda rows, name: rows.select("key", F.col("same").alias(name), F.col("counts").alias(f"{name}_counts"))
     met = side(index, "a").join(side(index, "b"), "key").where("a < b").unionByName(
         side(index, "a").join(side(others, "b"), "key").where("a != b"))
