@@ -7,6 +7,9 @@ information (in bits) that seeing the word gives about the identifier, as a shar
 of the bits needed to single the identifier out. Words above the lower threshold
 are replaced by a general label, words above the upper one are removed, wherever they stand.
 
+A word is a run of two or more letters between other characters, so a name counts in any
+script that sets words apart.
+
 Everything runs as DataFrame expressions. Rows: null texts count as empty, repeated
 rows are kept and get equal results, other columns of the input are ignored, and
 an empty table gives an empty result.
@@ -17,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.key_filter import seen_keys, with_partner
 from kestrel.llm.spans import SPAN, let, literal, match_spans, ordered
 from kestrel.llm.tables import stored, text_key
 
@@ -35,7 +39,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 WORD_CHARS = r"\p{L}\p{M}"
-MIN_WORD = 4
+MIN_WORD = 2
 WORD = rf"[{WORD_CHARS}]{{{MIN_WORD},}}"
 NEARBY_WORD = rf"(?<![^\s\"'(])[{WORD_CHARS}]{{{MIN_WORD},}}(?=[.,;:!?)\"']{{0,3}}(?:\s|$))"
 
@@ -65,9 +69,14 @@ def _sides(reach: int) -> str:
 
 
 def holders(documents: DataFrame, words: DataFrame) -> DataFrame:
-    """word, key: the distinct texts that hold each of ``words``, over all documents."""
+    """word, key: the distinct texts that hold each of ``words``, over all documents.
+
+    Other words, which are nearly all, are dropped before anything is shuffled.
+    """
     held = F.array_distinct(F.split(F.lower("text"), f"[^{WORD_CHARS}]+"))
-    return (documents.select(text_key("text").alias("key"), F.explode(F.filter(held, lambda w: F.length(w) >= MIN_WORD)).alias("word"))
+    every = documents.select(text_key("text").alias("key"), F.explode(held).alias("word")).where(F.length("word") >= MIN_WORD)
+    wanted = seen_keys(words.select(F.xxhash64("word").alias("key")))
+    return (with_partner(every.withColumn("hash", F.xxhash64("word")), wanted, "hash").drop("hash")
             .join(words, "word", "left_semi").distinct())
 
 

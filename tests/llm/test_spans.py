@@ -73,18 +73,19 @@ def test_positions_over_many_blocks(spark):
     assert got == ",".join(f"w:{m.start()}:{m.end()}" for m in re.finditer("[a-z]+", text))
 
 
-def test_words_that_disclose_an_identifier(spark):
-    near = [f"note {w} by Quillfeather ann@mail.example.com about the {w} thing" for w in ("red", "blue", "green", "grey")]
-    texts = near + [f"about the weather and the note {i}" for i in range(60)] + [None]
+@pytest.mark.parametrize("name", ["Quillfeather", "Wu", "Lee", "王小明"])
+def test_words_that_disclose_an_identifier(spark, name):
+    near = [f"note {w} from {name} ann@mail.example.com about the {w} thing" for w in ("red", "blue", "green", "grey")]
+    texts = near + [f"about the weather and the note from {i}" for i in range(60)] + [None]
     documents = rows(spark, texts)
     found = disclosure.find_private_spans(documents)
     added = {r.doc_id: {(s.kind, s.match) for s in r.spans} - {(s.kind, s.match) for s in r.base_spans}
              for r in found.collect()}
-    assert all(("term-removed", "Quillfeather") in added[i] for i in range(4))
+    assert all(("term-removed", name) in added[i] for i in range(4))
     assert not any("about" in dict(map(reversed, added[i])) for i in range(4))
     assert not any(added[i] for i in range(4, len(texts)))
     clean = {r.doc_id: r.text for r in disclosure.sanitise(documents, found).collect()}
-    assert "<EMAIL>" in clean[0] and "Quillfeather" not in clean[0] and "ann@" not in clean[0]
+    assert "<EMAIL>" in clean[0] and name not in clean[0] and "ann@" not in clean[0]
     assert [clean[i] for i in range(4, len(texts))] == texts[4:]
 
 
