@@ -17,14 +17,14 @@ TABLE, BITMAP = 26, 15
 
 
 def seen_keys(keys: DataFrame) -> DataFrame:
-    """The table (word, bits) of the ``key`` column of ``keys``: words of 64 bits, without empty ones."""
+    """The table (seen_at, seen_bits) of the ``key`` column of ``keys``: words of 64 bits, without empty ones."""
     place = F.shiftrightunsigned("key", 64 - TABLE)
     bitmaps = keys.groupBy(F.shiftright(place, BITMAP).alias("bucket")).agg(
         F.bitmap_construct_agg(place % (1 << BITMAP)).alias("bitmap"))
     words = bitmaps.withColumn("at", F.explode(F.expr(f"sequence(0, {(1 << BITMAP) // 64 - 1})")))
     return stored(words.select(
-        F.expr(f"bucket * {(1 << BITMAP) // 64} + at").alias("word"),
-        F.expr("bigint(conv(hex(substr(bitmap, 8 * at + 1, 8)), 16, -10))").alias("bits")).where("bits != 0"), "seen-keys")
+        F.expr(f"bucket * {(1 << BITMAP) // 64} + at").alias("seen_at"),
+        F.expr("bigint(conv(hex(substr(bitmap, 8 * at + 1, 8)), 16, -10))").alias("seen_bits")).where("seen_bits != 0"), "seen-keys")
 
 
 def with_partner(rows: DataFrame, seen: DataFrame, column: str = "key") -> DataFrame:
@@ -32,5 +32,5 @@ def with_partner(rows: DataFrame, seen: DataFrame, column: str = "key") -> DataF
     place = F.shiftrightunsigned(column, 64 - TABLE)
     # A bitmap fills its bytes from the lowest bit on, a word holds its bytes from the highest on
     bit = F.lit(56) - place.bitwiseAND(F.lit(56)) + place.bitwiseAND(F.lit(7))
-    return (rows.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(seen), "word")
-            .where(F.getbit("bits", bit.cast("int")) == 1).select(*rows.columns))
+    return (rows.withColumn("seen_at", F.shiftright(place, 6)).join(F.broadcast(seen), "seen_at")
+            .where(F.getbit("seen_bits", bit.cast("int")) == 1).select(*rows.columns))
