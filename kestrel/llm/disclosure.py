@@ -68,16 +68,29 @@ def _sides(reach: int) -> str:
     return f"flatten(transform(spans, s -> array({before}, {side('s.end', reach)})))"
 
 
-def holders(documents: DataFrame, words: DataFrame) -> DataFrame:
-    """word, key: the distinct texts that hold each of ``words``, over all documents.
+def held_words(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``texts`` with a row for each different ``word`` of the text that may be among ``words``.
 
     Other words, which are nearly all, are dropped before anything is shuffled.
     """
     held = F.array_distinct(F.split(F.lower("text"), f"[^{WORD_CHARS}]+"))
-    every = documents.select(text_key("text").alias("key"), F.explode(held).alias("word")).where(F.length("word") >= MIN_WORD)
+    every = texts.withColumn("word", F.explode(held)).drop("text").where(F.length("word") >= MIN_WORD)
     wanted = seen_keys(words.select(F.xxhash64("word").alias("key")))
-    return (with_partner(every.withColumn("hash", F.xxhash64("word")), wanted, "hash").drop("hash")
-            .join(words, "word", "left_semi").distinct())
+    return with_partner(every.withColumn("hash", F.xxhash64("word")), wanted, "hash").drop("hash")
+
+
+def document_frequencies(documents: DataFrame, words: DataFrame) -> DataFrame:
+    """word, n_documents: how many distinct texts hold each of ``words``, and perhaps others.
+
+    All rows are counted per task first. What copies add is counted on one text of each group
+    of copies, and taken off again.
+    """
+    keyed = documents.select(text_key("text").alias("key"), "text")
+    copied = keyed.select("key").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    texts = with_partner(keyed.withColumn("hash", F.col("key.a")), seen_keys(copied.select("key.a").toDF("key")), "hash")
+    surplus = texts.groupBy("key").agg(F.first("text").alias("text"), (1 - F.count("*")).alias("weight")).where("weight < 0")
+    rows = documents.select("text", F.lit(1).cast("bigint").alias("weight")).unionByName(surplus.drop("key"))
+    return held_words(rows, words).groupBy("word").agg(F.sum("weight").alias("n_documents"))
 
 
 def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
@@ -104,12 +117,12 @@ def disclosing_words(nearby: DataFrame, documents: DataFrame, n_documents: int,
     pairs = stored(seen.groupBy("match", "word").agg(F.count("*").alias("n_both"))
                    .join(entities, "match").join(near, "word")
                    .where(disclosure("n_near") >= generalise_at), "private-words")
-    held = stored(holders(documents, pairs.select("word").distinct()), "private-holders")
-    frequencies = held.groupBy("word").agg(F.count("*").alias("n_documents"))
-    telling = (pairs.join(frequencies, "word").withColumn("disclosure", disclosure("n_documents"))
-               .where(F.col("disclosure") >= generalise_at)
-               .groupBy("word").agg(F.max("disclosure").alias("disclosure")))
-    return held.join(telling, "word").select(
+    frequencies = document_frequencies(documents, pairs.select("word").distinct())
+    telling = stored(pairs.join(frequencies, "word").withColumn("disclosure", disclosure("n_documents"))
+                     .where(F.col("disclosure") >= generalise_at)
+                     .groupBy("word").agg(F.max("disclosure").alias("disclosure")), "telling-words")
+    held = held_words(documents.select(text_key("text").alias("key"), "text"), telling)
+    return held.join(telling, "word").dropDuplicates(["key", "word"]).select(
         "key", "word", F.when(F.col("disclosure") >= remove_at, REMOVE).otherwise(GENERALISE).alias("action"))
 
 
