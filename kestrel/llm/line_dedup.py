@@ -5,10 +5,13 @@ halves differ by no more than half of the edits. So each line indexes its start
 backwards, its end. Either is cut into even segments, one more than it may have edits, each
 of two pieces. The edits leave one segment alone, and also at least one piece of another.
 Both stand in the other line, moved by no more than the edits before them. Lines that agree
-on such a pair, and hold some letters about as often, are compared by banded edit distance.
+on such a pair, and hold the common letters about as often, are compared by banded edit distance.
 
 How long a start is depends on the line's length, rounded down to one of a few steps; a line
-is looked up under each step that a line up to ``edits`` shorter can have.
+is looked up under each step that a line up to ``edits`` shorter can have. Start and end keep
+``edits`` characters between them, so that no edit counts for both. With one edit in a half,
+the parts behind it stand further on in the line that is longer there. That line looks them up,
+so of two lines with the same step neither needs to look for parts that stand further ahead.
 
 A line goes when an earlier one (by doc_id, then place) equals it or is within ``edits``
 edits of it; the first of its kind stays. Lines under ``least`` characters go only when they
@@ -34,9 +37,9 @@ PLACE = f"coalesce(doc_id, {2**63 - 1})::decimal(20,0) * 10000000000BD + at"
 
 
 #: Letters whose numbers in a line are kept beside its keys, modulo 16, as is its length.
-LETTERS = "etaoinr"
-COUNTS = " | ".join([f"shiftleft((size - length(replace(line, '{c}', ''))) % 16, {4 * i})" for i, c in enumerate(LETTERS)]
-                    + [f"shiftleft(size % 16, {4 * len(LETTERS)})"])
+LETTERS = "etaoinrshdlucmf"
+COUNTS = " | ".join([f"shiftleft(bigint((size - length(replace(line, '{c}', ''))) % 16), {4 * i})" for i, c in enumerate(LETTERS)]
+                    + [f"shiftleft(bigint(size % 16), {4 * len(LETTERS)})"])
 
 
 def _may_be_near(a: str, b: str, edits: int) -> str:
@@ -89,7 +92,7 @@ def key_of(edits: int) -> str:
     Both are given as UTF-32, where a part is found without counting characters.
     """
     pieces = 2 * (edits // 2 + 1)
-    length = "(rounded div 2)"
+    length = f"(greatest(0, rounded - {edits}) div 2)"
     # Where the length does not divide evenly, the last pieces are longer by one
     start = lambda k: f"(({k}) * ({length} div {pieces}) + greatest(0, {k} - {pieces} + {length} % {pieces}))"
     part = lambda at, count, move: (f"substr(IF(key.back, back, line), 4 * int({start(at)} + {move}) + 1, "
@@ -121,8 +124,9 @@ def repeated_lines(documents: DataFrame, edits: int = 3, least: int = 40, least_
     index = hashed(entries(compared.withColumn("rounded", F.col("own")), indexed))
     # A line is not looked up by its own entries: those meet each other in the index
     steps = f"array_distinct(transform(sequence(0, {edits}), less -> {_rounded('greatest(size - less, 0)')}))"
+    moved = ">" if edits < 4 else "!="  # more than one edit in a half can move its parts both ways
     others = entries(compared.withColumn("rounded", F.explode(F.expr(steps))), looked_up).where(
-        "rounded != own OR key.segment_move != 0 OR key.piece_move != 0")
+        f"rounded != own OR key.segment_move {moved} 0 OR key.piece_move {moved} 0")
     others = with_partner(hashed(others), seen_keys(index))
     side = lambda rows, name: rows.select("key", F.col("same").alias(name), F.col("counts").alias(f"{name}_counts"))
     met = side(index, "a").join(side(index, "b"), "key").where("a < b").unionByName(
