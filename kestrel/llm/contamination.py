@@ -6,6 +6,7 @@ of what the item itself would score are found by block-max WAND: a block is open
 where the greatest impacts of the passage's terms in it reach the threshold. That test
 runs for all passages of a batch at once. An item is reported when enough of the
 word shingles of its question and answer stand in the passage too, and not of one alone.
+A large benchmark is searched in parts, which share the word weights of the whole.
 
 Rows: null and empty texts match nothing, items without words are never found, repeated
 items are found each, and repeated texts give equal results. Other columns are ignored.
@@ -17,10 +18,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.tables import stored
 from kestrel.llm.words import PUNCTUATION, by_size, shingle_hashes, word_hashes
 
 K1, B = 1.2, 0.75
@@ -40,6 +43,17 @@ def _shingles(words: np.ndarray) -> tuple[int, np.ndarray]:
     return size, np.unique(shingle_hashes(words, size))
 
 
+@dataclass
+class ItemCounts:
+    """What word weights and passages depend on, counted over all items that have words."""
+
+    items: int
+    mean_length: float
+    longest: int
+    #: Items that hold each term.
+    holders: dict[int, int]
+
+
 @dataclass
 class ItemIndex:
     """Postings by term. Impacts are shares of the item's own score, so one threshold fits all."""
@@ -54,7 +68,7 @@ class ItemIndex:
     longest: int = 1
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
+    def build(cls, items: list[tuple[int, str]], over_all: ItemCounts) -> ItemIndex:
         hashes, ends = word_hashes(pa.array([text for _, text in items], pa.string()), PUNCTUATION)
         words = np.split(hashes, ends[:-1]) if len(items) else []
         kept = sorted((i for i, w in enumerate(words) if len(w)), key=lambda i: len(words[i]))
@@ -65,10 +79,10 @@ class ItemIndex:
             for term in count:
                 holders.setdefault(int(term), []).append(at)
         own, weights = np.zeros(len(kept)), {}
-        for term, where in holders.items():
-            idf = np.log(1 + (len(kept) - len(where) + 0.5) / (len(where) + 0.5))
+        for term, where in sorted(holders.items()):
+            idf = np.log(1 + (over_all.items - over_all.holders[term] + 0.5) / (over_all.holders[term] + 0.5))
             tf = np.array([counts[i][np.uint64(term)] for i in where], float)
-            weights[term] = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[where] / lengths.mean()))
+            weights[term] = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[where] / over_all.mean_length))
             own[where] += weights[term]
         terms = np.array(sorted(holders), np.uint64)
         blocks = -(-len(kept) // BLOCK)
@@ -88,7 +102,7 @@ class ItemIndex:
             parts.append((_shingles(words[i][:before]), _shingles(words[i][before:] if before < len(words[i])
                                                                   else words[i])))
         return cls(terms, greatest.reshape(len(terms), blocks), pointers, items_of % BLOCK, impacts, [items[i][0] for i in kept], parts,
-                   int(lengths.max(initial=1)))
+                   over_all.longest)
 
     def score_block(self, block: int, query: np.ndarray) -> np.ndarray:
         """Scores of the block's items for the terms of one passage."""
@@ -139,21 +153,45 @@ def match_passages(index: ItemIndex, texts: pa.Array, threshold: float, overlap:
                 yield i, item, float(scores[hit]), *shares
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's number of words, and each of its terms once."""
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        words, ends = word_hashes(batch.column("text"), PUNCTUATION)
+        rows = np.searchsorted(ends, np.arange(len(words)), "right")
+        held = pd.DataFrame({"part": part[rows], "row": rows, "term": words.view(np.int64)}).drop_duplicates()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part, pa.int64()), pa.nulls(len(part), pa.int64()), pa.array(np.diff(ends, prepend=0), pa.int64())],
+            ["part", "term", "length"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(held["part"], pa.int64()), pa.array(held["term"], pa.int64()), pa.nulls(len(held), pa.int64())],
+            ["part", "term", "length"])
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8,
                        most_item_bytes: int = 1 << 19) -> DataFrame:
     """doc_id, item_id, score, question_overlap, answer_overlap of each item in each document.
 
     The index goes to every task. Benchmarks over ``most_item_bytes`` of text are split
-    into as many indexes as needed, each with its own pass over the documents.
+    into as many indexes as needed, each with its own pass over the documents. Scores do
+    not depend on the split.
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = int(size // most_item_bytes) + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    words = stored(items.select("part", "text").mapInArrow(_item_words, "part bigint, term bigint, length bigint"), "item-words")
+    total = words.where("length > 0").agg(F.count("*").alias("items"), F.avg("length").alias("mean"),
+                                          F.max("length").alias("longest")).first()
+    terms = words.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+    terms = stored(terms, "item-terms")
     out = None
     for part in range(passes):
-        own = items if passes == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
-        index = documents.sparkSession.sparkContext.broadcast(
-            ItemIndex.build([(r.item_id, r.text) for r in own.orderBy("item_id", "text").collect()]))
+        holders = {r.term % 2**64: r.holders for r in terms.where(F.array_contains("parts", F.lit(part).cast("bigint"))).collect()}
+        own = items.where(F.col("part") == part).orderBy("item_id", "text")
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex.build(
+            [(r.item_id, r.text) for r in own.collect()],
+            ItemCounts(total.items, total.mean or 1.0, total.longest or 1, holders)))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             items = index.value
