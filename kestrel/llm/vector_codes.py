@@ -89,7 +89,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 7) ->
 
     Links are pairs with equal labels and a cosine of ``threshold`` or more. Vectors that
     are null, empty, zero or hold null, infinite or NaN parts, and those without a label,
-    link with nothing. Vectors of different lengths are not compared.
+    link with nothing. Vectors of different lengths are not compared. Rows that share a
+    vec_id, or have none, count as vectors of their own; a group without any id has none.
     """
     value = F.col("embedding")
     bad = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))
@@ -101,20 +102,20 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 7) ->
     members = stored(same.select("vec_id", "same"), "vector-members")
     distinct = same.groupBy("same").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
                                         F.first("embedding").alias("embedding"))
-    distinct = stored(distinct, "vector-classes")
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
 
     # Blocks of each (label, length) are numbered; block i meets block j >= i in one task.
     kind = [F.col("same.label").alias("label"), F.size("embedding").alias("size")]
     counts = distinct.groupBy(*kind).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = (distinct.select("vec_id", "copies", "embedding", *kind).join(counts, ["label", "size"])
-              .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")))
+    placed = (distinct.select("node", "copies", "embedding", *kind).join(counts, ["label", "size"])
+              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
     pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))))
     tasks = placed.select("*", pairs.alias("meets"))
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         low, high = key[2], key[3]
-        ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        ids, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         unit = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
         unit /= np.abs(unit).max(1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -141,10 +142,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 7) ->
                    "vector-links")
     groups = connected_components(found.where("a != b").select("a", "b"), "vector-components")
     others = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("others"))
-    classes = (distinct.select("same", "copies", F.col("vec_id").alias("node"))
-               .join(groups, "node", "left").join(others, "node", "left")
-               .select("same", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                       F.coalesce("component", "node").alias("component_id")))
+    classes = stored(distinct.select("same", "copies", "vec_id", "node")
+                     .join(groups, "node", "left").join(others, "node", "left")
+                     .select("same", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+                             F.coalesce("component", "node").alias("component"), "vec_id"), "vector-groups")
+    least = classes.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    classes = classes.drop("vec_id").join(least, "component")
     linked = members.join(classes, "same").select("vec_id", "n_links", "component_id")
     alone = vectors.where(~F.coalesce(usable, F.lit(False))).select(
         "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))

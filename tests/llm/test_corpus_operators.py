@@ -61,6 +61,29 @@ def test_vector_links_equal_all_pairs(spark):
     assert got == {i: (sum(near(i, j) for j in range(len(vectors))), own[i]) for i in range(len(vectors))}
 
 
+def test_vectors_without_own_ids_link_as_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_codes, "BLOCK", 2)  # so that vectors of several blocks meet
+    near, far = [1.0, 0.02, 0.0], [0.0, 0.0, 1.0]
+    rows = [(7, near, 1), (7, far, 1), (None, [1.0, 0.0, 0.0], 1), (9, [1.0, 0.01, 0.0], 1), (3, near, None),
+            (None, [0.0, 1.0, 0.0], 1), (8, near, 2)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    got = sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in vector_codes.link_vectors(frame).collect()), key=str)
+    assert got == sorted([(7, 2, 7, True), (7, 0, 7, True), (None, 2, 7, False), (9, 2, 7, False), (3, 0, 3, True),
+                          (None, 0, None, True), (8, 0, 8, True)], key=str)
+    assert vector_codes.link_vectors(frame.limit(0)).count() == 0
+
+
+def test_benchmark_scores_do_not_depend_on_the_split(spark):
+    rng = random.Random(9)
+    items = [" ".join(words(rng, rng.randrange(8, 60), 900)) for _ in range(40)] + [None, "", " ?"]
+    texts = [" ".join(words(rng, 120, 900) + [items[k % 40]] + words(rng, 40, 900)) for k in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    whole, split = ({(r.doc_id, r.item_id): r.score for r in contamination.find_contamination(
+        documents(spark, texts), benchmark, most_item_bytes=size).collect()} for size in (1 << 19, 2000))
+    assert len(whole) >= 60 and split == pytest.approx(whole, abs=1e-12)
+    assert contamination.find_contamination(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
 def test_planted_benchmark_items_are_found(spark):
     rng = random.Random(4)
     items = [" ".join(words(rng, n)) for n in (15, 30, 50)] + [None, ""]
