@@ -14,7 +14,7 @@ user or item holding a large share of all events is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.labels import (
@@ -101,15 +101,27 @@ def content_window_totals(events: DataFrame, size: str = CONTENT_WINDOW,
                           slide: str = CONTENT_SLIDE) -> DataFrame:
     """:func:`content_window_counters` of a stored history, counted once per slide.
 
-    Only the counts are copied into each window over them, not the events. ``size``
-    is a multiple of ``slide``. On a stream this would drop late events whose slide
-    has closed though a window over it is still open.
+    ``size`` is a multiple of ``slide``. The counts of a slide enter the windows over it at
+    one window start and leave them at another. A running sum over these changes gives the
+    counts of all windows that start between two of them, so only two rows per slide are
+    shuffled and no task holds the windows themselves. On a stream this would drop late
+    events whose slide has closed though a window over it is still open.
     """
-    slides = content_window_counters(events, slide, slide)
+    sums = ["slides", "views", "engagements"]
+    length, step = F.expr(f"INTERVAL {size}"), F.expr(f"INTERVAL {slide}")
+    slides = content_window_counters(events, slide, slide).withColumn("slides", F.lit(1).cast("bigint"))
+    enter = F.struct((F.col("window_end") - length).alias("start"), *sums)
+    leave = F.struct(F.col("window_end").alias("start"), *((-F.col(c)).alias(c) for c in sums))
+    changes = slides.select("content_id", F.explode(F.array(enter, leave)).alias("c")).select("content_id", "c.*")
+    by_start = Window.partitionBy("content_id").orderBy("start")
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
+    spans = changes.select("content_id", "start", F.lead("start").over(by_start).alias("until"),
+                           *(F.sum(c).over(so_far).alias(c) for c in sums))
     return (
-        slides.groupBy("content_id", F.window("window_start", size, slide).alias("w"))
-        .agg(F.sum("views").alias("views"), F.sum("engagements").alias("engagements"))
-        .select("content_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        spans.filter((F.col("slides") > 0) & (F.col("until") > F.col("start")))
+        .select("content_id", F.explode(F.sequence("start", F.col("until") - step, step)).alias("window_start"),
+                "views", "engagements")
+        .select("content_id", "window_start", (F.col("window_start") + length).alias("window_end"),
                 "views", "engagements")
     )
 

@@ -1,6 +1,7 @@
 """Window features on hand-computed cases."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,9 @@ def test_counting_per_slide_first_gives_the_same_windows(spark):
     for slide in ("5 minutes", "1 minute"):
         direct = feat.content_window_counters(events(spark, specs), slide=slide)
         assert sorted(feat.content_window_totals(events(spark, specs), slide=slide).collect()) == sorted(direct.collect())
+
+
+def test_windows_are_spread_after_the_last_aggregate(spark):
+    frame = spark.createDataFrame([], EVENTS)
+    plan = feat.content_window_totals(frame, slide="1 minute")._jdf.queryExecution().analyzed().toString()
+    assert re.search("Aggregate|Generate|Expand", plan).group() == "Generate"
