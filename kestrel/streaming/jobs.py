@@ -25,6 +25,11 @@ from kestrel.streaming.batches import BatchTables
 from kestrel.streaming.sources import content_update_stream, event_message_stream, read_stream
 
 
+#: Most bytes of files in a micro-batch of jobs that take each message by itself. A task's
+#: share of a batch, and so its memory, then stays the same however long the log is.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
 def run(writer, processing_time: str | None) -> StreamingQuery:
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
@@ -70,14 +75,14 @@ def validate_event_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
-        classified = ingest.classify_messages(batch).persist()
+        refused = F.when(F.col("reason").isNotNull(), F.col("payload"))  # only the quarantine needs payloads
+        classified = ingest.classify_messages(batch).withColumn("payload", refused).persist()
         tables.write("events", ingest.valid_events(classified), batch_id)
         tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
         classified.unpersist()
 
-    writer = event_message_stream(spark, source).writeStream.foreachBatch(process).option(
-        "checkpointLocation", checkpoint
-    )
+    messages = event_message_stream(spark, source, max_bytes_per_trigger=BATCH_BYTES)
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return run(writer, processing_time)
 
 

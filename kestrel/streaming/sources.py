@@ -34,9 +34,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return posixpath.join(head, f"{name[:-1]}[{name[-1]}]")
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the files in ``path``; one of the limits can bound a micro-batch."""
     reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, path))

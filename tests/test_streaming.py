@@ -229,3 +229,14 @@ def test_compacted_topic_serves_the_last_value_of_each_feature(spark, data_dir):
     served = streams.feature_topic_job(spark, tables_dir).collect()
     assert len(served) == len(last)
     assert {(r["entity_type"], r["entity_id"], r["feature_name"]): r["feature_value"] for r in served} == last
+
+
+def test_long_logs_are_validated_in_bounded_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    src, out = os.path.join(scratch, "events"), os.path.join(scratch, "out")
+    good = payload("u1", "click", "2023-10-27T12:00:00Z")
+    land_files(spark, src, [[good, "{"], [good], [good]])
+    jobs.validate_event_stream(spark, src, out, os.path.join(scratch, "ck"))
+    tables = BatchTables(spark, out)
+    assert sorted((r.log_offset, r.batch_id) for r in tables.read_all("events").collect()) == [(0, 0), (2, 1), (3, 2)]
+    assert [(r.log_offset, r.payload) for r in tables.read_all("quarantine").collect()] == [(1, "{")]
