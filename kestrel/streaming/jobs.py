@@ -51,7 +51,7 @@ def land_event_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     so readers of ``out_dir`` see every message exactly once across restarts.
     """
     use_utc(spark)
-    landed = event_message_stream(spark, source).withColumn(
+    landed = event_message_stream(spark, source, max_bytes_per_trigger=BATCH_BYTES).withColumn(
         "arrival_date", F.to_date("arrival_ts")
     )
     writer = (

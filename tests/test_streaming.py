@@ -240,3 +240,12 @@ def test_long_logs_are_validated_in_bounded_batches(spark, scratch, monkeypatch)
     tables = BatchTables(spark, out)
     assert sorted((r.log_offset, r.batch_id) for r in tables.read_all("events").collect()) == [(0, 0), (2, 1), (3, 2)]
     assert [(r.log_offset, r.payload) for r in tables.read_all("quarantine").collect()] == [(1, "{")]
+
+
+def test_long_logs_are_landed_in_bounded_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    src, out, ck = (os.path.join(scratch, name) for name in ("events", "out", "ck"))
+    land_files(spark, src, [["a"], ["b"], ["c"]])
+    jobs.land_event_stream(spark, src, out, ck)
+    assert sorted(r.payload for r in jobs.read_landed(spark, out).collect()) == ["a", "b", "c"]
+    assert {"0", "1", "2"} <= set(os.listdir(f"{ck}/commits"))
