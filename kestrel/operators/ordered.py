@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_root
 
 
+#: Rows of a range, about. A task's memory follows the rows of its range.
+RANGE_ROWS = 500_000
+
+
 def range_count(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``partitions``, or the session's number, and more for a long ``df``."""
+    return partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                             -(-df.count() // RANGE_ROWS))
 
 
 def range_tagged(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
@@ -36,7 +42,7 @@ def range_tagged(df: DataFrame, order_cols: list[str], partitions: int | None =
     """
     checkpoint_root(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept.repartitionByRange(range_count(df, partitions), *order_cols).withColumn(
+    return kept.repartitionByRange(range_count(kept, partitions), *order_cols).withColumn(
         "part", F.spark_partition_id()
     )
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from kestrel.operators import lateness
+from kestrel.operators import lateness, ordered
 from kestrel.schemas import EVENTS
 
 
@@ -53,3 +53,9 @@ def test_late_click_is_dropped_from_its_closed_hour(spark):
     assert [(r["branch"], r["log_offset"]) for r in drops if r["branch"] == "user_hour"] == [("user_hour", 4)]
     kept = lateness.kept_user_events(marked).filter("window_start = '2023-10-27 10:00:00'")
     assert kept.count() == 3 and kept.filter("event_type = 'click'").count() == 1
+
+
+def test_long_logs_have_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 10)
+    ranged = ordered.range_tagged(spark.range(400), ["id"])
+    assert ranged.groupBy("part").count().count() > 20
