@@ -13,7 +13,7 @@ from kestrel.operators import ingest, store
 from kestrel.operators.enrich import keyed_updates
 from kestrel.plans.common import classified_messages, clock, updates, written
 from kestrel.plans.features import all_features, history_features
-from kestrel.session import run_folder, use_utc
+from kestrel.session import bounded_tasks, run_folder, use_utc
 from kestrel.sources import sinks, tables
 from kestrel.streaming.jobs import latest_features
 
@@ -54,7 +54,10 @@ def feature_backfill_job(spark: SparkSession, tables_dir: str, run_time=None,
         F.coalesce(F.to_date("window_start").cast("string"), F.lit("none")).alias("window_date"),
     )
     version = time.time_ns()
-    rows.write.partitionBy("family", "window_date").parquet(f"{out_dir}/rows/version={version}")
+    with bounded_tasks(spark, tables.event_messages(spark, tables_dir).count()):
+        # Rebalancing keeps the folders in few files and splits those too large for a task
+        rows.hint("rebalance", F.col("family"), F.col("window_date")).write.partitionBy(
+            "family", "window_date").parquet(f"{out_dir}/rows/version={version}")
     spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{out_dir}/finished")
     return read_backfill(spark, out_dir)
 

@@ -210,3 +210,22 @@ def test_quarantine_and_late_events_are_tables_on_disk(spark, odd):
 
     assert all("/quarantine/" in f for f in ingest.rejected_events(spark, odd).inputFiles())
     assert all("/late_events/" in f for f in lateness.stream_late_drop(spark, odd).inputFiles())
+
+
+def test_long_histories_get_more_shuffle_partitions(spark, monkeypatch):
+    from kestrel import session
+
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    with session.bounded_tasks(spark, 1001):
+        assert spark.conf.get(setting) == "101"
+    assert spark.conf.get(setting) == before
+
+
+def test_backfill_raises_its_partitions_with_the_log(spark, odd, monkeypatch):
+    counted = []
+    bounded = jobs.bounded_tasks
+    monkeypatch.setattr(jobs, "bounded_tasks", lambda spark, rows: counted.append(rows) or bounded(spark, rows))
+    jobs.feature_backfill_job(spark, odd, run_time=NOW)
+    assert counted == [jobs.tables.event_messages(spark, odd).count()]
