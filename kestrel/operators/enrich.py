@@ -15,7 +15,7 @@ content key is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.labels import affinity_feature_name
@@ -156,18 +156,22 @@ def category_affinity(events: DataFrame, updates: DataFrame) -> DataFrame:
     sum of their products. Both pre-aggregates shrink the data before any
     shuffle, and a hot user or content collapses to a handful of rows.
     """
+    return with_affinity_labels(affinity_counts(events, updates, {"affinity": F.count(F.lit(1))}))
+
+
+def affinity_counts(events: DataFrame, updates: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """The named ``counts`` of events, per user and category, once for each metadata record."""
     per_user_content = events.groupBy("user_id", "content_id").agg(
-        F.count(F.lit(1)).alias("n_events")
+        *(count.alias(name) for name, count in counts.items())
     )
     per_content_category = keyed_updates(updates).groupBy("content_id", "category").agg(
         F.count(F.lit(1)).alias("n_records")
     )
-    counts = (
+    return (
         per_user_content.join(per_content_category, "content_id", "inner")
         .groupBy("user_id", "category")
-        .agg(F.sum(F.col("n_events") * F.col("n_records")).alias("affinity"))
+        .agg(*(F.sum(F.col(name) * F.col("n_records")).alias(name) for name in counts))
     )
-    return with_affinity_labels(counts)
 
 
 def category_affinity_latest(events: DataFrame, updates: DataFrame) -> DataFrame:

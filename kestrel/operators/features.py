@@ -45,23 +45,25 @@ def exact_sum(column: str) -> Column:
 
 
 def user_window_counters(events: DataFrame, window: str = USER_WINDOW,
-                         extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """events, clicks and dwell_sum per user and tumbling window.
+                         extra_keys: tuple[str, ...] = (), more: dict[str, Column] | None = None) -> DataFrame:
+    """events, clicks and dwell_sum per user and tumbling window, and ``more`` aggregates.
 
     ``dwell_sum`` is a decimal, so that partial sums can be added up in any order.
     :func:`with_user_feature_text` gives its ``bigint`` form.
     """
+    more = more or {}
     return (
         events.groupBy(*extra_keys, "user_id", F.window("event_time", window).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == CLICK).alias("clicks"),
             exact_sum("dwell_time_ms").alias("dwell_sum"),
+            *(total.alias(name) for name, total in more.items()),
         )
         .select(
             *extra_keys, "user_id",
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "events", "clicks", "dwell_sum",
+            "events", "clicks", "dwell_sum", *more,
         )
     )
 
@@ -77,39 +79,42 @@ def with_user_feature_text(counters: DataFrame) -> DataFrame:
 
 
 def content_window_counters(events: DataFrame, size: str = CONTENT_WINDOW,
-                            slide: str = CONTENT_SLIDE) -> DataFrame:
-    """views and engagements per content and sliding window.
+                            slide: str = CONTENT_SLIDE, more: dict[str, Column] | None = None) -> DataFrame:
+    """views and engagements per content and sliding window, and ``more`` aggregates.
 
     Every event of any type opens its windows, so a window with only clicks
     still yields a row (with rate 0).
     """
+    more = more or {}
     return (
         events.groupBy("content_id", F.window("event_time", size, slide).alias("w"))
         .agg(
             F.count_if(F.col("event_type") == VIEW).alias("views"),
             F.count_if(F.col("event_type").isin(*ENGAGEMENT_TYPES)).alias("engagements"),
+            *(total.alias(name) for name, total in more.items()),
         )
         .select(
             "content_id",
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "views", "engagements",
+            "views", "engagements", *more,
         )
     )
 
 
 def content_window_totals(events: DataFrame, size: str = CONTENT_WINDOW,
-                          slide: str = CONTENT_SLIDE) -> DataFrame:
+                          slide: str = CONTENT_SLIDE, more: dict[str, Column] | None = None) -> DataFrame:
     """:func:`content_window_counters` of a stored history, counted once per slide.
 
-    ``size`` is a multiple of ``slide``. The counts of a slide enter the windows over it at
+    ``size`` is a multiple of ``slide``, and ``more`` are counts. The counts of a slide enter the windows over it at
     one window start and leave them at another. A running sum over these changes gives the
     counts of all windows that start between two of them, so only two rows per slide are
     shuffled and no task holds the windows themselves. On a stream this would drop late
     events whose slide has closed though a window over it is still open.
     """
-    sums = ["slides", "views", "engagements"]
+    counts = ["views", "engagements", *(more or {})]
+    sums = ["slides", *counts]
     length, step = F.expr(f"INTERVAL {size}"), F.expr(f"INTERVAL {slide}")
-    slides = content_window_counters(events, slide, slide).withColumn("slides", F.lit(1).cast("bigint"))
+    slides = content_window_counters(events, slide, slide, more).withColumn("slides", F.lit(1).cast("bigint"))
     enter = F.struct((F.col("window_end") - length).alias("start"), *sums)
     leave = F.struct(F.col("window_end").alias("start"), *((-F.col(c)).alias(c) for c in sums))
     changes = slides.select("content_id", F.explode(F.array(enter, leave)).alias("c")).select("content_id", "c.*")
@@ -120,9 +125,9 @@ def content_window_totals(events: DataFrame, size: str = CONTENT_WINDOW,
     return (
         spans.filter((F.col("slides") > 0) & (F.col("until") > F.col("start")))
         .select("content_id", F.explode(F.sequence("start", F.col("until") - step, step)).alias("window_start"),
-                "views", "engagements")
+                *counts)
         .select("content_id", "window_start", (F.col("window_start") + length).alias("window_end"),
-                "views", "engagements")
+                *counts)
     )
 
 

@@ -11,8 +11,9 @@ from kestrel.functions.labels import feature_family
 from kestrel.operators import features as feat
 from kestrel.operators import ingest, store
 from kestrel.operators.enrich import keyed_updates
+from kestrel.operators.replay import features_before_and_after
 from kestrel.plans.common import classified_messages, clock, updates, written
-from kestrel.plans.features import all_features, history_features
+from kestrel.plans.features import all_features
 from kestrel.session import bounded_tasks, run_folder, use_utc
 from kestrel.sources import sinks, tables
 from kestrel.streaming.jobs import latest_features
@@ -120,34 +121,17 @@ def quarantine_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay quarantined events whose timestamp names its instant in another form.
 
     Writes the typed events with the recovered ones added, the messages that stay in
-    quarantine, and a new version of the feature table. Returns the features that a
-    recovered event belongs to, with their value before and after. Only events of the
-    users and contents in question are counted again. A rerun starts from the log, so
-    it gives the same tables.
+    quarantine, and the updated feature table, which has each value beside the one before.
+    Returns the features that a recovered event belongs to. A rerun starts from the log,
+    so it gives the same tables.
     """
-    classified = ingest.with_recovered_times(classified_messages(spark, tables_dir))
-    written(ingest.rejected_messages(classified), "replay-quarantine")
-    events = written(classified.filter(F.col("reason").isNull()).select(*ingest.EVENT_COLUMNS, "recovered"),
+    refused = F.when(F.col("reason").isNotNull(), F.col("payload"))  # only the quarantine needs payloads
+    classified = ingest.with_recovered_times(classified_messages(spark, tables_dir)).withColumn("payload", refused)
+    messages = written(classified.select(*ingest.EVENT_COLUMNS, "payload", "reason", "recovered"), "replay-messages")
+    written(ingest.rejected_messages(messages), "replay-quarantine")
+    events = written(messages.filter(F.col("reason").isNull()).select(*ingest.EVENT_COLUMNS, "recovered"),
                      "replay-events")
-    metadata = updates(spark, tables_dir)
-    slot = F.struct(feat.feature_key(F.col("entity_type"), F.col("entity_id"), F.col("feature_name")).alias("key"),
-                    F.coalesce(F.unix_micros("window_start"), F.lit(-1)).alias("start")).alias("slot")
-    stored = written(history_features(events.filter(~F.col("recovered")), metadata).withColumn("slot", slot),
-                     "replay-features")
-    recovered = events.filter("recovered")
-
-    def of_same(column: str) -> DataFrame:
-        return events.join(recovered.select(column).distinct(), column, "left_semi")
-
-    by_user = history_features(of_same("user_id"), metadata).filter(F.col("entity_type") == "user")
-    by_content = history_features(of_same("content_id"), metadata).filter(F.col("entity_type") == "content")
-    touched = history_features(recovered, metadata).select(slot)
-    changes = written(
-        by_user.unionByName(by_content).withColumn("slot", slot).join(touched, "slot", "left_semi")
-        .withColumnRenamed("feature_value", "new_value")
-        .join(stored.select("slot", F.col("feature_value").alias("old_value")), "slot", "left"),
-        "replay-changes")
-    written(stored.join(changes, "slot", "left_anti").unionByName(
-        changes.withColumnRenamed("new_value", "feature_value").drop("old_value")).drop("slot"), "replay-features")
-    return changes.select("entity_type", "entity_id", "feature_name", "window_start", "window_end",
-                          "old_value", "new_value")
+    with bounded_tasks(spark, events.count()):
+        stored = written(features_before_and_after(events, updates(spark, tables_dir)), "replay-features")
+    return stored.filter("touched").select("entity_type", "entity_id", "feature_name", "window_start", "window_end",
+                                           "old_value", "new_value")

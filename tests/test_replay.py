@@ -51,3 +51,17 @@ def test_replay_gives_the_features_of_a_log_with_usual_timestamps(spark, scratch
     assert {k for k in after if after[k] != before.get(k)} <= set(got)
     assert all(key[1] != "u2" and key[1] != "c2" for key in got)
     assert ("user", "u1", None, None) in got and json.loads(got["user", "u1", "affinity_news", None][1]) == 4
+
+
+def test_replay_aggregates_the_history_once(spark, scratch):
+    from kestrel.operators import replay
+
+    events = spark.createDataFrame(
+        [("u1", "c1", "view", 10, ts("2026-05-04T10:00:00Z"), False), ("u1", "c1", "click", 20, ts("2026-05-04T10:01:00Z"), True)],
+        "user_id string, content_id string, event_type string, dwell_time_ms bigint, event_time timestamp, recovered boolean")
+    metadata = spark.createDataFrame([(0, "c1", "news", "a", None, ts("2026-05-04T10:00:00Z"))], CONTENT_UPDATES)
+    rows = replay.features_before_and_after(events, metadata)
+    got = {r["feature_name"]: (r["old_value"], r["new_value"], r["touched"]) for r in rows.collect() if r["entity_type"] == "user"}
+    assert got == {"click_rate": ("0.00", "0.50", True), "avg_dwell_time": ("10.00", "15.00", True),
+                   "affinity_news": ("1", "2", True)}
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # the metadata
