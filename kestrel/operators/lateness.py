@@ -83,8 +83,10 @@ def late_drops(marked: DataFrame) -> DataFrame:
     """One row per event and window that leaves it out.
 
     ``user_hour`` windows are keyed by user, ``content_15m`` windows (three per
-    event, sliding by 5 minutes) by content.
+    event, sliding by 5 minutes) by content. A window ends after its events, so only
+    events behind the watermark can have missed one.
     """
+    marked = marked.filter(F.col("event_time") < F.col("watermark"))
     hour = bucket_start(F.col("event_time"), USER_WINDOW_SECONDS)
     user = marked.select(
         F.lit("user_hour").alias("branch"), "log_offset",
