@@ -14,7 +14,7 @@ This is a prefix maximum over a total order, which a global
 2. a running maximum over each range partition (a window partitioned by that
    tag, ordered by arrival), giving each event the maximum before it within
    its partition;
-3. checkpoint that result, so the tags are fixed, then take a prefix maximum
+3. write that result, so the tags are fixed, then take a prefix maximum
    over the small table of partition maxima (one row per partition) and
    broadcast it back.
 
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.time import bucket_start
 from kestrel.operators.ordered import range_tagged
+from kestrel.sources.sinks import written
 
 WATERMARK_DELAY_SECONDS = 30
 USER_WINDOW_SECONDS = 3600
@@ -37,12 +38,14 @@ CONTENT_SLIDE_SECONDS = 300
 
 
 def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                       seed_max_us: int | None = None, partitions: int | None = None) -> DataFrame:
+                       seed_max_us: int | None = None, partitions: int | None = None,
+                       keep: bool = True) -> DataFrame:
     """Typed events with ``watermark``: the watermark in force before each event.
 
     ``seed_max_us`` (epoch microseconds) is the greatest event time seen
     before these events, for continuing a stream; ``watermark`` is null for an
-    event with nothing before it.
+    event with nothing before it. ``keep`` is that of :func:`range_tagged`. The result
+    is read from a written table, so it is cheap to use several times.
     """
     keyed = events.select(
         "log_offset",
@@ -50,15 +53,15 @@ def arrival_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
         F.unix_micros("event_time").alias("event_us"),
         "user_id", "content_id", "event_type", "dwell_time_ms",
     )
-    ranged = range_tagged(keyed, ["arrival_us", "log_offset"], partitions)
+    ranged = range_tagged(keyed, ["arrival_us", "log_offset"], partitions, keep)
     within = Window.partitionBy("part").orderBy("arrival_us", "log_offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
     prior_in_part = F.max("event_us").over(within)
-    scanned = ranged.select(
+    scanned = written(ranged.select(
         *keyed.columns, "part", prior_in_part.alias("prior_us"),
         F.greatest(prior_in_part, F.col("event_us")).alias("upto_us"),
-    ).checkpoint(eager=True)
+    ), "arrival-watermarks")
     keyed.unpersist()
     part_max = scanned.groupBy("part").agg(F.max("upto_us").alias("part_max_us"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_root
 
 
-#: Rows of a range, about. A task's memory follows the rows of its range.
-RANGE_ROWS = 500_000
+#: Rows of a range, about. A task's memory follows the rows of its range, and ranges are dealt
+#: to tasks by hash, so many short ones give all tasks about the same number of rows.
+RANGE_ROWS = 100_000
 
 
 def range_count(df: DataFrame, partitions: int | None) -> int:
@@ -34,14 +35,16 @@ def range_count(df: DataFrame, partitions: int | None) -> int:
                              -(-df.count() // RANGE_ROWS))
 
 
-def range_tagged(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
+def range_tagged(df: DataFrame, order_cols: list[str], partitions: int | None = None,
+                 keep: bool = True) -> DataFrame:
     """``df`` range-partitioned on ``order_cols`` with ``part``, the range index.
 
     The input is kept (memory, then disk) while the range bounds are sampled,
-    so an expensive input is not computed twice.
+    so an expensive input is not computed twice. ``keep=False`` spares this for one
+    that is cheap to read again.
     """
     checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if keep else df
     return kept.repartitionByRange(range_count(kept, partitions), *order_cols).withColumn(
         "part", F.spark_partition_id()
     )
