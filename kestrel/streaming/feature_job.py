@@ -7,6 +7,8 @@ Several streaming queries, each with its own checkpoint, pass rows on through fo
    that each window keeps, so late events are left out exactly as they would be one by one.
 2. ``user`` and ``content`` add up these counts per window in Spark's state store, under
    ``withWatermark``. Each window is appended once, when the watermark passes its end.
+   A window that begins and closes within one micro-batch of events is complete there: the
+   ``arrivals`` query appends it at once, and it takes no state.
 3. ``matches`` joins the events with the metadata stream. Spark keeps both sides as state, so
    a metadata record meets the events before it as well as those after it.
 4. ``affinity`` counts the matches per user and category and appends the counts that changed.
@@ -99,11 +101,9 @@ class FeatureStreamJob:
 
         start("arrivals", events.select(*EVENT_MESSAGES.fieldNames()), self.process)
         if self.user_windows:
-            start("user", self._user_windows(tables), self._emit("user_windows", USER_WINDOWS, "user_features",
-                                                                 feat.user_feature_rows))
+            start("user", self._user_windows(tables), self._emit_user)
         if self.content_windows:
-            start("content", self._content_windows(tables), self._emit(
-                "content_windows", CONTENT_WINDOWS, "content_features", feat.content_feature_rows))
+            start("content", self._content_windows(tables), self._emit_content)
         if self.affinity and updates is not None:
             matches = (self._published(tables, "pair_counts", PAIR_COUNTS)
                        .join(updates.select("content_id", "category"), "content_id")
@@ -127,7 +127,8 @@ class FeatureStreamJob:
         tables = BatchTables(spark, self.out_dir)
         before = spark.read.schema(PROGRESS).parquet(tables.folder("progress", batch_id - 1)).select(
             F.unix_micros("newest_event").alias("newest_us"), "user_hour", "content_15m").first() if batch_id else None
-        classified = ingest.classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        refused = F.when(F.col("reason").isNotNull(), F.col("payload"))  # only the quarantine needs payloads
+        classified = ingest.classify_messages(batch).withColumn("payload", refused).persist(StorageLevel.MEMORY_AND_DISK)
         tables.write("quarantine", ingest.rejected_messages(classified), batch_id)
         if self.polls:
             tables.write("polls", health.poll_counts(classified), batch_id)
@@ -136,22 +137,33 @@ class FeatureStreamJob:
         newest = before["newest_us"] if before else None
         drops = None
         if self.user_windows or self.content_windows:
-            marked = lateness.arrival_watermarks(valid, self.delay_seconds, seed_max_us=newest).persist(
-                StorageLevel.MEMORY_AND_DISK)
+            marked = lateness.arrival_watermarks(valid, self.delay_seconds, seed_max_us=newest, keep=False)
             tables.write("late_events", lateness.late_drops(marked), batch_id)
             drops = lateness.dropped_events(marked)
+            reached = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]
+            # Windows that no earlier event is in and no later one can enter
+            whole = F.lit(False) if reached is None else (
+                (F.unix_micros("window_end") <= max(reached, newest or reached) - self.delay_seconds * 1_000_000)
+                & (F.lit(newest is None) | (F.unix_micros("window_start") > F.lit(newest))))
+            whole_id = -1 - batch_id  # the queries that close the other windows count from 0
             if self.user_windows:
-                kept = lateness.window_slots(lateness.kept_user_events(marked), lateness.USER_WINDOW_SECONDS)
+                kept = lateness.kept_user_events(marked)
+                sums = [F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == CLICK).alias("clicks"),
+                        feat.exact_sum("dwell_time_ms").alias("dwell_sum")]
+                windows = kept.filter(whole).groupBy("user_id", "window_start", "window_end").agg(*sums)
+                self._emit_user(feat.with_user_feature_text(windows), whole_id)
+                kept = lateness.window_slots(kept.filter(~whole), lateness.USER_WINDOW_SECONDS)
                 tables.publish("user_counts", kept.groupBy("user_id", "window_end").agg(
-                    F.max("slot").alias("slot"), F.count(F.lit(1)).alias("events"),
-                    F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-                    feat.exact_sum("dwell_time_ms").alias("dwell_sum")).drop("window_end"), batch_id)
+                    F.max("slot").alias("slot"), *sums).drop("window_end"), batch_id)
             if self.content_windows:
-                kept = lateness.window_slots(lateness.kept_content_events(marked), lateness.CONTENT_SLIDE_SECONDS)
+                kept = lateness.kept_content_events(marked)
+                sums = [F.count_if(F.col("event_type") == VIEW).alias("views"),
+                        F.count_if(F.col("event_type").isin(*ENGAGEMENT_TYPES)).alias("engagements")]
+                windows = kept.filter(whole).groupBy("content_id", "window_start", "window_end").agg(*sums)
+                self._emit_content(feat.with_engagement_text(windows), whole_id)
+                kept = lateness.window_slots(kept.filter(~whole), lateness.CONTENT_SLIDE_SECONDS)
                 tables.publish("content_counts", kept.groupBy("content_id", "window_end").agg(
-                    F.max("slot").alias("slot"), F.count_if(F.col("event_type") == VIEW).alias("views"),
-                    F.count_if(F.col("event_type").isin(*ENGAGEMENT_TYPES)).alias("engagements"),
-                ).drop("window_end"), batch_id)
+                    F.max("slot").alias("slot"), *sums).drop("window_end"), batch_id)
         if self.affinity:
             tables.publish("pair_counts", valid.groupBy("user_id", "content_id").agg(
                 F.count(F.lit(1)).alias("n_events")), batch_id)
@@ -167,8 +179,6 @@ class FeatureStreamJob:
             F.greatest("newest_event", F.timestamp_micros(F.lit(newest).cast("bigint"))).alias("newest_event"),
             *((F.col(name) + earlier(name)).alias(name) for name in ("user_hour", "content_15m"))), batch_id)
         classified.unpersist()
-        if self.user_windows or self.content_windows:
-            marked.unpersist()
 
     # -- windows and affinity -----------------------------------------------
 
@@ -196,6 +206,12 @@ class FeatureStreamJob:
             counts, "content_id", lateness.CONTENT_WINDOW_SECONDS, lateness.CONTENT_SLIDE_SECONDS,
             views=F.sum("views"), engagements=F.sum("engagements")))
 
+    def _emit_user(self, windows: DataFrame, batch_id: int) -> None:
+        self._emit("user_windows", USER_WINDOWS, "user_features", feat.user_feature_rows)(windows, batch_id)
+
+    def _emit_content(self, windows: DataFrame, batch_id: int) -> None:
+        self._emit("content_windows", CONTENT_WINDOWS, "content_features", feat.content_feature_rows)(windows, batch_id)
+
     def _emit(self, table: str, schema: str, log: str,
               feature_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
         """Writes a batch of counters, then the feature records made from them."""

@@ -249,3 +249,22 @@ def test_long_logs_are_landed_in_bounded_batches(spark, scratch, monkeypatch):
     jobs.land_event_stream(spark, src, out, ck)
     assert sorted(r.payload for r in jobs.read_landed(spark, out).collect()) == ["a", "b", "c"]
     assert {"0", "1", "2"} <= set(os.listdir(f"{ck}/commits"))
+
+
+def test_windows_complete_within_a_batch_take_no_state(spark, scratch):
+    src, out = os.path.join(scratch, "events"), os.path.join(scratch, "out")
+    land_files(spark, src, [  # made up for the test
+        [payload("u", "view", "2026-05-04T09:50:00Z"), payload("u", "view", "2026-05-04T11:10:00Z"),
+         payload("u", "view", "2026-05-04T12:10:00Z")],
+        [payload("u", "click", "2026-05-04T12:20:00Z"), payload("u", "view", "2026-05-04T13:05:00Z"),
+         payload("u", "view", "2026-05-04T15:00:00Z")],
+    ])
+    feature_job.FeatureStreamJob(out, affinity=False, max_files_per_trigger=1).start(
+        spark, src, None, checkpoint=os.path.join(out, "_checkpoint"))
+    tables = BatchTables(spark, out)
+    # Hours 12 and 15, and their sliding windows, were open when a batch of events ended
+    assert tables.read_all("user_counts").count() == 3
+    assert tables.read_all("content_counts").count() == 7
+    rows = feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS).collect()
+    assert sorted((r["window_start"].hour, r["events"], r["clicks"]) for r in rows) == [
+        (9, 1, 0), (11, 1, 0), (12, 2, 1), (13, 1, 0)]
