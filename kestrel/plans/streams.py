@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.labels import AVG_DWELL_TIME, CLICK_RATE, ENGAGEMENT_RATE
 from kestrel.operators.enrich import METADATA_COLUMNS
 from kestrel.operators import health, lateness, store
 from kestrel.operators.store import freshness_ms
-from kestrel.plans.common import clock
+from kestrel.plans.common import clock, valid_events, written
+from kestrel.plans.features import content_features, user_features
 from kestrel.plans.sql_snippets import CLASSIFIED_MESSAGES_SQL
 from kestrel.schemas import EVENTS
 from kestrel.session import run_folder, use_utc
@@ -218,27 +220,33 @@ def batch_stream_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The stream side comes from running the feature job's window branches; the
     batch side from the batch feature definitions, where late events count.
-    A full outer join on (entity type, entity, feature, window) shows every
-    value late data changed or removed.
+    A full outer join on (entity, window) per entity type shows every value
+    late data changed or removed.
     """
-    from kestrel.operators import features as feat
-    from kestrel.plans.common import valid_events
-    from kestrel.plans.features import content_features, user_features
-
     out = _feature_job(spark, tables_dir, "batch_stream_skew", affinity=False)
-    streamed = feat.union_features(
-        feat.user_feature_rows(feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS)),
-        feat.content_feature_rows(feature_job.written(spark, out, "content_windows", feature_job.CONTENT_WINDOWS)),
-    )
-    events = valid_events(spark, tables_dir)
-    batch = feat.union_features(
-        feat.user_feature_rows(user_features(events)),
-        feat.content_feature_rows(content_features(events)),
-    )
+    # Both baselines read the same typed events, so the log is parsed once for them
+    events = written(valid_events(spark, tables_dir).select(
+        "user_id", "content_id", "event_type", "dwell_time_ms", "event_time"), "skew-events")
+
+    def compared(entity_type: str, streamed: DataFrame, batch: DataFrame, names: list[str]) -> DataFrame:
+        """A row per feature of each window that is on either side."""
+        entity = f"{entity_type}_id"
+        sides = [side.select(entity, "window_start", F.struct(*names).alias(name))
+                 for name, side in (("stream", streamed), ("batch", batch))]
+        features = F.array(*(F.struct(
+            F.lit(name).alias("feature_name"), F.col(f"stream.{name}").alias("stream_value"),
+            F.col(f"batch.{name}").alias("batch_value")) for name in names))
+        return sides[0].join(sides[1], [entity, "window_start"], "full_outer").select(
+            F.lit(entity_type).alias("entity_type"), F.col(entity).alias("entity_id"), "window_start",
+            F.inline(features))
+
     keys = ["entity_type", "entity_id", "feature_name", "window_start"]
-    s = streamed.select(*keys, F.col("feature_value").alias("stream_value"))
-    b = batch.select(*keys, F.col("feature_value").alias("batch_value"))
-    joined = s.join(b, keys, "full_outer")
+    joined = compared(
+        "user", feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS),
+        user_features(events), [CLICK_RATE, AVG_DWELL_TIME],
+    ).unionByName(compared(
+        "content", feature_job.written(spark, out, "content_windows", feature_job.CONTENT_WINDOWS),
+        content_features(events), [ENGAGEMENT_RATE]))
     diff = F.col("batch_value").cast("double") - F.col("stream_value").cast("double")
     status = (
         F.when(F.col("stream_value").isNull(), F.lit("batch_only"))

@@ -268,3 +268,11 @@ def test_windows_complete_within_a_batch_take_no_state(spark, scratch):
     rows = feature_job.written(spark, out, "user_windows", feature_job.USER_WINDOWS).collect()
     assert sorted((r["window_start"].hour, r["events"], r["clicks"]) for r in rows) == [
         (9, 1, 0), (11, 1, 0), (12, 2, 1), (13, 1, 0)]
+
+
+def test_skew_reads_typed_events_for_its_baselines(spark, data_dir):
+    from kestrel.plans import streams
+
+    skew = streams.batch_stream_skew(spark, os.path.join(data_dir, "odd"))
+    plan = skew._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "payload" not in plan
