@@ -68,3 +68,18 @@ def test_documents_lose_their_repeated_lines(spark):
     assert got == {0: (line, len(line)), 1: ("own", 3), 3: (None, 0), 4: ("", 0), 5: ("own", 3)}
     assert line_dedup.deduplicate_lines(frame).columns == frame.columns
     assert line_dedup.deduplicate_lines(frame.limit(0)).count() == 0
+
+
+def test_only_lines_that_share_a_segment_are_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    lines = ["".join(rng.choice("abcdefghijkl mn") for _ in range(90)).strip().ljust(80, "x") for _ in range(200)]
+    frame = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate([*lines, edited(rng, lines[7], 3)])], SCHEMA)
+    sizes, stored = {}, line_dedup.stored
+
+    def counted(table, job):
+        table = stored(table, job)
+        sizes[job] = table.count()
+        return table
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    assert [tuple(r) for r in line_dedup.repeated_lines(frame).select("doc_id", "removed").collect()] == [(200, [0])]
+    assert sizes["line-kinds"] == 201 and 2 <= sizes["likely-lines"] < 10
