@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.llm import compression_quality, contamination, sampled_pieces, shingle_join, vector_codes, warc
@@ -128,3 +129,11 @@ def test_pieces_are_reproducible_and_lossless(spark):
     assert [first[i].lossless for i in range(len(texts))] == [None] + [True] * 7
     decoded = sampled_pieces.decode_documents(sampled_pieces.encode_documents(frame)).collect()
     assert {r.doc_id: r.text for r in decoded} == dict(enumerate(texts))
+
+
+def test_workers_get_long_texts_a_few_at_a_time(spark):
+    frame = spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 100000) AS text")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert shingle_join.link_documents(frame).count() == 40
+    assert max(r.size for r in frame.mapInArrow(sizes, "size bigint").collect()) < 6_000_000
